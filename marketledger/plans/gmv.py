@@ -33,7 +33,7 @@ DAY = "transaction_date"
 
 # Reference SQL (DuckDB or Spark SQL) over views purchase, product_item and
 # purchase_extra_info: the row-level join chain the aggregation above equals.
-DAILY_GMV_SQL = """
+GMV_ROWS_SQL = """
 SELECT p.transaction_date, e.subsidiary,
        CAST(SUM(i.purchase_value) AS DECIMAL(28,2)) AS daily_gmv
 FROM purchase p
@@ -41,9 +41,33 @@ LEFT JOIN product_item i ON p.purchase_id = i.purchase_id
 LEFT JOIN purchase_extra_info e ON p.purchase_id = e.purchase_id
 WHERE p.release_date IS NOT NULL
 GROUP BY p.transaction_date, e.subsidiary
-ORDER BY p.transaction_date ASC NULLS FIRST, e.subsidiary ASC NULLS FIRST
 """
 
+# Reference SQL for daily GMV in presentation order.
+DAILY_GMV_SQL = (
+    GMV_ROWS_SQL + "ORDER BY p.transaction_date ASC NULLS FIRST, e.subsidiary ASC NULLS FIRST\n"
+)
+
+# Reference SQL: GMV rows with the history key.
+DAILY_GMV_WITH_PK_SQL = (
+    "SELECT *, concat_ws('_', strftime(transaction_date, '%Y-%m-%d'), subsidiary) AS pk FROM ("
+    + GMV_ROWS_SQL
+    + ") g"
+)
+
+# Reference SQL: GMV rows lacking a subsidiary or a value.
+GMV_INCOMPLETE_ROWS_SQL = (
+    "SELECT * FROM (" + GMV_ROWS_SQL + ") g WHERE subsidiary IS NULL OR daily_gmv IS NULL"
+)
+
+# Reference SQL: distinct GMV days.
+GMV_DISTINCT_DAYS_SQL = "SELECT DISTINCT transaction_date FROM (" + GMV_ROWS_SQL + ") g"
+
+# Reference SQL: GMV rows of 2022-11-25.
+GMV_FOR_DAY_SQL = (
+    "SELECT * FROM (" + GMV_ROWS_SQL + ") g WHERE transaction_date = DATE '2022-11-25'"
+)
+
 
 def released_purchase_counts(purchase: DataFrame) -> DataFrame:
     """(purchase_id, transaction_date, n_p) over purchase rows with a release date."""
