@@ -31,18 +31,25 @@ from marketledger.sources.schemas import MONEY_SUM
 
 DAY = "transaction_date"
 
-# Reference SQL (DuckDB or Spark SQL) over views purchase, product_item and
-# purchase_extra_info: the row-level join chain the aggregation above equals.
-GMV_ROWS_SQL = """
+
+
+def gmv_rows_sql(purchase="purchase", item="product_item", extra="purchase_extra_info") -> str:
+    """Reference SQL (DuckDB or Spark SQL) for GMV over the named relations:
+    the row-level join chain the aggregation above equals."""
+    return f"""
 SELECT p.transaction_date, e.subsidiary,
        CAST(SUM(i.purchase_value) AS DECIMAL(28,2)) AS daily_gmv
-FROM purchase p
-LEFT JOIN product_item i ON p.purchase_id = i.purchase_id
-LEFT JOIN purchase_extra_info e ON p.purchase_id = e.purchase_id
+FROM {purchase} p
+LEFT JOIN {item} i ON p.purchase_id = i.purchase_id
+LEFT JOIN {extra} e ON p.purchase_id = e.purchase_id
 WHERE p.release_date IS NOT NULL
 GROUP BY p.transaction_date, e.subsidiary
 """
 
+
+# Reference SQL: GMV rows over the views purchase, product_item and purchase_extra_info.
+GMV_ROWS_SQL = gmv_rows_sql()
+
 # Reference SQL for daily GMV in presentation order.
 DAILY_GMV_SQL = (
     GMV_ROWS_SQL + "ORDER BY p.transaction_date ASC NULLS FIRST, e.subsidiary ASC NULLS FIRST\n"

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import before, is_incomplete, to_date, to_instant
-from marketledger.plans.gmv import GMV_ROWS_SQL, gmv_by_day_subsidiary, rows_of_day
+from marketledger.plans.gmv import GMV_ROWS_SQL, gmv_by_day_subsidiary, gmv_rows_sql, rows_of_day
 from marketledger.sources.history import read_history, with_pk, write_days
 from marketledger.sources.logs import SalesTables
 
@@ -127,6 +127,28 @@ TOP_SUBSIDIARIES_PER_DAY_SQL = (
     ") AS rn FROM gmv_history) t WHERE rn <= 2"
 )
 
+# Reference SQL: backfill from the logs cut at 2022-07-01 00:00, then refresh
+# with the full logs.
+BACKFILL_THEN_REFRESH_SQL = (
+    "WITH pc AS (SELECT * FROM purchase WHERE transaction_datetime < TIMESTAMP '2022-07-01 00:00:00'), "
+    "ic AS (SELECT * FROM product_item WHERE transaction_datetime < TIMESTAMP '2022-07-01 00:00:00'), "
+    "ec AS (SELECT * FROM purchase_extra_info "
+    "WHERE transaction_datetime < TIMESTAMP '2022-07-01 00:00:00'), "
+    "st AS (SELECT transaction_date, subsidiary, daily_gmv, "
+    "concat_ws('_', strftime(transaction_date, '%Y-%m-%d'), subsidiary) AS pk FROM ("
+    + gmv_rows_sql("pc", "ic", "ec")
+    + ") b WHERE transaction_date IS NOT NULL), "
+    "inc AS (SELECT * FROM (" + GMV_ROWS_SQL + ") f WHERE transaction_date IS NOT NULL), "
+    "sd AS (SELECT transaction_date, bool_or(subsidiary IS NULL OR daily_gmv IS NULL) AS open "
+    "FROM st GROUP BY transaction_date), "
+    "w AS (SELECT DISTINCT inc.transaction_date FROM inc LEFT JOIN sd USING (transaction_date) "
+    "WHERE sd.transaction_date IS NULL OR sd.open) "
+    "SELECT * FROM st WHERE transaction_date NOT IN (SELECT transaction_date FROM w) "
+    "UNION ALL SELECT transaction_date, subsidiary, daily_gmv, "
+    "concat_ws('_', strftime(transaction_date, '%Y-%m-%d'), subsidiary) FROM inc "
+    "WHERE transaction_date IN (SELECT transaction_date FROM w)"
+)
+
 
 def day_summary(stored: DataFrame) -> DataFrame:
     """Per stored day: number of incomplete rows and of all rows."""

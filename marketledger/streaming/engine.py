@@ -1,0 +1,164 @@
+"""Incremental join-then-sum over change-log streams.
+
+GMV and revenue both have the shape
+
+    total(g, h) = sum over keys k of  L_k(g) * R_k(h) * V_k
+
+where, for one join key k (a purchase or an item line), ``L_k(g)`` counts the
+left-log rows of k in group g, ``R_k(h)`` counts the third log's rows of k in
+group h and ``V_k`` sums k's item values. A stream keyed by k therefore only
+needs those small per-key aggregates as state, never the joined rows. When
+new rows of k arrive, the operator recomputes k's contributions before and
+after and emits the differences; the sink adds differences per (g, h). Late
+rows of any log are simply more rows of their key, so the totals converge to
+the batch result whatever the arrival order.
+
+Each contribution is tracked as (sum of non-NULL values, number of
+contributions, number with a non-NULL value), so a group that exists but sums
+only NULLs reads back as NULL, and retractions (a subsidiary row replacing the
+"no subsidiary" NULL group) remove groups exactly.
+
+State is a JSON document per key, kept in Spark's state store and
+checkpointed with the query.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+
+STATE_SCHEMA = "payload string"
+
+LEFT, ITEM, RIGHT = "p", "i", "e"
+
+
+def _enc(v):
+    """Group values travel as text (or None), so no id passes through a float."""
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return str(v)
+
+
+def _load(state) -> dict:
+    if state.exists:
+        (payload,) = state.get
+        doc = json.loads(payload)
+    else:
+        doc = {"l": [], "r": [], "i": [None, 0, 0]}
+    return {
+        "l": {tuple(k): n for k, n in doc["l"]},
+        "r": {tuple(k): n for k, n in doc["r"]},
+        "i": [None if doc["i"][0] is None else Decimal(doc["i"][0]), doc["i"][1], doc["i"][2]],
+    }
+
+
+def _dump(st: dict) -> str:
+    isum = st["i"][0]
+    return json.dumps(
+        {
+            "l": [[list(k), n] for k, n in st["l"].items()],
+            "r": [[list(k), n] for k, n in st["r"].items()],
+            "i": [None if isum is None else str(isum), st["i"][1], st["i"][2]],
+        }
+    )
+
+
+def contributions(st: dict, item_outer: bool, use_right: bool) -> dict:
+    """(left group, right group) -> contribution value (None for a NULL value)."""
+    if not st["l"]:
+        return {}
+    isum, irows, inn = st["i"]
+    if irows == 0 and not item_outer:
+        return {}
+    value = isum if inn > 0 else None
+    right = st["r"] if (use_right and st["r"]) else {(None,): 1}
+    out = {}
+    for lk, ln in st["l"].items():
+        for rk, rn in right.items():
+            out[(lk, rk)] = None if value is None else value * ln * rn
+    return out
+
+
+def update_state(st: dict, rows: pd.DataFrame) -> None:
+    """Fold new tagged rows (``side``, ``g``, ``h``, ``value``) into the state."""
+    left = rows[rows["side"] == LEFT]
+    if len(left):
+        for g, n in left.groupby("g", dropna=False).size().items():
+            k = (_enc(g),)
+            st["l"][k] = st["l"].get(k, 0) + int(n)
+    right = rows[rows["side"] == RIGHT]
+    if len(right):
+        for h, n in right.groupby("h", dropna=False).size().items():
+            k = (_enc(h),)
+            st["r"][k] = st["r"].get(k, 0) + int(n)
+    items = rows[rows["side"] == ITEM]
+    if len(items):
+        vals = [v for v in items["value"] if v is not None and not (isinstance(v, float) and v != v)]
+        isum, irows, inn = st["i"]
+        if vals:
+            add = sum((Decimal(v) for v in vals), Decimal(0))
+            isum = add if isum is None else isum + add
+        st["i"] = [isum, irows + len(items), inn + len(vals)]
+
+
+def deltas(old: dict, new: dict):
+    """Rows (left group, right group, d_sum, d_rows, d_nn) turning old into new."""
+    for key in set(old) | set(new):
+        o_in, n_in = key in old, key in new
+        o, n = old.get(key), new.get(key)
+        d_rows = int(n_in) - int(o_in)
+        d_nn = int(n_in and n is not None) - int(o_in and o is not None)
+        d_sum = (n if n is not None else Decimal(0)) - (o if o is not None else Decimal(0))
+        if d_rows or d_nn or d_sum:
+            yield key[0][0], key[1][0], d_sum, d_rows, d_nn
+
+
+def make_state_fn(item_outer: bool, use_right: bool, g_kind: str, h_kind: str | None, timeout_ms=None):
+    """The ``applyInPandasWithState`` function for one join shape.
+
+    ``g_kind``/``h_kind`` say how group values come back from JSON
+    (``"date"``, ``"long"`` or ``"string"``). ``timeout_ms``, when given,
+    evicts a key's state that long after its newest event (event-time
+    timeout), bounding state at the price of ignoring later rows.
+    """
+
+    def decode(v, kind):
+        if v is None:
+            return None
+        if kind == "date":
+            return dt.date.fromisoformat(v)
+        if kind == "long":
+            return int(v)
+        return v
+
+    def fn(key, pdf_iter: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if getattr(state, "hasTimedOut", False):
+            state.remove()
+            return
+        st = _load(state)
+        old = contributions(st, item_outer, use_right)
+        newest = None
+        for pdf in pdf_iter:
+            update_state(st, pdf)
+            if timeout_ms is not None and "event_ms" in pdf and len(pdf):
+                m = int(pdf["event_ms"].max())
+                newest = m if newest is None else max(newest, m)
+        new = contributions(st, item_outer, use_right)
+        state.update((_dump(st),))
+        if timeout_ms is not None and newest is not None:
+            state.setTimeoutTimestamp(max(newest + timeout_ms, state.getCurrentWatermarkMs() + 1))
+        rows = [
+            (decode(g, g_kind), decode(h, h_kind) if h_kind else None, s, r, n)
+            for g, h, s, r, n in deltas(old, new)
+        ]
+        if rows:
+            out = pd.DataFrame(rows, columns=["g", "h", "d_sum", "d_rows", "d_nn"])
+            if not h_kind:
+                out = out.drop(columns=["h"])
+            yield out
+
+    return fn
