@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # The GMV history keeps one folder per day. Listing them takes one task
+    # per folder up to this bound; size it to the cluster's cores rather than
+    # the default 10000 so a history read is not thousands of tiny tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -36,6 +36,28 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return cond is not None and cond() == "PATH_NOT_FOUND"
 
 
+def _check_stored_schema(spark: SparkSession, root: str) -> None:
+    """Fail unless the stored files carry every history column with its type.
+
+    An existing folder without data files is an empty history."""
+    from marketledger.sources.logs import SchemaMismatchError
+
+    try:
+        found = {f.name: f.dataType for f in spark.read.parquet(root).schema.fields}
+    except AnalysisException as err:
+        cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
+        if cond is not None and cond() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    wrong = [
+        f.name
+        for f in HISTORY_SCHEMA.fields
+        if f.name != DAY and found.get(f.name) != f.dataType
+    ]
+    if DAY not in found or wrong:
+        raise SchemaMismatchError(f"{root} is not a GMV history (columns {sorted(found)})")
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """All day partitions under ``root`` as one table, declared column order.
 
@@ -48,6 +70,7 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
         if _is_missing_path(err):
             return spark.createDataFrame([], HISTORY_SCHEMA)
         raise
+    _check_stored_schema(spark, root)
     return df.select(*HISTORY_COLUMNS)
 
 
