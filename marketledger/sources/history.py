@@ -87,11 +87,18 @@ def write_days(rows: DataFrame, root: str) -> None:
     Rows with a NULL day are dropped: they have no partition to live in. The
     shuffle on the day column gives one file per written day; a day holds one
     row per subsidiary, so no day partition grows with the logs.
+
+    The shuffle takes an explicit partition count (the session's shuffle
+    partitions). Adaptive execution would otherwise coalesce these few small
+    rows into one task, which then opens and commits every day's file
+    serially; with a fixed count the day files are written in parallel.
     """
+    spark = rows.sparkSession
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         rows.where(F.col(DAY).isNotNull())
         .select(*HISTORY_COLUMNS)
-        .repartition(DAY)
+        .repartition(writers, DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)

@@ -11,7 +11,9 @@ the checkpoint neither loses nor double counts rows.
 
 The totals table is one row per group (days x subsidiaries, or producers),
 far smaller than the logs, so rewriting it per micro-batch is cheap compared
-with reading the batch.
+with reading the batch. The merge of snapshot and deltas is a normal
+shuffled aggregation; adaptive execution sizes its tasks, so a large group
+count is never funnelled through one writer.
 """
 
 from __future__ import annotations
@@ -94,8 +96,7 @@ class SnapshotSink:
             .withColumn("epoch", F.lit(epoch).cast("long"))
         )
         (
-            merged.coalesce(1)
-            .write.mode("overwrite")
+            merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch")
             .parquet(self.path)
@@ -125,8 +126,12 @@ def gmv_deltas(union: DataFrame, lateness_ms: int | None = None) -> DataFrame:
     """Contribution deltas per (transaction_date, subsidiary).
 
     With ``lateness_ms`` the stream carries a watermark that far behind the
-    newest event time: rows older than the watermark are dropped and a
-    purchase's state is evicted that long after its newest row.
+    newest event time seen in earlier micro-batches. A purchase's state is
+    evicted once the watermark passes its newest row plus the allowance, so
+    state stays bounded by the purchases active within the allowance. Rows
+    older than the previous micro-batch's watermark are dropped before they
+    reach the state; an on-time row of an evicted purchase starts it afresh,
+    so it no longer multiplies with the rows counted before the eviction.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
