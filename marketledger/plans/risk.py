@@ -1,17 +1,25 @@
 """Refund risk of newly approved purchases.
 
-Training data: purchases whose outcome is known from their current state -
-reversed (current status ``REEMBOLSADA`` or ``CHARGEBACK``, label 1) or
-approved longer than the refund window before the end of the log (label 0).
-Scored: newly approved purchases, whose approval is within the refund window
-of the log's newest instant, so a reversal may still come.
-
-Features are built with joins and aggregations over the three logs: order
-value and line count (current item lines), subsidiary (current), buyer
-activity, days from order to the current version, the number of versions
-and the producer's smoothed historical reversal rate. A logistic regression
-from Spark ML fits them with distributed gradient aggregation, so neither
-training nor scoring collects data on the driver.
+The model predicts, at the moment a purchase is approved, whether it will end
+reversed. Every purchase with an approved version enters with the features
+it had at its first approval, so training rows look exactly like the rows
+scored later and no feature carries the outcome (a refund adds versions and
+ages the current version; neither reaches the features).
+
+Training data: approved purchases whose outcome is known from their current
+state - reversed (current status ``REEMBOLSADA`` or ``CHARGEBACK``, label 1)
+or still approved with the approval older than the refund window before the
+log's newest instant (label 0). Scored: purchases currently approved whose
+approval is within that window, so a reversal may still come.
+
+Features, all joins and aggregations over the three logs cut at each
+purchase's approval instant: order value and line count (item lines as of
+approval), subsidiary (as of approval), days from order to approval, the
+number of versions up to approval, the buyer's number of purchases and the
+producer's smoothed reversal rate (leave-one-out for training rows, so a row
+never sees its own label). A logistic regression from Spark ML fits them
+with distributed gradient aggregation, so neither training nor scoring
+collects data on the driver.
 """
 
 from __future__ import annotations
@@ -23,8 +31,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketledger.functions.columns import APPROVED, REVERSED_STATUSES
+from marketledger.functions.columns import APPROVED, REVERSED_STATUSES, status_is
 from marketledger.operators.versions import latest_per_key
+from marketledger.session import materialize
 from marketledger.sources.logs import SalesTables
 
 FEATURES = [
@@ -32,7 +41,7 @@ FEATURES = [
     "n_lines",
     "is_domestic",
     "log_buyer_purchases",
-    "order_age_days",
+    "approval_age_days",
     "n_versions",
     "producer_reversal_rate",
 ]
@@ -42,28 +51,41 @@ PRIOR_WEIGHT = 20.0
 REFUND_WINDOW_DAYS = 60
 
 
+def _as_of_approval(log: DataFrame, approval: DataFrame) -> DataFrame:
+    """Rows of ``log`` recorded at or before their purchase's first approval.
+
+    ``approval`` holds one row per purchase, so the join never multiplies
+    rows; a purchase with many rows only skews the probe side, which
+    adaptive execution splits."""
+    return log.join(approval, "purchase_id").where(F.col("transaction_datetime") <= F.col("_approved_at"))
+
+
 def purchase_features(
     purchase: DataFrame, product_item: DataFrame, extra: DataFrame, window_days: int = REFUND_WINDOW_DAYS
 ) -> DataFrame:
-    """One row per purchase: current state, label (NULL when unknown), whether
-    it is newly approved, and raw features."""
-    newest = purchase.agg(F.max("transaction_datetime").alias("_as_of")).withColumn("_k", F.lit(1))
-    current = (
-        latest_per_key(purchase, "purchase_id")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(newest), "_k")
-        .withColumn(
-            "_recent",
-            F.col("transaction_datetime") >= F.col("_as_of") - F.expr(f"INTERVAL {int(window_days)} DAYS"),
-        )
+    """One row per purchase that was ever approved: label (NULL when the
+    outcome is unknown), whether it is newly approved, and raw features as
+    of its first approval."""
+    newest = purchase.agg(F.max("transaction_datetime").alias("_as_of"))
+    approval = (
+        purchase.where(status_is(APPROVED))
+        .groupBy("purchase_id")
+        .agg(F.min("transaction_datetime").alias("_approved_at"))
+    )
+    current = latest_per_key(purchase, "purchase_id").select(
+        "purchase_id", F.col("purchase_status").alias("_current_status")
     )
-    versions = purchase.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("n_versions"))
+    before = _as_of_approval(purchase, approval)
+    at_approval = latest_per_key(before.drop("_approved_at"), "purchase_id").select(
+        "purchase_id", "producer_id", "buyer_id", "transaction_date", "order_date"
+    )
+    versions = before.groupBy("purchase_id", "_approved_at").agg(F.count(F.lit(1)).alias("n_versions"))
     lines = (
-        latest_per_key(product_item, "prod_item_id")
+        latest_per_key(_as_of_approval(product_item, approval).drop("_approved_at"), "prod_item_id")
         .groupBy("purchase_id")
         .agg(F.sum("purchase_value").alias("order_value"), F.count(F.lit(1)).alias("n_lines"))
     )
-    subsidiary = latest_per_key(extra, "purchase_id").select(
+    subsidiary = latest_per_key(_as_of_approval(extra, approval).drop("_approved_at"), "purchase_id").select(
         "purchase_id", (F.col("subsidiary") == F.lit("nacional")).cast("double").alias("is_domestic")
     )
     buyers = (
@@ -73,56 +95,65 @@ def purchase_features(
         .groupBy("buyer_id")
         .agg(F.count(F.lit(1)).alias("buyer_purchases"))
     )
-    status = F.col("purchase_status")
+    status = F.col("_current_status")
+    recent = F.col("_approved_at") >= F.col("_as_of") - F.expr(f"INTERVAL {int(window_days)} DAYS")
     label = (
         F.when(status.isin(*REVERSED_STATUSES), F.lit(1.0))
-        .when((status == F.lit(APPROVED)) & ~F.col("_recent"), F.lit(0.0))
+        .when((status == F.lit(APPROVED)) & ~recent, F.lit(0.0))
     )
     return (
-        current.join(versions, "purchase_id", "left")
+        at_approval.join(versions, "purchase_id")
+        .join(current, "purchase_id")
+        .crossJoin(F.broadcast(newest))
         .join(lines, "purchase_id", "left")
         .join(subsidiary, "purchase_id", "left")
         .join(buyers, "buyer_id", "left")
         .select(
             "purchase_id",
             "producer_id",
-            ((status == F.lit(APPROVED)) & F.col("_recent")).alias("newly_approved"),
+            ((status == F.lit(APPROVED)) & recent).alias("newly_approved"),
             label.alias("label"),
             F.log1p(F.greatest(F.coalesce(F.col("order_value").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_value"),
             F.coalesce(F.col("n_lines"), F.lit(0)).cast("double").alias("n_lines"),
             F.coalesce(F.col("is_domestic"), F.lit(0.5)).alias("is_domestic"),
             F.log1p(F.coalesce(F.col("buyer_purchases"), F.lit(1)).cast("double")).alias("log_buyer_purchases"),
-            F.coalesce(F.datediff("transaction_date", "order_date"), F.lit(0)).cast("double").alias("order_age_days"),
+            F.coalesce(F.datediff("transaction_date", "order_date"), F.lit(0)).cast("double").alias("approval_age_days"),
             F.col("n_versions").cast("double").alias("n_versions"),
         )
     )
 
 
-def with_producer_rate(features: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the producer's reversal rate among known outcomes, smoothed towards
-    the overall rate (a one-row aggregate joined on a constant key)."""
-    overall = known.agg(F.avg("label").alias("_prior")).withColumn("_k", F.lit(1))
+def with_producer_rate(features: DataFrame, known: DataFrame, rows_in_known: bool = True) -> DataFrame:
+    """Add the producer's reversal rate among ``known`` outcomes, smoothed
+    towards the overall rate. With ``rows_in_known`` the labelled rows of
+    ``features`` are the rows of ``known`` and each leaves its own outcome
+    out, so training never sees its label through this feature; rows held
+    out of ``known`` (an evaluation set) get the plain rate. The overall rate
+    is a one-row aggregate."""
+    overall = known.agg(F.avg("label").alias("_prior"))
     per_producer = known.groupBy("producer_id").agg(
         F.sum("label").alias("_rev"), F.count(F.lit(1)).alias("_n")
     )
-    rate = (F.col("_rev") + F.lit(PRIOR_WEIGHT) * F.col("_prior")) / (F.col("_n") + F.lit(PRIOR_WEIGHT))
+    own = F.col("label").isNotNull() & F.lit(rows_in_known)
+    rev = F.coalesce(F.col("_rev"), F.lit(0.0)) - F.when(own, F.col("label")).otherwise(F.lit(0.0))
+    n = F.coalesce(F.col("_n"), F.lit(0)) - F.when(own, F.lit(1)).otherwise(F.lit(0))
+    rate = (rev + F.lit(PRIOR_WEIGHT) * F.col("_prior")) / (n + F.lit(PRIOR_WEIGHT))
     return (
-        features.withColumn("_k", F.lit(1))
-        .join(F.broadcast(overall), "_k")
+        features.crossJoin(F.broadcast(overall))
         .join(per_producer, features["producer_id"].eqNullSafe(per_producer["producer_id"]), "left")
         .drop(per_producer["producer_id"])
-        .withColumn(
-            "producer_reversal_rate",
-            F.when(F.col("_n").isNotNull(), rate).otherwise(F.col("_prior")).cast("double"),
-        )
-        .drop("_k", "_prior", "_rev", "_n")
+        .withColumn("producer_reversal_rate", rate.cast("double"))
+        .drop("_prior", "_rev", "_n")
     )
 
 
-def train_and_score(features: DataFrame, seed: int = 7):
+def train_and_score(features: DataFrame):
     """Fit on known outcomes; return (model, scored newly approved purchases)."""
     known = features.where(F.col("label").isNotNull())
-    enriched = with_producer_rate(features, known)
+    # Fitting passes over the rows several times (scaler, optimiser) and
+    # scoring once more; the features come from aggregations over all three
+    # logs, so they are computed once.
+    enriched = materialize(with_producer_rate(features, known), "risk-features")
     train = enriched.where(F.col("label").isNotNull())
     pipeline = Pipeline(
         stages=[
@@ -141,6 +172,24 @@ def train_and_score(features: DataFrame, seed: int = 7):
     return model, scored
 
 
+def holdout_auc(features: DataFrame, fraction: float = 0.2) -> float:
+    """Area under the ROC curve on known outcomes held out of training.
+
+    Purchases are assigned to the held-out set by a hash of their id, so the
+    split is stable across runs and needs no shuffle; the model and the
+    producer rates are fitted without the held-out rows."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    buckets = 1000
+    held = (F.abs(F.xxhash64("purchase_id")) % buckets) < F.lit(int(fraction * buckets))
+    train = features.where(~held | F.col("label").isNull())
+    model, _ = train_and_score(train)
+    known_train = train.where(F.col("label").isNotNull())
+    test = with_producer_rate(features.where(held & F.col("label").isNotNull()), known_train, rows_in_known=False)
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    return evaluator.evaluate(model.transform(test))
+
+
 def refund_risk_score(purchase: DataFrame, product_item: DataFrame, extra: DataFrame) -> DataFrame:
     """(purchase_id, producer_id, refund_probability) for newly approved purchases."""
     return train_and_score(purchase_features(purchase, product_item, extra))[1]

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
 # measured sizes (broadcasting a side only once its shuffle output is known
@@ -52,3 +53,20 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused location under the shared checkpoint folder."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back, for plans used several times.
+
+    With a shared folder configured the rows are written there as a Parquet
+    table and read back: the lineage is cut, and a lost executor costs a
+    re-read rather than a recomputation from the logs. Without one the rows
+    are persisted to memory and disk, which still computes them once.
+    """
+    spark = df.sparkSession
+    try:
+        location = fresh_location(spark, name)
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
