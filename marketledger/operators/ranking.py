@@ -60,7 +60,8 @@ def global_rank(
 
     ``Window.orderBy`` with no partition moves every row into one task. Here
     the rows are range-partitioned and sorted (``orderBy``), the sorted table
-    is checkpointed to pin its partitioning, then per-partition row counts and
+    is written with its partition id to pin its partitioning (see
+    :func:`marketledger.session.materialize`), then per-partition row counts and
     sums (one row per partition, so bounded by the partition count) give each
     partition its offset. Within a partition the rank is a window over the
     partition id, which is one task's worth of rows by construction.
@@ -72,8 +73,9 @@ def global_rank(
     """
     running_sums = running_sums or {}
     grand_totals = grand_totals or {}
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    from marketledger.session import materialize
+
+    sorted_df = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "ranked")
 
     in_part = Window.partitionBy("_part").orderBy(*order)
     in_part_all = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import at_or_before
@@ -50,3 +50,49 @@ def first_and_latest(
         F.min(pair).getField(value).alias(f"first_{value}"),
         F.max(pair).getField(value).alias(f"latest_{value}"),
     )
+
+
+def previous_within_key(
+    df: DataFrame, key: str, order: Sequence[str], value: str, previous_col: str, first_col: str
+) -> DataFrame:
+    """Add the ``value`` of the previous row of the same ``key`` in ``order``
+    (``previous_col``) and whether the row is its key's first (``first_col``).
+
+    A window partitioned by ``key`` would move all rows of a key into one
+    task. Instead the rows are sorted globally by (key, order), which range
+    partitions them so a key with many rows spans several tasks, and the
+    sorted table is written with its partition id. Inside a partition the
+    previous row is a window over (partition, key). The first row of a key in
+    a partition takes the last row of the previous non-empty partition when
+    that row has the same key; those last rows form a table of one row per
+    partition, so it is bounded by the partition count whatever the data.
+
+    ``order`` must be the columns that order rows within a key, ascending,
+    NULLs first; rows equal in all of them may come in either order.
+    """
+    from marketledger.session import materialize
+
+    ordered = [F.col(key), *[F.col(c).asc_nulls_first() for c in order]]
+    sorted_df = materialize(df.orderBy(*ordered).withColumn("_part", F.spark_partition_id()), "sorted-by-key")
+    w = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # Struct comparison is field by field with NULLs first, matching the sort.
+    last_row = F.struct(F.col(key).alias("k"), *[F.col(c) for c in order], F.col(value).alias("_value"))
+    boundaries = sorted_df.groupBy("_part").agg(F.max(last_row).alias("_last"))
+    # One row per non-empty partition; the unpartitioned window is bounded by
+    # the partition count.
+    prev_part = boundaries.select(
+        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before")
+    )
+    continues = F.col("_before.k").eqNullSafe(F.col(key))
+    first_here = F.row_number().over(w) == F.lit(1)
+    return (
+        sorted_df.join(F.broadcast(prev_part), "_part")
+        .withColumn("_first_here", first_here)
+        .withColumn("_lag", F.lag(value).over(w))
+        .withColumn(
+            previous_col,
+            F.when(F.col("_first_here"), F.when(continues, F.col("_before._value"))).otherwise(F.col("_lag")),
+        )
+        .withColumn(first_col, F.col("_first_here") & ~continues)
+        .drop("_part", "_before", "_first_here", "_lag")
+    )

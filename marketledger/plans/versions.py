@@ -9,11 +9,11 @@ cutoff), and compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import at_or_before, to_instant
-from marketledger.operators.versions import VERSION_TIME, latest_per_key
+from marketledger.operators.versions import VERSION_TIME, latest_per_key, previous_within_key
 from marketledger.plans.gmv import GMV_ROWS_SQL, gmv_by_day_subsidiary
 from marketledger.sources.logs import SalesTables
 from marketledger.sources.schemas import MONEY_TOTAL, PURCHASE_SCHEMA
@@ -134,20 +134,17 @@ def status_changes(purchase: DataFrame) -> DataFrame:
     """Each version at which a purchase's status changed, NULL compared as a value.
 
     Exact repeats are dropped first; the first version of each purchase
-    always appears with ``previous_status`` NULL.
+    always appears with ``previous_status`` NULL. The previous version is
+    found without gathering a purchase's versions into one task, so a
+    purchase with a large share of the log does not stall the job.
     """
     distinct = purchase.distinct()
     rest = [c for c in purchase.columns if c not in ("purchase_id", VERSION_TIME)]
-    w = Window.partitionBy("purchase_id").orderBy(F.col(VERSION_TIME), *[F.col(c) for c in rest])
-    with_prev = distinct.select(
-        "purchase_id",
-        VERSION_TIME,
-        F.lag("purchase_status").over(w).alias("previous_status"),
-        F.row_number().over(w).alias("_n"),
-        "purchase_status",
+    with_prev = previous_within_key(
+        distinct, "purchase_id", [VERSION_TIME, *rest], "purchase_status", "previous_status", "_first"
     )
-    changed = (F.col("_n") == 1) | ~F.col("previous_status").eqNullSafe(F.col("purchase_status"))
-    return with_prev.where(changed).drop("_n")
+    changed = F.col("_first") | ~F.col("previous_status").eqNullSafe(F.col("purchase_status"))
+    return with_prev.where(changed).select("purchase_id", VERSION_TIME, "previous_status", "purchase_status")
 
 
 def subsidiary_switches(extra: DataFrame) -> DataFrame:
