@@ -65,19 +65,33 @@ class SnapshotSink:
         )
 
     def snapshot_before(self, epoch: int) -> DataFrame:
-        """The newest snapshot written before ``epoch`` (empty if none)."""
+        """The newest snapshot written before ``epoch`` (empty if none).
+
+        Every micro-batch writes a snapshot, so the previous one is normally
+        ``epoch - 1``: that partition is read alone (partition pruning), and
+        the cost per micro-batch does not grow with the number of epochs kept.
+        Only when it is missing (the first batch, or batches that wrote
+        nothing) are the stored epochs searched.
+        """
         from pyspark.errors import AnalysisException
 
         try:
             stored = self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
+        previous = stored.where(F.col("epoch") == F.lit(epoch - 1))
+        if not previous.isEmpty():
+            return previous
         earlier = stored.where(F.col("epoch") < epoch)
         last = earlier.agg(F.max("epoch")).first()[0]
         if last is None:
             return self.spark.createDataFrame([], self.schema)
         return earlier.where(F.col("epoch") == last)
 
+    def latest_snapshot(self) -> DataFrame:
+        """The newest snapshot, whatever its epoch."""
+        return self.snapshot_before(2**62)
+
     def __call__(self, deltas: DataFrame, epoch: int) -> None:
         renamed = deltas.withColumnsRenamed(dict(zip(["g", "h"][: len(self.keys)], self.keys)))
         prev = self.snapshot_before(epoch).select(
@@ -105,7 +119,7 @@ class SnapshotSink:
     def latest(self, value_name: str) -> DataFrame:
         """The newest snapshot as (keys..., value); NULL value where the group
         holds only NULL values."""
-        snap = self.snapshot_before(2**62)
+        snap = self.latest_snapshot()
         value = F.when(F.col("n_values") > 0, F.col("total")).cast(MONEY_SUM).alias(value_name)
         return snap.select(*self.keys, value)
 
