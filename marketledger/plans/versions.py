@@ -225,16 +225,23 @@ def merge_latest(
     ties broken deterministically) and rewritten with dynamic partition
     overwrite; other buckets keep their files. Applying the same batch again
     picks the same rows, so it changes nothing.
+
+    A bucket is written by several tasks (writer slots chosen by a second
+    hash of the key), as many as the session's shuffle partitions allow, so
+    no bucket of a large table is funnelled through one writer.
     """
     columns = batch.columns
     candidates = latest_per_key(batch, key).withColumn("bucket", _bucket(key, buckets))
     touched = candidates.select("bucket").distinct()
     stored = read_current(spark, root, batch.schema).join(touched, "bucket", "left_semi")
     merged = latest_per_key(stored.unionByName(candidates), key)
+    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
+    slots = max(1, writers // buckets)
+    slot = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(slots))
     (
         merged.withColumn("bucket", _bucket(key, buckets))
         .select(*columns, "bucket")
-        .repartition("bucket")
+        .repartition(writers, F.col("bucket"), slot)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
