@@ -25,13 +25,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import before, is_incomplete, to_date, to_instant
 from marketledger.plans.gmv import GMV_ROWS_SQL, gmv_by_day_subsidiary, gmv_rows_sql, rows_of_day
 from marketledger.sources.history import read_history, with_pk, write_days
 from marketledger.sources.logs import SalesTables
+from marketledger.sources.schemas import MONEY_SUM
 
 DAY = "transaction_date"
 INSERT = "insert"
@@ -253,6 +254,148 @@ def replay(spark: SparkSession, tables: SalesTables, root: str, first, last) ->
     return read_history(spark, root)
 
 
+def _replay_step(first: dt.date) -> "F.Column":
+    """The replay step (1 = ``first``) whose cutoff first includes a row: a
+    row recorded on day ``first + m`` is seen from step ``m + 1`` on, rows
+    recorded before ``first`` from step 1."""
+    return F.greatest(F.lit(1), F.datediff(F.to_date("transaction_datetime"), F.lit(first)) + F.lit(1))
+
+
+def replay_deltas(purchase: DataFrame, product_item: DataFrame, extra: DataFrame, first, last) -> DataFrame:
+    """(transaction_date, subsidiary, step, d_sum, d_rows, d_nn): how each
+    replay step changes the GMV groups, computed in one pass over the logs.
+
+    GMV is a sum over purchases of ``n_p * n_e * item_sum``. A purchase's
+    three factors change only at the steps where one of its rows first
+    becomes visible, so each log is aggregated per (purchase, step) and a
+    purchase's contributions are evaluated at its own change steps only (at
+    most one per replay day). Each change step adds the new contributions
+    and retracts those of the purchase's previous change step; summing these
+    per (day, subsidiary, step) over all purchases gives the change of every
+    GMV group. ``d_rows`` counts contributions and ``d_nn`` those with a
+    value, so a group exists while its rows are positive and is NULL while
+    its ``nn`` is zero, exactly as in the row-level join.
+    """
+    first, last = to_date(first), to_date(last)
+    steps = (last - first).days + 1
+    seen = before("transaction_datetime", dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
+    step = _replay_step(first)
+    pk = (
+        purchase.where(seen & F.col("release_date").isNotNull() & F.col(DAY).isNotNull())
+        .groupBy("purchase_id", DAY, step.alias("k"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ik = (
+        product_item.where(seen)
+        .groupBy("purchase_id", step.alias("k"))
+        .agg(F.sum("purchase_value").alias("v"), F.count("purchase_value").alias("nn"))
+    )
+    ek = extra.where(seen).groupBy("purchase_id", "subsidiary", step.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    # Change steps of every purchase that has a released row; at most
+    # ``steps`` per purchase, so the per-purchase window below is bounded.
+    released = pk.select("purchase_id").distinct()
+    changes = (
+        pk.select("purchase_id", "k")
+        .unionByName(ik.select("purchase_id", "k"))
+        .unionByName(ek.select("purchase_id", "k"))
+        .join(released, "purchase_id", "left_semi")
+        .distinct()
+        .select("purchase_id", F.col("k").alias("s"))
+        .where(F.col("s") <= F.lit(steps))
+    )
+
+    def upto(agg: DataFrame, keys: list[str], sums: dict[str, str]) -> DataFrame:
+        """Cumulative ``sums`` per ``keys`` at each change step of the purchase."""
+        return (
+            agg.join(changes, "purchase_id")
+            .where(F.col("k") <= F.col("s"))
+            .groupBy("purchase_id", *keys, "s")
+            .agg(*[F.sum(src).alias(out) for out, src in sums.items()])
+        )
+
+    pc = upto(pk, [DAY], {"n_p": "n"})
+    ic = upto(ik, [], {"isum": "v", "inn": "nn"})
+    ec = upto(ek, ["subsidiary"], {"n_e": "n"})
+    weight = (F.col("n_p") * F.coalesce(F.col("n_e"), F.lit(1))).cast("decimal(20,0)")
+    contrib = (
+        pc.join(ec, ["purchase_id", "s"], "left")
+        .join(ic, ["purchase_id", "s"], "left")
+        .select(
+            "purchase_id",
+            DAY,
+            "subsidiary",
+            "s",
+            F.when(F.col("inn") > 0, F.col("isum") * weight).alias("v"),
+        )
+    )
+    nxt = changes.select(
+        "purchase_id",
+        "s",
+        F.lead("s").over(Window.partitionBy("purchase_id").orderBy("s")).alias("next_s"),
+    ).where(F.col("next_s").isNotNull())
+    added = contrib.select(
+        DAY, "subsidiary", F.col("s").alias("step"),
+        F.coalesce(F.col("v"), F.lit(0)).alias("d_sum"), F.lit(1).alias("d_rows"),
+        F.col("v").isNotNull().cast("int").alias("d_nn"),
+    )
+    retracted = contrib.join(nxt, ["purchase_id", "s"]).select(
+        DAY, "subsidiary", F.col("next_s").alias("step"),
+        (-F.coalesce(F.col("v"), F.lit(0))).alias("d_sum"), F.lit(-1).alias("d_rows"),
+        (-F.col("v").isNotNull().cast("int")).alias("d_nn"),
+    )
+    return (
+        added.unionByName(retracted)
+        .groupBy(DAY, "subsidiary", "step")
+        .agg(F.sum("d_sum").alias("d_sum"), F.sum("d_rows").alias("d_rows"), F.sum("d_nn").alias("d_nn"))
+    )
+
+
+def replayed_rows(deltas: DataFrame, stored: DataFrame) -> DataFrame:
+    """History rows of the days the replay writes, from :func:`replay_deltas`.
+
+    A day is written when some step sees it and its stored rows are missing
+    or incomplete. Once seen, a day stays in every later step's GMV; each
+    step rewrites it until its rows are complete, after which it is frozen.
+    So it ends as its GMV at the first step where that GMV is complete, or
+    at the last step if it never is. Day states are evaluated only at the
+    day's own change steps (days x subsidiaries x steps, independent of the
+    logs' size).
+    """
+    day_steps = deltas.select(DAY, "step").distinct()
+    groups = deltas.select(DAY, F.col("subsidiary").alias("g_sub")).distinct()
+    d = deltas.select(F.col(DAY).alias("d_day"), "subsidiary", F.col("step").alias("k"), "d_sum", "d_rows", "d_nn")
+    state = (
+        day_steps.join(groups, DAY)
+        .join(d, (F.col(DAY) == F.col("d_day")) & F.col("g_sub").eqNullSafe(F.col("subsidiary")) & (F.col("k") <= F.col("step")))
+        .groupBy(DAY, F.col("g_sub").alias("subsidiary"), "step")
+        .agg(F.sum("d_sum").alias("total"), F.sum("d_rows").alias("rows"), F.sum("d_nn").alias("nn"))
+        .where(F.col("rows") > 0)
+    )
+    open_row = F.col("subsidiary").isNull() | (F.col("nn") == 0)
+    per_step = state.groupBy(DAY, "step").agg(F.max(open_row.cast("int")).alias("open"))
+    chosen = per_step.groupBy(DAY).agg(
+        F.coalesce(F.min(F.when(F.col("open") == 0, F.col("step"))), F.max("step")).alias("step")
+    )
+    complete_stored = day_summary(stored).where(F.col("incomplete_rows") == 0).select(DAY)
+    chosen = chosen.join(complete_stored, DAY, "left_anti")
+    rows = state.join(chosen, [DAY, "step"]).select(
+        DAY,
+        "subsidiary",
+        F.when(F.col("nn") > 0, F.col("total")).cast(MONEY_SUM).alias("daily_gmv"),
+    )
+    return with_pk(rows)
+
+
+def replay_in_one_pass(spark: SparkSession, tables: SalesTables, root: str, first, last) -> DataFrame:
+    """The same history as :func:`replay`, computed from one read of the logs
+    and written with one write: the step-by-step refreshes are resolved per
+    day in closed form (:func:`replayed_rows`)."""
+    stored = read_history(spark, root)
+    deltas = replay_deltas(tables.purchase, tables.product_item, tables.purchase_extra_info, first, last)
+    write_days(replayed_rows(deltas, stored), root)
+    return read_history(spark, root)
+
+
 def backfill_then_refresh(spark: SparkSession, tables: SalesTables, root: str, cutoff) -> DataFrame:
     """First deployment: backfill from the logs cut at ``cutoff``, then refresh
     with the full logs."""
