@@ -242,18 +242,36 @@ def replay(spark: SparkSession, tables: SalesTables, root: str, first, last) ->
     """Re-run the scheduled daily refresh for each day from ``first`` to ``last``.
 
     Step ``d`` sees the logs cut at 00:00 of the day after ``d`` and refreshes
-    the history written by step ``d - 1``; one write per step. The loop runs
-    over calendar days (a parameter range), not over data.
+    the history written by step ``d - 1``, with one write per step. The logs
+    are read once: :func:`replay_deltas` gives how every step changes the
+    GMV groups (a table of days x subsidiaries x steps), which is written
+    under the shared folder, and each step's GMV is the running sum of those
+    changes. The loop runs over calendar days (a parameter range), not over
+    data.
     """
-    day, last = to_date(first), to_date(last)
-    while day <= last:
-        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        incoming = gmv_by_day_subsidiary(*cut_logs(tables, cutoff))
-        refresh(spark, incoming, root)
-        day += dt.timedelta(days=1)
+    from marketledger.session import materialize
+
+    deltas = materialize(
+        replay_deltas(tables.purchase, tables.product_item, tables.purchase_extra_info, first, last),
+        "replay-deltas",
+    )
+    for step in range(1, (to_date(last) - to_date(first)).days + 2):
+        refresh(spark, gmv_at_step(deltas, step), root)
     return read_history(spark, root)
 
 
+def gmv_at_step(deltas: DataFrame, step: int) -> DataFrame:
+    """Daily GMV as replay step ``step`` sees it, from :func:`replay_deltas`."""
+    totals = (
+        deltas.where(F.col("step") <= F.lit(step))
+        .groupBy(DAY, "subsidiary")
+        .agg(F.sum("d_sum").alias("total"), F.sum("d_rows").alias("rows"), F.sum("d_nn").alias("nn"))
+    )
+    return totals.where(F.col("rows") > 0).select(
+        DAY, "subsidiary", F.when(F.col("nn") > 0, F.col("total")).cast(MONEY_SUM).alias("daily_gmv")
+    )
+
+
 def _replay_step(first: dt.date) -> "F.Column":
     """The replay step (1 = ``first``) whose cutoff first includes a row: a
     row recorded on day ``first + m`` is seen from step ``m + 1`` on, rows
@@ -387,9 +405,10 @@ def replayed_rows(deltas: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def replay_in_one_pass(spark: SparkSession, tables: SalesTables, root: str, first, last) -> DataFrame:
-    """The same history as :func:`replay`, computed from one read of the logs
-    and written with one write: the step-by-step refreshes are resolved per
-    day in closed form (:func:`replayed_rows`)."""
+    """The same history as :func:`replay`, written with a single write: the
+    step-by-step refreshes are resolved per day in closed form
+    (:func:`replayed_rows`). For rebuilding a past period when the
+    intermediate histories are not needed."""
     stored = read_history(spark, root)
     deltas = replay_deltas(tables.purchase, tables.product_item, tables.purchase_extra_info, first, last)
     write_days(replayed_rows(deltas, stored), root)

@@ -1,11 +1,14 @@
-"""The one-pass replay against the step-by-step replay it stands for: the
-same refresh run once per day, each step on logs cut at the next midnight."""
+"""The replays against the brute-force replay they stand for: the refresh
+run once per day, each step recomputing GMV from the logs cut at the next
+midnight."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from marketledger.plans import history as H
+from marketledger.plans.gmv import gmv_by_day_subsidiary
 from marketledger.sources.history import write_days
 from marketledger.sources.logs import SalesTables
 
@@ -17,6 +20,15 @@ def _sorted(df):
     return sorted(rows_of(df), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def brute_force_replay(spark, logs, root, first, last):
+    day, last = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    while day <= last:
+        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        H.refresh(spark, gmv_by_day_subsidiary(*H.cut_logs(logs, cutoff)), root)
+        day += dt.timedelta(days=1)
+    return H.read_history(spark, root)
+
+
 class Logs:
     def __init__(self, purchase, product_item, purchase_extra_info):
         self.purchase = purchase
@@ -24,23 +36,24 @@ class Logs:
         self.purchase_extra_info = purchase_extra_info
 
 
-def test_one_pass_replay_equals_daily_steps(spark, scratch, first="2023-07-01", last="2023-07-03"):
+def test_replays_equal_brute_force_steps(spark, scratch, first="2023-07-01", last="2023-07-02"):
     """On the table set with NULLs, repeated rows and repeated keys; each
     step rewrites every stored incomplete day, so the window is short."""
     t = SalesTables(spark, data_dir("odd"))
-    step_root, one_root = os.path.join(scratch, "steps"), os.path.join(scratch, "one")
-    write_days(t.gmv_history, step_root)
-    write_days(t.gmv_history, one_root)
-    stepped = H.replay(spark, t, step_root, first, last)
-    assert _sorted(H.replay_in_one_pass(spark, t, one_root, first, last)) == _sorted(stepped)
+    roots = [os.path.join(scratch, name) for name in ("brute", "steps", "one")]
+    for root in roots:
+        write_days(t.gmv_history, root)
+    expected = _sorted(brute_force_replay(spark, t, roots[0], first, last))
+    assert _sorted(H.replay(spark, t, roots[1], first, last)) == expected
+    assert _sorted(H.replay_in_one_pass(spark, t, roots[2], first, last)) == expected
 
 
-def test_one_pass_replay_from_empty_history_on_versioned_sample(spark, scratch):
+def test_replays_from_empty_history_on_versioned_sample(spark, scratch):
     """Purchases whose items and subsidiaries arrive on later days than the
     purchase rows, a purchase with two subsidiaries and one never released."""
     logs = Logs(*sample(spark))
-    step_root, one_root = os.path.join(scratch, "steps"), os.path.join(scratch, "one")
-    stepped = H.replay(spark, logs, step_root, "2023-01-19", "2023-01-27")
-    one = H.replay_in_one_pass(spark, logs, one_root, "2023-01-19", "2023-01-27")
-    assert _sorted(one) == _sorted(stepped)
-    assert len(_sorted(one)) > 0
+    brute_root, step_root, one_root = (os.path.join(scratch, n) for n in ("brute", "steps", "one"))
+    expected = _sorted(brute_force_replay(spark, logs, brute_root, "2023-01-19", "2023-01-27"))
+    assert expected
+    assert _sorted(H.replay(spark, logs, step_root, "2023-01-19", "2023-01-27")) == expected
+    assert _sorted(H.replay_in_one_pass(spark, logs, one_root, "2023-01-19", "2023-01-27")) == expected
