@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from marketledger.plans import history as H
 from marketledger.plans.gmv import gmv_by_day_subsidiary
 from marketledger.sources.history import write_days
@@ -36,16 +38,32 @@ class Logs:
         self.purchase_extra_info = purchase_extra_info
 
 
-def test_replays_equal_brute_force_steps(spark, scratch, first="2023-07-01", last="2023-07-02"):
-    """On the table set with NULLs, repeated rows and repeated keys; each
-    step rewrites every stored incomplete day, so the window is short."""
-    t = SalesTables(spark, data_dir("odd"))
+def window_of(t, first, last):
+    """The logs of purchases with a purchase row recorded between ``first``
+    and ``last`` (all their versions, items and subsidiaries), and the stored
+    history of those days: the odd rows of the window at a size where every
+    step rewrites tens of days rather than hundreds."""
+    ids = (
+        t.purchase.where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+        .select("purchase_id")
+        .distinct()
+    )
+    logs = Logs(*(df.join(ids, "purchase_id", "left_semi") for df in (t.purchase, t.product_item, t.purchase_extra_info)))
+    history = t.gmv_history.where(F.col("transaction_date").between(F.lit(first), F.lit(last)))
+    return logs, history
+
+
+def test_replays_equal_brute_force_steps(spark, scratch, first="2023-07-01", last="2023-07-04"):
+    """On the table set with NULLs, repeated rows and repeated keys, cut to
+    the purchases of three weeks around the replayed days."""
+    logs, history = window_of(SalesTables(spark, data_dir("odd")), "2023-06-14", "2023-07-04")
     roots = [os.path.join(scratch, name) for name in ("brute", "steps", "one")]
     for root in roots:
-        write_days(t.gmv_history, root)
-    expected = _sorted(brute_force_replay(spark, t, roots[0], first, last))
-    assert _sorted(H.replay(spark, t, roots[1], first, last)) == expected
-    assert _sorted(H.replay_in_one_pass(spark, t, roots[2], first, last)) == expected
+        write_days(history, root)
+    expected = _sorted(brute_force_replay(spark, logs, roots[0], first, last))
+    assert len(expected) > 20
+    assert _sorted(H.replay(spark, logs, roots[1], first, last)) == expected
+    assert _sorted(H.replay_in_one_pass(spark, logs, roots[2], first, last)) == expected
 
 
 def test_replays_from_empty_history_on_versioned_sample(spark, scratch):
