@@ -42,7 +42,7 @@ def last_complete_day(series: DataFrame, last_order_day: DataFrame | None = None
     arrive, so days are sparse rather than representative)."""
     complete = day_summary(series).where(F.col("incomplete_rows") == 0)
     if last_order_day is not None:
-        complete = complete.join(F.broadcast(last_order_day), F.col(DAY) <= F.col("last_order"))
+        complete = complete.where(F.col(DAY) <= last_order_day.select("last_order").scalar())
     return complete.agg(F.max(DAY).alias("last_day"))
 
 
@@ -56,9 +56,8 @@ def seasonal_forecast(
         bounds = last_complete_day(series, last_order_day)
     else:
         bounds = series.sparkSession.createDataFrame([(last_day,)], "last_day date")
-    window = clean.join(F.broadcast(bounds), (F.col(DAY) <= F.col("last_day")) & (
-        F.col(DAY) > F.date_sub(F.col("last_day"), 7 * weeks)
-    ))
+    last = bounds.select("last_day").scalar()
+    window = clean.where((F.col(DAY) <= last) & (F.col(DAY) > F.date_sub(last, 7 * weeks)))
     profile = window.groupBy("subsidiary", F.dayofweek(DAY).alias("weekday")).agg(
         F.avg(F.col("daily_gmv").cast("double")).alias("forecast_gmv"),
         F.count(F.lit(1)).alias("history_days"),

@@ -104,7 +104,7 @@ def purchase_features(
     return (
         at_approval.join(versions, "purchase_id")
         .join(current, "purchase_id")
-        .crossJoin(F.broadcast(newest))
+        .withColumn("_as_of", newest.select("_as_of").scalar())
         .join(lines, "purchase_id", "left")
         .join(subsidiary, "purchase_id", "left")
         .join(buyers, "buyer_id", "left")
@@ -129,7 +129,7 @@ def with_producer_rate(features: DataFrame, known: DataFrame, rows_in_known: boo
     ``features`` are the rows of ``known`` and each leaves its own outcome
     out, so training never sees its label through this feature; rows held
     out of ``known`` (an evaluation set) get the plain rate. The overall rate
-    is a one-row aggregate."""
+    is a one-row aggregate, attached as a scalar subquery."""
     overall = known.agg(F.avg("label").alias("_prior"))
     per_producer = known.groupBy("producer_id").agg(
         F.sum("label").alias("_rev"), F.count(F.lit(1)).alias("_n")
@@ -139,7 +139,7 @@ def with_producer_rate(features: DataFrame, known: DataFrame, rows_in_known: boo
     n = F.coalesce(F.col("_n"), F.lit(0)) - F.when(own, F.lit(1)).otherwise(F.lit(0))
     rate = (rev + F.lit(PRIOR_WEIGHT) * F.col("_prior")) / (n + F.lit(PRIOR_WEIGHT))
     return (
-        features.crossJoin(F.broadcast(overall))
+        features.withColumn("_prior", overall.select("_prior").scalar())
         .join(per_producer, features["producer_id"].eqNullSafe(per_producer["producer_id"]), "left")
         .drop(per_producer["producer_id"])
         .withColumn("producer_reversal_rate", rate.cast("double"))
