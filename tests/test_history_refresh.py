@@ -9,6 +9,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketledger.plans import history as H
 from marketledger.sources.history import read_history, with_pk, write_days
@@ -96,6 +97,36 @@ def test_rerun_changes_nothing_and_frozen_files_stay(spark, store):
     assert before == after
 
 
+def _files(folder):
+    return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+
+def test_repaired_day_that_comes_out_the_same_keeps_its_files(spark, store):
+    incoming = gmv_rows(spark, INCOMING)
+    H.refresh(spark, incoming, store)
+    open_day = os.path.join(store, "transaction_date=2024-01-06")
+    before = _files(open_day)
+    assert as_map(H.refresh(spark, incoming, store)) == EXPECTED
+    assert _files(open_day) == before
+    out = as_map(H.refresh(spark, gmv_rows(spark, [(D(2024, 1, 6), None, "62")]), store))
+    assert out[(D(2024, 1, 6), None)] == Decimal("62.00")
+    assert _files(open_day) != before
+
+
+def test_repeated_or_stale_stored_rows_are_repaired(spark, scratch):
+    root = os.path.join(scratch, "repeats")
+    open_day = [(D(2024, 1, 6), None, "60")]
+    repeated = with_pk(gmv_rows(spark, open_day + open_day))
+    stale = gmv_rows(spark, [(D(2024, 1, 8), None, "80")]).withColumn("pk", F.lit("old-key"))
+    write_days(repeated.unionByName(stale), root)
+    incoming = gmv_rows(spark, open_day + [(D(2024, 1, 8), None, "80")])
+    out = sorted(H.refresh(spark, incoming, root).collect())
+    assert [tuple(r) for r in out] == [
+        (D(2024, 1, 6), None, Decimal("60.00"), "2024-01-06"),
+        (D(2024, 1, 8), None, Decimal("80.00"), "2024-01-08"),
+    ]
+
+
 def test_interrupted_refresh_completes_on_rerun(spark, store):
     incoming = gmv_rows(spark, INCOMING)
     partial = H.rows_to_write(incoming, read_history(spark, store))
