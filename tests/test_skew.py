@@ -5,6 +5,7 @@ computation with the shuffle split into many partitions."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -86,3 +87,67 @@ def test_global_rank_spans_partitions(many_tasks):
     for rank, (i, x) in enumerate(expected, start=1):
         total += x
         assert by_id[i]["rank"] == rank and by_id[i].run == total
+
+
+def hot_line(n=2000):
+    """Item line 1 carries n purchase rows and n item rows (n * n row pairs
+    at row level), split over two producers and two products with some NULL
+    values; a few ordinary lines, a refunded row on the hot line and a line
+    whose only value is NULL."""
+    t = dt.datetime(2023, 1, 1)
+    d = t.date()
+    purchases = [(t, d, k, k, 1, d, d, 10 + 10 * (k % 2), "APROVADA") for k in range(n)]
+    purchases += [
+        (t, d, n + 1, 1, 2, d, d, 10, "APROVADA"),
+        (t, d, n + 2, 1, 3, d, d, 30, "APROVADA"),
+        (t, d, n + 3, 1, 1, d, d, 30, "REEMBOLSADA"),
+        (t, d, n + 4, 1, None, d, d, 30, "APROVADA"),
+    ]
+    items = [
+        (t, d, k, 1, 100 + k % 2, 1, None if k % 3 == 0 else Decimal("1.25")) for k in range(n)
+    ]
+    items += [
+        (t, d, n + 1, 2, 200, 1, Decimal("7.00")),
+        (t, d, n + 2, 3, 300, 1, None),
+        (t, d, n + 4, None, 400, 1, Decimal("9.00")),
+    ]
+    return purchases, items
+
+
+def brute_force_revenue(purchases, items):
+    """Every matching (purchase row, item row) pair, summed per (producer, product)."""
+    items_by_line = {}
+    for i in items:
+        if i[3] is not None:
+            items_by_line.setdefault(i[3], []).append(i)
+    totals = {}
+    for p in purchases:
+        if p[8] != "APROVADA" or p[4] is None:
+            continue
+        for i in items_by_line.get(p[4], []):
+            key = (p[7], i[4])
+            if i[6] is None:
+                totals.setdefault(key, None)
+            else:
+                totals[key] = (totals.get(key) or Decimal(0)) + i[6]
+    return totals
+
+
+def test_revenue_of_a_hot_item_line(many_tasks):
+    from marketledger.plans import revenue
+    from marketledger.sources.schemas import PRODUCT_ITEM_SCHEMA
+
+    purchases, items = hot_line()
+    p = many_tasks.createDataFrame(purchases, PURCHASE_SCHEMA)
+    i = many_tasks.createDataFrame(items, PRODUCT_ITEM_SCHEMA)
+    expected = brute_force_revenue(purchases, items)
+    got = {(r[0], r[1]): r[2] for r in revenue.revenue_by_producer_product(p, i).collect()}
+    assert got == expected
+    # 1,000 purchase rows of producer 10 times 666 non-NULL values of 1.25.
+    assert expected[(10, 100)] == Decimal("832500.00")
+    ranked = {}
+    for (producer, product), v in expected.items():
+        ranked.setdefault(producer, []).append((v is None, -(v or 0), product, v))
+    top = sorted((producer, r[2], r[3]) for producer, rs in ranked.items() for r in sorted(rs)[:2])
+    assert sorted(tuple(r) for r in revenue.top_products_per_producer(p, i).collect()) == top
+    assert sorted(tuple(r) for r in revenue.sql_top_products(many_tasks, p, i).collect()) == top
