@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
@@ -58,15 +57,11 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and read back, for plans used several times.
 
-    With a shared folder configured the rows are written there as a Parquet
-    table and read back: the lineage is cut, and a lost executor costs a
-    re-read rather than a recomputation from the logs. Without one the rows
-    are persisted to memory and disk, which still computes them once.
+    The rows are written under the shared folder as a Parquet table and read
+    back: the lineage is cut, and a lost executor costs a re-read rather than a
+    recomputation. A session without a shared folder gets the error of
+    :func:`shared_root`.
     """
-    spark = df.sparkSession
-    try:
-        location = fresh_location(spark, name)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    location = fresh_location(df.sparkSession, name)
     df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
