@@ -21,8 +21,8 @@ from marketledger.llm.text import document_words, lists, text_bytes
 from marketledger.session import materialize
 
 DEPTH = 5  # bytes of context
-MOST_CONTEXTS = 1_000_000  # strings of up to DEPTH + 1 bytes that a model holds
-MOST_WORDS = 500_000  # frequent words that are counted where the texts are read
+MOST_CONTEXTS = 700_000  # strings of up to DEPTH + 1 bytes that a model holds
+MOST_WORDS = 300_000  # frequent words that are counted where the texts are read
 BLOCK = 1 << 21
 END = -1  # stands for the end of a text among word hashes
 _PAD = b" " * DEPTH
@@ -30,15 +30,21 @@ _PAD = b" " * DEPTH
 
 class SlotTable:
     """Values by 64-bit key for many lookups at once. Keys that share a slot with a
-    later one are left out, so give the keys in ascending order of frequency."""
+    later one are left out, so give the keys in ascending order of frequency.
+
+    Only keys and values are sent to other processes; the table is built there."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.sent = keys, values.astype(np.float32)
         self.shift = np.uint64(64 - max(10, (4 * len(keys)).bit_length()))
         self.keys = np.zeros(1 << (64 - int(self.shift)), dtype=np.uint64)
         self.values = np.full(len(self.keys), np.nan)
         slots = self._slots(keys)
         self.keys[slots], self.values[slots] = keys, values
 
+    def __reduce__(self):
+        return SlotTable, self.sent
+
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
@@ -93,7 +99,8 @@ class ContextTree:
                 split += _log_estimate(np.maximum(zeros - seen_zeros, 0), np.maximum(ones - seen_ones, 0))
                 weighted = np.logaddexp(own, split) - np.log(2)
                 stop = np.exp(own - np.log(2) - weighted)
-            self.levels.insert(0, (keys, (ones + 0.5) / (zeros + ones + 1), stop))
+            one = (ones + 0.5) / (zeros + ones + 1)
+            self.levels.insert(0, (keys, one.astype(np.float32), stop.astype(np.float32)))
             below = keys, weighted, zeros, ones
 
     def log10_probability(self, strings: np.ndarray) -> np.ndarray:
