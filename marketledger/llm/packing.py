@@ -10,15 +10,17 @@ sort by round. Sequences are cut from it without gaps; only the last one is padd
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketledger.llm.text import text_bytes
+from marketledger.llm.text import text_bytes, word_hashes
 from marketledger.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -26,32 +28,66 @@ PIECE_TOKENS = 512
 END_ID = 2
 ROWS_PER_BLOCK = 8192
 ROUNDS_PER_BLOCK = 64
-CACHED_WORDS = 400_000
+CACHE_BITS = 21
+CACHED_IDS = 1 << 24
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    """The tokenizer and the ids of words seen so far, kept while the worker lives."""
-    from tokenizers import Tokenizer
+class WordIds:
+    """Token ids by word hash: a cache of fixed size for one tokenizer.
 
-    return Tokenizer.from_file(path), {}
+    It is made for tokenizers that ignore case and white space and merge nothing
+    across white space: a text's ids are then those of its words.
+    """
 
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(1 << CACHE_BITS, dtype=np.uint64)
+        self.starts, self.sizes = (np.zeros(1 << CACHE_BITS, dtype=np.int32) for _ in range(2))
+        self.ids, self.used = np.zeros(CACHED_IDS, dtype="<u4"), 0
+
+    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of ``text``, and for each word its first byte and number of ids."""
+        if self.used > CACHED_IDS // 2:
+            self.clear()
+        hashes, firsts, ends = word_hashes(text)
+        slots = hashes >> np.uint64(64 - CACHE_BITS)
+        starts, sizes = self.starts[slots], self.sizes[slots]
+        missing = np.flatnonzero(self.keys[slots] != hashes)
+        if len(missing):
+            _, one, at = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            new = missing[one]
+            words = [text[i:j].decode() for i, j in zip(firsts[new].tolist(), ends[new].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            n = np.array([len(ids) for ids in found])
+            begin = self.used + np.cumsum(n) - n
+            total = int(n.sum())
+            if self.used + total > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(total, dtype="<u4")])
+            self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), dtype="<u4", count=total)
+            self.used += total
+            self.keys[slots[new]], self.starts[slots[new]], self.sizes[slots[new]] = hashes[new], begin, n
+            starts[missing], sizes[missing] = begin[at], n[at]
+        places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        return self.ids[places], firsts, sizes
+
+
+_word_ids = lru_cache(maxsize=1)(WordIds)  # lives as long as the worker
 
-def encode(texts: list[bytes | None], path: str) -> list[np.ndarray]:
-    """Token ids of each text with ``END_ID`` behind them.
 
-    The tokenizer ignores white space and merges nothing across it, so a text's ids
-    are those of its words, and each word is encoded once.
-    """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    words = [(text or b"").split() for text in texts]
-    new = list({w for text in words for w in text if w not in known})
-    fresh = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, fresh))
-    end = np.array([END_ID], dtype="<u4").tobytes()
-    return [np.frombuffer(b"".join([*map(known.__getitem__, text), end]), dtype="<u4") for text in words]
+def encode(texts: list[bytes | None], path: str) -> list[np.ndarray]:
+    """Token ids of each text with ``END_ID`` behind them."""
+    texts = [text or b"" for text in texts]
+    ids, firsts, sizes = _word_ids(path).encode(b"\n".join(texts))
+    words = np.searchsorted(firsts, np.cumsum([len(text) + 1 for text in texts]))
+    ends = np.concatenate(([0], np.cumsum(sizes)))[words]
+    end = np.array([END_ID], dtype="<u4")
+    return [np.concatenate([ids[a:b], end]) for a, b in zip([0, *ends[:-1]], ends)]
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -188,6 +224,4 @@ def packed_documents(spark, sf_dir: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

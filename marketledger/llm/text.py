@@ -36,8 +36,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of every word of ``text``.
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word of ``text``.
 
     A word's hash is a polynomial in its bytes. Sums of ``byte * base**i`` over
     the text give every word's polynomial as a difference of two sums, so there
@@ -60,7 +60,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         first = starts[i:j] - lo
         hashes[i:j] = (sums[ends[i:j] - lo] - sums[first]) * inverse[first]
         i = j
-    return mix(hashes), starts
+    return mix(hashes), starts, ends
 
 
 def document_words(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
@@ -78,9 +78,8 @@ def document_words(texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
 
 
 def _block_words(block: list[bytes]) -> Iterator[np.ndarray]:
-    hashes, starts = word_hashes(b"\n".join(block))
-    ends = np.cumsum([len(text) + 1 for text in block])
-    last = np.searchsorted(starts, ends)
+    hashes, starts, _ = word_hashes(b"\n".join(block))
+    last = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in block]))
     first = 0
     for end in last:
         yield hashes[first:end]
