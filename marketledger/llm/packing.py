@@ -176,8 +176,10 @@ def pack(docs: DataFrame, tokenizer_path: str, targets: dict[str, float] | None
     sizes = tokens.groupBy("source").agg(F.sum("n").alias("size"))
     share = F.col("size") / everything
     if targets:
-        named = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
-        share = F.coalesce(F.get(F.map_values(F.map_filter(named, lambda name, _: name == F.col("source"))), F.lit(0)), share * max(1 - sum(targets.values()), 0.01))
+        others = sizes.where(~F.col("source").isin(*targets)).agg(F.sum("size")).first()[0] or 1
+        share = F.col("size") / others * max(1 - sum(targets.values()), 0.01)
+        for name, part in targets.items():
+            share = F.when(F.col("source") == name, part).otherwise(share)
     credits = sizes.select("source", (share * SEQUENCE_TOKENS).alias("credit"))
 
     piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(PIECE_TOKENS).cast("long"))).alias("start")
