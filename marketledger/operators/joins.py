@@ -4,7 +4,9 @@ per-key aggregates instead (see :mod:`marketledger.plans.gmv`).
 
 These joins emit one row per matching pair, which is their meaning. Both
 sides are shuffled on the join key; adaptive execution splits a skewed key's
-partition across tasks (``spark.sql.adaptive.skewJoin.enabled``).
+partition across tasks (``spark.sql.adaptive.skewJoin.enabled``), and in the chain
+of two joins if ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on too, as in
+:data:`marketledger.session.RECOMMENDED_CONF`.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over the logs.
 
-All are mergeable sketches that Spark combines map-side: HyperLogLog++ for
+All are mergeable sketches that Spark combines map-side: HyperLogLog for
 distinct counts and the Greenwald-Khanna summary behind ``percentile_approx``
 for quantiles. Heavy hitters use an exact map-side-combined count (one row per
 product leaves each task) followed by a top-k merge, which is within any error
@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate well within a 5% error (five standard deviations).
-DISTINCT_RSD = 0.01
+# Log2 of the sketch's buckets: the error's standard deviation is below 1%. A
+# group of few values takes a few bytes, not the full sketch.
+SKETCH_BITS = 14
 # Accuracy of the quantile summary: rank error about 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,7 +26,7 @@ def approx_distinct_per(df: DataFrame, group: str, value: str, out: str) -> Data
     return (
         df.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(F.approx_count_distinct(value, DISTINCT_RSD).cast("bigint").alias(out))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)).cast("bigint").alias(out))
     )
 
 

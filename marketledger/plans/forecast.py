@@ -19,9 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketledger.functions.columns import SUBSIDIARIES, is_incomplete
+from marketledger.functions.columns import is_incomplete
 from marketledger.plans.gmv import gmv_by_day_subsidiary
 from marketledger.plans.history import day_summary, days_to_write
+from marketledger.session import materialize
 from marketledger.sources.history import with_pk
 from marketledger.sources.logs import SalesTables
 
@@ -51,7 +52,7 @@ def seasonal_forecast(
 ) -> DataFrame:
     """(subsidiary, forecast_date, forecast_gmv, history_days) per subsidiary
     for ``horizon`` days after ``last_day`` (default: last complete day)."""
-    clean = series.where(~is_incomplete() & F.col("subsidiary").isin(*SUBSIDIARIES))
+    clean = series.where(~is_incomplete())
     if last_day is None:
         bounds = last_complete_day(series, last_order_day)
     else:
@@ -72,7 +73,7 @@ def seasonal_forecast(
 
 def daily_gmv_forecast(purchase, product_item, extra, stored, horizon: int = 28) -> DataFrame:
     """Forecast per subsidiary for ``horizon`` days after the last complete day."""
-    series = refreshed_series(gmv_by_day_subsidiary(purchase, product_item, extra), stored)
+    series = materialize(refreshed_series(gmv_by_day_subsidiary(purchase, product_item, extra), stored), "gmv-series")
     last_order = purchase.agg(F.max("order_date").alias("last_order"))
     return seasonal_forecast(series, horizon, last_order_day=last_order)
 

@@ -197,28 +197,6 @@ def rows_to_write(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return with_pk(incoming.join(days, DAY, "left_semi"))
 
 
-def rows_that_change(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of :func:`rows_to_write` whose day would end up different.
-
-    A repaired day whose incoming rows equal its stored rows exactly (day,
-    subsidiary, value and key, repeats counted) would be rewritten with the
-    same content, so it keeps its files. New rows count +1 and the stored
-    rows of open days -1 per exact row; a day changes when any of its rows
-    does not cancel out. Both windows stay within one day, which holds one
-    row per subsidiary. Inserted days always change.
-    """
-    new = rows_to_write(incoming, stored).select(*HISTORY_COLUMNS, F.lit(1).alias("_side"))
-    open_stored = stored.join(incomplete_days(stored).select(DAY), DAY, "left_semi")
-    tagged = new.unionByName(open_stored.select(*HISTORY_COLUMNS, F.lit(-1).alias("_side")))
-    net = F.sum("_side").over(Window.partitionBy(*HISTORY_COLUMNS))
-    return (
-        tagged.withColumn("_net", net)
-        .withColumn("_changed", F.max(F.abs("_net")).over(Window.partitionBy(DAY)) > F.lit(0))
-        .where((F.col("_side") == F.lit(1)) & F.col("_changed"))
-        .select(*HISTORY_COLUMNS)
-    )
-
-
 def backfill(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
     """Write every incoming day (initial load) and return the history read back.
 
@@ -233,12 +211,12 @@ def refresh(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
     """Incremental load of ``incoming`` GMV into the history at ``root``.
 
     A missing ``root`` reads as an empty history, so the first refresh
-    inserts every day. Repaired days that come out the same keep their
-    files (:func:`rows_that_change`). Returns the whole history read back
+    inserts every day. Days that stay incomplete are rewritten on every run.
+    Returns the whole history read back
     after the write.
     """
     stored = read_history(spark, root)
-    write_days(rows_that_change(incoming, stored), root)
+    write_days(rows_to_write(incoming, stored), root)
     return read_history(spark, root)
 
 

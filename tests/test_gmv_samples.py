@@ -18,33 +18,39 @@ def purchase_rows(spark, rows):
 
 
 def sample(spark):
-    """Seven purchase rows (purchase 55 in four versions), six item rows and
-    six subsidiary rows, two of them for the same purchase 69."""
+    """Made-up logs of four purchases: 7 comes in four versions and with three
+    items worth 40.00 together, 8 is never released, 9 has two subsidiaries."""
+
+    def version(day, purchase, release):
+        return (TS(f"{day} 08:30:00"), D.fromisoformat(day), purchase, 40 + purchase, 500 + purchase, D(2024, 3, 4), release, 61, None)
+
     p = [
-        (TS("2023-01-20 22:00:00"), D(2023, 1, 20), 55, 15947, 5, D(2023, 1, 20), D(2023, 1, 20), 852852, None),
-        (TS("2023-01-26 00:01:00"), D(2023, 1, 26), 56, 369798, 746520, D(2023, 1, 25), None, 963963, None),
-        (TS("2023-02-05 10:00:00"), D(2023, 2, 5), 55, 160001, 5, D(2023, 1, 20), D(2023, 1, 20), 852852, None),
-        (TS("2023-02-26 07:00:00"), D(2023, 2, 26), 69, 160001, 18, D(2023, 2, 26), D(2023, 2, 28), 96967, None),
-        (TS("2023-07-15 09:00:00"), D(2023, 7, 15), 55, 160001, 5, D(2023, 1, 20), D(2023, 3, 1), 852852, None),
-        (TS("2025-06-03 09:00:00"), D(2025, 6, 3), 55, 160001, 5, D(2025, 6, 3), D(2025, 6, 3), 852852, None),
-        (TS("2025-06-01 09:00:00"), D(2025, 6, 1), 15, 160001, 5, D(2025, 6, 1), D(2025, 6, 1), 852852, None),
+        version("2024-03-04", 7, D(2024, 3, 9)),
+        version("2024-03-10", 8, None),
+        version("2024-03-18", 7, D(2024, 3, 9)),
+        version("2024-04-01", 9, D(2024, 4, 6)),
+        version("2024-05-02", 7, D(2024, 5, 5)),
+        version("2024-11-08", 3, D(2024, 11, 9)),
+        version("2024-11-09", 7, D(2024, 11, 12)),
     ]
-    i = [
-        (TS("2023-01-20 22:02:00"), D(2023, 1, 20), 55, 1, 696969, 10, Decimal("50.00")),
-        (TS("2023-01-25 23:59:59"), D(2023, 1, 25), 56, 2, 808080, 120, Decimal("2400.00")),
-        (TS("2023-02-26 03:00:00"), D(2023, 2, 26), 69, 3, 373737, 2, Decimal("2000.00")),
-        (TS("2023-07-12 09:00:00"), D(2023, 7, 12), 55, 4, 696969, 10, Decimal("55.00")),
-        (TS("2025-06-03 09:00:00"), D(2025, 6, 3), 55, 5, 696969, 10, Decimal("50.00")),
-        (TS("2025-06-01 09:00:00"), D(2025, 6, 1), 15, 6, 696969, 10, Decimal("10.00")),
+    items = [
+        ("2024-03-04", 7, "12.50"),
+        ("2024-03-09", 8, "300.00"),
+        ("2024-04-01", 9, "640.00"),
+        ("2024-04-29", 7, "20.00"),
+        ("2024-11-08", 3, "25.00"),
+        ("2024-11-09", 7, "7.50"),
     ]
-    e = [
-        (TS("2023-01-23 00:05:00"), D(2023, 1, 23), 55, "nacional"),
-        (TS("2023-01-25 23:59:59"), D(2023, 1, 25), 56, "internacional"),
-        (TS("2023-02-28 01:10:00"), D(2023, 1, 28), 69, "nacional"),
-        (TS("2023-03-12 07:00:00"), D(2023, 3, 12), 69, "internacional"),
-        (TS("2025-06-03 09:00:00"), D(2025, 6, 3), 55, "internacional"),
-        (TS("2025-06-01 09:00:00"), D(2025, 6, 1), 15, "nacional"),
+    i = [(TS(f"{day} 08:45:00"), D.fromisoformat(day), q, n, 70 + q, 1, Decimal(v)) for n, (day, q, v) in enumerate(items)]
+    subsidiaries = [
+        ("2024-03-06", 7, "nacional"),
+        ("2024-03-11", 8, "internacional"),
+        ("2024-04-03", 9, "nacional"),
+        ("2024-04-20", 9, "internacional"),
+        ("2024-11-08", 3, "nacional"),
+        ("2024-11-09", 7, "internacional"),
     ]
+    e = [(TS(f"{day} 09:00:00"), D.fromisoformat(day), q, name) for day, q, name in subsidiaries]
     return (
         spark.createDataFrame(p, PURCHASE_SCHEMA),
         spark.createDataFrame(i, PRODUCT_ITEM_SCHEMA),
@@ -55,21 +61,11 @@ def sample(spark):
 def test_gmv_multiplies_versions(spark):
     p, i, e = sample(spark)
     got = [tuple(r) for r in gmv.daily_gmv(p, i, e).collect()]
-    m = Decimal
-    assert got == [
-        (D(2023, 1, 20), "internacional", m("155.00")),
-        (D(2023, 1, 20), "nacional", m("155.00")),
-        (D(2023, 2, 5), "internacional", m("155.00")),
-        (D(2023, 2, 5), "nacional", m("155.00")),
-        (D(2023, 2, 26), "internacional", m("2000.00")),
-        (D(2023, 2, 26), "nacional", m("2000.00")),
-        (D(2023, 7, 15), "internacional", m("155.00")),
-        (D(2023, 7, 15), "nacional", m("155.00")),
-        (D(2025, 6, 1), "nacional", m("10.00")),
-        (D(2025, 6, 3), "internacional", m("155.00")),
-        (D(2025, 6, 3), "nacional", m("155.00")),
-    ]
-    assert sum(r[2] for r in got) == Decimal("5250.00")
+    both = ("internacional", "nacional")
+    versions_of_7 = (D(2024, 3, 4), D(2024, 3, 18), D(2024, 5, 2), D(2024, 11, 9))
+    expected = [(day, name, Decimal("40.00")) for day in versions_of_7 for name in both]
+    expected += [(D(2024, 4, 1), name, Decimal("640.00")) for name in both] + [(D(2024, 11, 8), "nacional", Decimal("25.00"))]
+    assert got == sorted(expected)
 
 
 def test_gmv_pk_skips_null_parts(spark):
@@ -160,6 +156,7 @@ def test_top_products_edges(spark):
 
 def test_sql_ranking_equals_dataframe_ranking(spark):
     p, i = ranking_inputs(spark)
+    assert revenue.sql_top_products(spark, p, i, year=1999).isEmpty()
     a = sorted(tuple(r) for r in revenue.sql_top_products(spark, p, i).collect())
     b = sorted(tuple(r) for r in revenue.top_products_per_producer(p, i).collect())
     assert a == b
@@ -168,8 +165,8 @@ def test_sql_ranking_equals_dataframe_ranking(spark):
 def test_version_aware_gmv_on_sample(spark):
     p, i, e = sample(spark)
     # In the sample every item line is its own key, so version-aware GMV keeps
-    # each line once; purchase 55's newest version is dated 2025-06-03.
+    # each line once; purchase 7's newest version is dated 2024-11-09.
     latest = {(r[0], r[1]): r[2] for r in versions.version_aware_gmv(p, i, e).collect()}
-    assert latest[(D(2025, 6, 3), "internacional")] == Decimal("155.00")
-    assert latest[(D(2023, 2, 26), "internacional")] == Decimal("2000.00")
-    assert latest[(D(2025, 6, 1), "nacional")] == Decimal("10.00")
+    assert latest[(D(2024, 11, 9), "internacional")] == Decimal("40.00")
+    assert latest[(D(2024, 4, 1), "internacional")] == Decimal("640.00")
+    assert latest[(D(2024, 11, 8), "nacional")] == Decimal("25.00")

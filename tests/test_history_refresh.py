@@ -101,13 +101,13 @@ def _files(folder):
     return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
 
 
-def test_repaired_day_that_comes_out_the_same_keeps_its_files(spark, store):
+def test_day_that_stays_incomplete_is_rewritten_on_every_run(spark, store):
     incoming = gmv_rows(spark, INCOMING)
     H.refresh(spark, incoming, store)
     open_day = os.path.join(store, "transaction_date=2024-01-06")
     before = _files(open_day)
     assert as_map(H.refresh(spark, incoming, store)) == EXPECTED
-    assert _files(open_day) == before
+    assert _files(open_day) != before
     out = as_map(H.refresh(spark, gmv_rows(spark, [(D(2024, 1, 6), None, "62")]), store))
     assert out[(D(2024, 1, 6), None)] == Decimal("62.00")
     assert _files(open_day) != before

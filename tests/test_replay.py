@@ -71,7 +71,7 @@ def test_replays_from_empty_history_on_versioned_sample(spark, scratch):
     purchase rows, a purchase with two subsidiaries and one never released."""
     logs = Logs(*sample(spark))
     brute_root, step_root, one_root = (os.path.join(scratch, n) for n in ("brute", "steps", "one"))
-    expected = _sorted(brute_force_replay(spark, logs, brute_root, "2023-01-19", "2023-01-27"))
+    expected = _sorted(brute_force_replay(spark, logs, brute_root, "2024-03-03", "2024-03-12"))
     assert expected
-    assert _sorted(H.replay(spark, logs, step_root, "2023-01-19", "2023-01-27")) == expected
-    assert _sorted(H.replay_in_one_pass(spark, logs, one_root, "2023-01-19", "2023-01-27")) == expected
+    assert _sorted(H.replay(spark, logs, step_root, "2024-03-03", "2024-03-12")) == expected
+    assert _sorted(H.replay_in_one_pass(spark, logs, one_root, "2024-03-03", "2024-03-12")) == expected
