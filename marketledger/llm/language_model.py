@@ -96,7 +96,7 @@ class ContextTree:
             if below is not None:
                 parent = np.searchsorted(keys, below[0] & np.uint64((1 << 8 * (depth + 1)) - 1))
                 split, seen_zeros, seen_ones = (np.bincount(parent, x, len(keys)) for x in below[1:])
-                split += _log_estimate(np.maximum(zeros - seen_zeros, 0), np.maximum(ones - seen_ones, 0))
+                split = split + _log_estimate(np.maximum(zeros - seen_zeros, 0), np.maximum(ones - seen_ones, 0))
                 weighted = np.logaddexp(own, split) - np.log(2)
                 stop = np.exp(own - np.log(2) - weighted)
             one = (ones + 0.5) / (zeros + ones + 1)
