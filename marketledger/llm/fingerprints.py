@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketledger.session import materialize
-
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 8  # one in so many hashes is kept
 HASH_BITS = 48
@@ -72,24 +70,41 @@ def written(prints: Column) -> Column:
     return F.array_join(F.transform(prints, lambda h: F.hex(h)), ",")
 
 
-def next_ids(ids: DataFrame) -> DataFrame:
-    """``(doc_id, next_id)``: the next smaller id, and the largest for the smallest.
+def with_next(docs: DataFrame) -> DataFrame:
+    """``docs`` and a column ``next``: the following row in descending order of
+    ``doc_id``, and the first row for the last one; NULL for rows without an id.
 
-    The distinct ids are sorted over many tasks. Each task's last id continues with
-    the first one of the following task, which is a table of one row per task.
+    The rows are dealt to ranges of ids, several for each shuffle partition. A
+    range's top row is sent to the range above as well, where it follows the last
+    row, so every row is shuffled once. Only the bounds of the ranges pass through
+    the driver. Rows with the same id follow each other in order of their text.
     """
-    ordered = materialize(
-        ids.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.desc("doc_id")).withColumn("part", F.spark_partition_id()),
-        "ordered-ids",
+    ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = (
+        docs.select("doc_id")
+        .where("doc_id IS NOT NULL")
+        .repartitionByRange(ranges, "doc_id")
+        .groupBy(F.spark_partition_id().alias("range"))
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .sort("low")
+        .collect()
+    )
+    kind = f"array<{docs.schema['doc_id'].dataType.simpleString()}>"
+    lows, highs = (F.split(F.lit(",".join(str(b[end]) for b in bounds)), ",").try_cast(kind) for end in ("low", "high"))
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))] or [F.lit(0)])
+    number = F.aggregate(  # how many ranges start at or below the id, by binary search
+        steps, F.lit(0), lambda at, step: F.when(F.get(lows, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at)
     )
-    parts = ordered.groupBy("part").agg(F.max("doc_id").alias("first"))
-    by_part = Window.orderBy("part")
-    following = parts.select(
-        "part",
-        F.coalesce(F.lead("first").over(by_part), F.max("first").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("after"),
+    above = F.when(F.col("doc_id") == F.get(highs, F.col("_range") - 1), F.col("_range") % max(1, len(bounds)) + 1)
+    without_id = -1 - F.pmod(F.xxhash64("text"), F.lit(ranges)).cast("int")
+    dealt = (
+        docs.withColumn("_range", F.when(F.col("doc_id").isNull(), without_id).otherwise(number))
+        .select(*docs.columns, F.posexplode(F.array("_range", above)).alias("_copy", "_range"))
+        .where("_range IS NOT NULL")
     )
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    return ordered.withColumn("next_id", inside).join(F.broadcast(following), "part").select("doc_id", F.coalesce("next_id", "after").alias("next_id"))
+    order = Window.partitionBy("_range").orderBy("_copy", F.desc("doc_id"), "text")
+    following = F.when(F.col("doc_id").isNotNull(), F.lead(F.struct(*docs.columns)).over(order))
+    return dealt.withColumn("next", following).where("_copy = 0").select(*docs.columns, "next")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -100,19 +115,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     round to the first. ``near_edited`` and ``near_next`` are the likeness of the
     document's fingerprint to the edited text's and to the next document's.
 
-    A NULL text counts as empty. A repeated ``doc_id`` gives a row for each pairing
-    of its rows with the rows of the next id; rows without one are left unedited
-    and compared with the empty text. Other columns are ignored.
+    A NULL text counts as empty. Rows that share a ``doc_id`` follow each other in
+    order of their text; rows without one are left unedited and compared with the
+    empty text. Other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("prints", fingerprint(F.col("text")))
-    following = texts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"), F.col("prints").alias("next_prints"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next.text", F.lit(1), half))
     return (
-        texts.join(next_ids(docs), "doc_id", "left")
-        .join(following, "next_id", "left")
-        .withColumns({"n_chars": F.char_length("text"), "next_text": F.coalesce("next_text", F.lit(""))})
-        .withColumn("edited", F.when(F.col("next_id").isNull(), F.col("text")).otherwise(edited))
+        with_next(texts)
+        .withColumn("n_chars", F.char_length("text"))
+        .withColumn("edited", F.when(F.col("next").isNull(), F.col("text")).otherwise(edited))
         .withColumn("edited_prints", fingerprint(F.col("edited")))
         .select(
             "doc_id",
@@ -121,7 +134,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             written(F.col("prints")).alias("fingerprint"),
             written(F.col("edited_prints")).alias("edited_fingerprint"),
             likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
-            likeness(F.col("prints"), F.coalesce("next_prints", F.array().cast("array<bigint>"))).alias("near_next"),
+            likeness(F.col("prints"), F.coalesce("next.prints", F.array().cast("array<bigint>"))).alias("near_next"),
         )
     )
 
