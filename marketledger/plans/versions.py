@@ -9,12 +9,16 @@ cutoff), and compare the two.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketledger.functions.columns import at_or_before, to_instant
 from marketledger.operators.versions import VERSION_TIME, latest_per_key, previous_within_key
 from marketledger.plans.gmv import GMV_ROWS_SQL, gmv_by_day_subsidiary
+from marketledger.session import read_stored
 from marketledger.sources.logs import SalesTables
 from marketledger.sources.schemas import MONEY_TOTAL, PURCHASE_SCHEMA
 
@@ -195,63 +199,43 @@ GMV_VERSION_INFLATION_SQL = (
 # ---- merge-maintained current state -----------------------------------------------
 
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def current_state(spark: SparkSession, root: str, schema=PURCHASE_SCHEMA) -> DataFrame:
+    """The current-state table at ``root``: every bucket in its newest complete
+    version. A missing location is an empty table."""
+    return _newest_buckets(spark, root, schema).select(*schema.names)
+
 
+def _newest_buckets(spark: SparkSession, root: str, schema) -> DataFrame:
+    rows = read_stored(spark, f"{root}/rows", T.StructType([*schema.fields, T.StructField("version", T.StringType()), T.StructField("bucket", T.LongType())]))
+    newest = _versions(spark, root).groupBy("bucket").agg(F.max_by("version", "number").alias("version"))
+    return rows.join(newest, ["version", "bucket"], "left_semi").drop("version")
 
-def read_current(spark: SparkSession, root: str, schema=PURCHASE_SCHEMA) -> DataFrame:
-    """The current-state table at ``root`` (missing location: empty)."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import types as T
 
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except AnalysisException as err:
-        cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-        if cond is None or cond() != "PATH_NOT_FOUND":
-            raise
-        df = spark.createDataFrame([], full)
-    return df
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    return read_stored(spark, f"{root}/versions", "bucket bigint, version string, number bigint")
 
 
 def merge_latest(
-    spark: SparkSession, batch: DataFrame, root: str, key: str = "purchase_id", buckets: int = 64
+    spark: SparkSession, batch: DataFrame, root: str, key: str = "purchase_id", keys_per_bucket: int = 1_000_000
 ) -> None:
     """Upsert ``batch`` into the current-state table at ``root``.
 
-    The table is partitioned into ``buckets`` hash buckets of ``key``. Only
-    buckets the batch touches are read, merged (newest version per key wins,
-    ties broken deterministically) and rewritten with dynamic partition
-    overwrite; other buckets keep their files. Applying the same batch again
-    picks the same rows, so it changes nothing.
-
-    A bucket is written by several tasks (writer slots chosen by a second
-    hash of the key), as many as the session's shuffle partitions allow, so
-    no bucket of a large table is funnelled through one writer.
+    A bucket holds a range of ids, so recent purchases touch few buckets. Those
+    are read, merged (newest version per key wins, ties broken deterministically)
+    and written as a new version beside the old one; the others keep their files.
+    The new version counts once it is listed in ``versions``, which is one small
+    file: a merge that stops before that changes nothing. Applying the same
+    batch again picks the same rows. Several tasks write a large bucket.
     """
-    columns = batch.columns
-    candidates = latest_per_key(batch, key).withColumn("bucket", _bucket(key, buckets))
+    candidates = latest_per_key(batch, key).withColumn("bucket", F.floor(F.col(key) / keys_per_bucket))
     touched = candidates.select("bucket").distinct()
-    stored = read_current(spark, root, batch.schema).join(touched, "bucket", "left_semi")
+    stored = _newest_buckets(spark, root, batch.schema).join(touched, "bucket", "left_semi")
     merged = latest_per_key(stored.unionByName(candidates), key)
-    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets)
-    slots = max(1, writers // buckets)
-    slot = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(slots))
-    (
-        merged.withColumn("bucket", _bucket(key, buckets))
-        .select(*columns, "bucket")
-        .repartition(writers, F.col("bucket"), slot)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(root)
-    )
-
-
-def current_state(spark: SparkSession, root: str, schema=PURCHASE_SCHEMA) -> DataFrame:
-    """The current-state table without its bucket column."""
-    return read_current(spark, root, schema).select(*[f.name for f in schema.fields])
+    version = uuid.uuid4().hex
+    number = (_versions(spark, root).agg(F.max("number")).first()[0] or 0) + 1
+    merged.withColumn("version", F.lit(version)).repartitionByRange(key).write.mode("append").partitionBy("version", "bucket").parquet(f"{root}/rows")
+    listed = touched.select("bucket", F.lit(version).alias("version"), F.lit(number).cast("long").alias("number"))
+    listed.coalesce(1).write.mode("append").parquet(f"{root}/versions")
 
 
 # ---- jobs -----------------------------------------------------------------------------

@@ -11,6 +11,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from
@@ -77,3 +78,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     location = fresh_location(df.sparkSession, name)
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def read_stored(spark: SparkSession, location: str, schema) -> DataFrame:
+    """The Parquet table at ``location``; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

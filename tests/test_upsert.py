@@ -1,13 +1,15 @@
 """The current-state upsert: merging log batches in any split equals the
 newest version per purchase over all rows, re-applying a batch changes
-nothing, and buckets written by several tasks read back whole."""
+nothing, a stopped merge loses nothing, and untouched buckets keep their files."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from marketledger.plans import versions
 from marketledger.sources.schemas import PURCHASE_SCHEMA
@@ -29,27 +31,39 @@ def log_rows():
     return rows
 
 
+def files_of(root, bucket):
+    return {f for folder, _, names in os.walk(os.path.join(root, "rows")) if folder.endswith(f"bucket={bucket}") for f in names if f.endswith(".parquet")}
+
+
 def test_upsert_in_batches_equals_newest_versions(spark, scratch):
-    saved = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "256")
-    try:
-        rows = log_rows()
-        df = spark.createDataFrame(rows, PURCHASE_SCHEMA)
-        late = df.where(F.col("purchase_id") % 2 == 1)
-        early = df.where(F.col("purchase_id") % 2 == 0)
-        root = os.path.join(scratch, "current")
-        versions.merge_latest(spark, late, root, buckets=8)
-        versions.merge_latest(spark, early, root, buckets=8)
-        old_version = spark.createDataFrame(
-            [(dt.datetime(2022, 1, 1), dt.date(2022, 1, 1), 0, 1, 0, None, None, 0, "CANCELADA")], PURCHASE_SCHEMA
-        )
-        versions.merge_latest(spark, old_version, root, buckets=8)
-        versions.merge_latest(spark, late, root, buckets=8)
-        got = sorted(rows_of(versions.current_state(spark, root)), key=lambda r: r[2])
-        expected = sorted(rows_of(versions.latest_purchase(df)), key=lambda r: r[2])
-        assert got == expected
-        # Each bucket was written by several tasks.
-        files = [f for f in os.listdir(os.path.join(root, "bucket=0")) if f.endswith(".parquet")]
-        assert len(files) > 1
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", saved)
+    df = spark.createDataFrame(log_rows(), PURCHASE_SCHEMA)
+    late, early = df.where(F.col("purchase_id") % 2 == 1), df.where(F.col("purchase_id") % 2 == 0)
+    old_version = spark.createDataFrame(
+        [(dt.datetime(2022, 1, 1), dt.date(2022, 1, 1), 0, 1, 0, None, None, 0, "CANCELADA")], PURCHASE_SCHEMA
+    )
+    root = os.path.join(scratch, "current")
+    for batch in (late, early, old_version, late):
+        versions.merge_latest(spark, batch, root, keys_per_bucket=100)
+    expected = sorted(rows_of(versions.latest_purchase(df)), key=lambda r: r[2])
+    assert sorted(rows_of(versions.current_state(spark, root)), key=lambda r: r[2]) == expected
+
+    # A batch of recent ids leaves the files of older buckets alone.
+    before = files_of(root, 0), files_of(root, 2)
+    versions.merge_latest(spark, df.where("purchase_id >= 250"), root, keys_per_bucket=100)
+    assert files_of(root, 0) == before[0] and files_of(root, 2) > before[1]
+    assert sorted(rows_of(versions.current_state(spark, root)), key=lambda r: r[2]) == expected
+
+
+def test_merge_that_stops_part_way_changes_nothing(spark, scratch, monkeypatch):
+    df = spark.createDataFrame(log_rows(), PURCHASE_SCHEMA)
+    root = os.path.join(scratch, "current")
+    first = df.where("purchase_id < 200")
+    versions.merge_latest(spark, first, root)
+    expected = sorted(rows_of(versions.latest_purchase(first)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(DataFrame, "coalesce", lambda *_: (_ for _ in ()).throw(OSError("stopped for the test")))
+        with pytest.raises(OSError):
+            versions.merge_latest(spark, df, root)
+    assert sorted(rows_of(versions.current_state(spark, root))) == expected
+    versions.merge_latest(spark, df, root)
+    assert versions.current_state(spark, root).count() == 300
