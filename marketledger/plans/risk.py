@@ -28,7 +28,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import APPROVED, REVERSED_STATUSES, status_is
@@ -88,13 +88,17 @@ def purchase_features(
     subsidiary = latest_per_key(_as_of_approval(extra, approval).drop("_approved_at"), "purchase_id").select(
         "purchase_id", (F.col("subsidiary") == F.lit("nacional")).cast("double").alias("is_domestic")
     )
-    buyers = (
+    # The buyer's purchases of earlier days, and this one. Days are counted before
+    # they are added up, so a busy buyer has at most one row per day in the window.
+    first_days = (
         purchase.where(F.col("buyer_id").isNotNull())
-        .select("buyer_id", "purchase_id")
-        .distinct()
-        .groupBy("buyer_id")
-        .agg(F.count(F.lit(1)).alias("buyer_purchases"))
+        .groupBy("buyer_id", "purchase_id")
+        .agg(F.to_date(F.min("transaction_datetime")).alias("_day"))
     )
+    earlier = Window.partitionBy("buyer_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = first_days.groupBy("buyer_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    by_day = by_day.select("buyer_id", "_day", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1).alias("buyer_purchases"))
+    buyers = first_days.join(by_day, ["buyer_id", "_day"]).drop("_day")
     status = F.col("_current_status")
     recent = F.col("_approved_at") >= F.col("_as_of") - F.expr(f"INTERVAL {int(window_days)} DAYS")
     label = (
@@ -107,7 +111,7 @@ def purchase_features(
         .withColumn("_as_of", newest.select("_as_of").scalar())
         .join(lines, "purchase_id", "left")
         .join(subsidiary, "purchase_id", "left")
-        .join(buyers, "buyer_id", "left")
+        .join(buyers, ["buyer_id", "purchase_id"], "left")
         .select(
             "purchase_id",
             "producer_id",

@@ -11,8 +11,14 @@ Parquet type cannot be read as the declared type fails the scan.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,22 +28,41 @@ from marketledger.sources.schemas import (
     PURCHASE_SCHEMA,
 )
 
+FOOTER_TASKS = 64
+
 
 class SchemaMismatchError(ValueError):
     """A source lacks a column its declared schema requires."""
 
 
+def _lacking(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The files that lack some of the columns ``names``, and which."""
+    for batch in batches:
+        for file in batch.column("file").to_pylist():
+            store, path = FileSystem.from_uri(re.sub("^file:/+", "file:///", file))
+            present = pq.read_schema(path, filesystem=store).names
+            if missing := [name for name in names if name not in present]:
+                yield pa.RecordBatch.from_pydict({"file": [file], "missing": [", ".join(missing)]})
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing on missing columns.
 
-    The footer schema is consulted only to check that every declared column
-    exists; the scan itself uses the declared schema, so filters and column
-    pruning still reach the Parquet reader.
+    The file footers are consulted only to check that every declared column
+    exists in every file; with several files, tasks read them. The scan itself
+    uses the declared schema, so filters and column pruning still reach the
+    Parquet reader.
     """
-    present = {f.name for f in spark.read.parquet(path).schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in present]
+    found = spark.read.parquet(path)
+    missing = [name for name in schema.names if name not in found.columns]
     if missing:
         raise SchemaMismatchError(f"{path} lacks declared columns {missing}")
+    files = found.inputFiles()
+    if len(files) > 1:
+        footers = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), FOOTER_TASKS))
+        lacking = footers.mapInArrow(partial(_lacking, names=schema.names), "file string, missing string").first()
+        if lacking:
+            raise SchemaMismatchError(f"{lacking.file} lacks declared columns {lacking.missing}")
     return spark.read.schema(schema).parquet(path)
 
 
