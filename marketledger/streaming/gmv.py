@@ -1,165 +1,146 @@
 """Streaming daily GMV and streaming approved revenue.
 
-The logs arrive as file streams. Their rows are tagged and unioned, grouped
-by the join key (``purchase_id`` for GMV, ``prod_item_id`` for revenue) and
-folded into per-key state by :mod:`marketledger.streaming.engine`, which emits
-contribution deltas. A ``foreachBatch`` sink adds each micro-batch's deltas
-to the previous snapshot of the totals and writes the new snapshot as
-partition ``epoch=<batch id>`` of the sink table: re-running a batch after a
-failure rewrites the same partition from the same inputs, so a restart from
-the checkpoint neither loses nor double counts rows.
-
-The totals table is one row per group (days x subsidiaries, or producers),
-far smaller than the logs, so rewriting it per micro-batch is cheap compared
-with reading the batch. The merge of snapshot and deltas is a normal
-shuffled aggregation; adaptive execution sizes its tasks, so a large group
-count is never funnelled through one writer.
+Both totals pair the rows of two or three logs by one key. Per key only small sums
+matter: how many rows each group has and what the items add up to. Every micro-batch
+is reduced to such partial sums and stored as ``partials/epoch=<batch id>``. The
+totals of the batch's keys are computed without and with the new partial sums, and
+the difference is added to the newest snapshot of the totals, which is stored as
+``totals/epoch=<batch id>``. Late rows are simply more rows of their key.
+
+A batch that is run again after a stop reads only earlier epochs and overwrites its
+own, so it neither loses nor repeats rows. All work is aggregations and joins; a key
+with very many new rows is combined before the shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketledger.functions.columns import status_is
-from marketledger.sources.schemas import (
-    MONEY_SUM,
-    PRODUCT_ITEM_SCHEMA,
-    PURCHASE_EXTRA_INFO_SCHEMA,
-    PURCHASE_SCHEMA,
-)
-from marketledger.streaming.engine import ITEM, LEFT, RIGHT, STATE_SCHEMA, make_state_fn
-from marketledger.streaming.sources import read_log_stream, tagged
-
-DELTA_SUM = T.DecimalType(38, 2)
-
-
-def _delta_schema(g_name: str, g_type, h_name: str | None, h_type=None) -> T.StructType:
-    fields = [T.StructField("g", g_type)]
-    if h_name:
-        fields.append(T.StructField("h", h_type))
-    fields += [
-        T.StructField("d_sum", DELTA_SUM),
-        T.StructField("d_rows", T.LongType()),
-        T.StructField("d_nn", T.LongType()),
-    ]
-    return T.StructType(fields)
-
-
-class SnapshotSink:
-    """``foreachBatch`` target keeping per-group totals as epoch snapshots."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], key_types: list):
-        self.spark = spark
-        self.path = path
-        self.keys = keys
-        self.schema = T.StructType(
-            [T.StructField(k, t) for k, t in zip(keys, key_types)]
-            + [
-                T.StructField("total", DELTA_SUM),
-                T.StructField("n_rows", T.LongType()),
-                T.StructField("n_values", T.LongType()),
-                T.StructField("epoch", T.LongType()),
-            ]
-        )
+from marketledger.session import read_stored
+from marketledger.sources.schemas import MONEY_SUM, PRODUCT_ITEM_SCHEMA, PURCHASE_EXTRA_INFO_SCHEMA, PURCHASE_SCHEMA
+from marketledger.streaming.sources import read_log_stream, start, tagged
+
+LEFT, ITEM, RIGHT = "purchase", "item", "subsidiary"
+KEYS_PER_BUCKET = 1_000_000
+SUMS = "total decimal(38,2), n_rows bigint, n_values bigint"
+PARTIALS = f"key bigint, side string, part string, {SUMS}, newest bigint, epoch bigint, bucket bigint"
+DAY_MS = 86_400_000
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in (("total", "decimal(38,2)"), ("n_rows", "long"), ("n_values", "long"))]
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def paired_totals(partials: DataFrame, keys: list[str], sign: int = 1) -> DataFrame:
+    """Sums over all pairings of a key's rows, by the groups named in ``keys``.
+
+    With one group a purchase without items counts for nothing; with two, a purchase
+    without items or without subsidiary counts once with NULL for what is missing.
+    """
+    side = {name: partials.where(F.col("side") == name) for name in (LEFT, ITEM, RIGHT)}
+    items = _summed(side[ITEM], "key").withColumnsRenamed({"n_rows": "lines", "n_values": "values", "total": "value"})
+    pairs = _summed(side[LEFT], "key", "part").select("key", F.col("part").alias(keys[0]), F.col("n_rows").alias("copies"))
+    pairs = pairs.join(items, "key", "left" if len(keys) > 1 else "inner")
+    copies = F.lit(sign) * F.col("copies")
+    if len(keys) > 1:
+        right = _summed(side[RIGHT], "key", "part").select("key", F.col("part").alias(keys[1]), F.col("n_rows").alias("times"))
+        pairs = pairs.join(right, "key", "left")
+        copies = copies * F.coalesce("times", F.lit(1))
+    return _summed(
+        pairs.select(
+            *keys,
+            (copies.cast("decimal(18,0)") * F.coalesce("value", F.lit(0))).cast("decimal(38,2)").alias("total"),
+            (copies * F.coalesce("lines", F.lit(1))).alias("n_rows"),
+            (copies * F.coalesce("values", F.lit(0))).alias("n_values"),
+        ),
+        *keys,
+    )
+
+
+class TotalsSink:
+    """``foreachBatch`` target that keeps totals per group, one snapshot per epoch.
+
+    With ``lateness_ms`` the first group is a day. The watermark lies that far behind
+    the newest row of earlier batches. Rows older than it are dropped, and a day that
+    lies wholly before it is final: nothing changes its totals any more.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: dict[str, str], lateness_ms: int | None = None):
+        self.spark, self.folder, self.keys, self.lateness_ms = spark, folder, keys, lateness_ms
+        self.schema = ", ".join([*(f"{k} string" for k in keys), SUMS, "epoch bigint"])
 
-    def snapshot_before(self, epoch: int) -> DataFrame:
-        """The newest snapshot written before ``epoch`` (empty if none).
-
-        Every micro-batch writes a snapshot, so the previous one is normally
-        ``epoch - 1``: that partition is read alone (partition pruning), and
-        the cost per micro-batch does not grow with the number of epochs kept.
-        Only when it is missing (the first batch, or batches that wrote
-        nothing) are the stored epochs searched.
-        """
-        from pyspark.errors import AnalysisException
-
-        try:
-            stored = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-        previous = stored.where(F.col("epoch") == F.lit(epoch - 1))
+    def _stored(self, name: str, schema: str, before: int) -> DataFrame:
+        return read_stored(self.spark, f"{self.folder}/{name}", schema).where(F.col("epoch") < before)
+
+    def _write(self, rows: DataFrame, name: str, epoch: int, *parts: str) -> None:
+        out = rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
+        out.option("partitionOverwriteMode", "dynamic").partitionBy("epoch", *parts).parquet(f"{self.folder}/{name}")
+
+    def snapshot(self, before: int = 2**62) -> DataFrame:
+        """The newest totals of an epoch below ``before``; no rows if there are none."""
+        stored = self._stored("totals", self.schema, before)
+        previous = stored.where(F.col("epoch") == before - 1)
         if not previous.isEmpty():
             return previous
-        earlier = stored.where(F.col("epoch") < epoch)
-        last = earlier.agg(F.max("epoch")).first()[0]
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return earlier.where(F.col("epoch") == last)
-
-    def latest_snapshot(self) -> DataFrame:
-        """The newest snapshot, whatever its epoch."""
-        return self.snapshot_before(2**62)
-
-    def __call__(self, deltas: DataFrame, epoch: int) -> None:
-        renamed = deltas.withColumnsRenamed(dict(zip(["g", "h"][: len(self.keys)], self.keys)))
-        prev = self.snapshot_before(epoch).select(
-            *self.keys, F.col("total").alias("d_sum"), F.col("n_rows").alias("d_rows"),
-            F.col("n_values").alias("d_nn"),
-        )
-        merged = (
-            prev.unionByName(renamed.select(*self.keys, "d_sum", "d_rows", "d_nn"))
-            .groupBy(*self.keys)
-            .agg(
-                F.sum("d_sum").cast(DELTA_SUM).alias("total"),
-                F.sum("d_rows").alias("n_rows"),
-                F.sum("d_nn").alias("n_values"),
-            )
-            .where(F.col("n_rows") > 0)
-            .withColumn("epoch", F.lit(epoch).cast("long"))
-        )
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(self.path)
+        return stored.where(F.col("epoch") == stored.agg(F.max("epoch")).first()[0])
+
+    def watermark(self, before: int = 2**62) -> int | None:
+        """Milliseconds up to which everything is final; None while nothing is."""
+        newest = self._stored("partials", PARTIALS, before).agg(F.max("newest")).first()[0]
+        return None if newest is None or self.lateness_ms is None else newest - self.lateness_ms
+
+    def _is_final(self, watermark: int):
+        return F.col(next(iter(self.keys))).cast("date") < F.timestamp_millis(F.lit(watermark // DAY_MS * DAY_MS)).cast("date")
+
+    def __call__(self, rows: DataFrame, epoch: int) -> None:
+        watermark = self.watermark(epoch)
+        if watermark is not None:
+            rows = rows.where(F.col("event_ms") >= watermark)
+        counted = rows.select("*", F.col("value").alias("total"), F.lit(1).alias("n_rows"), F.col("value").isNotNull().cast("int").alias("n_values"))
+        newest = counted.groupBy("key", "side", "part").agg(
+            F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n_rows").alias("n_rows"),
+            F.sum("n_values").alias("n_values"), F.max("event_ms").alias("newest"),
         )
+        self._write(newest.withColumn("bucket", F.floor(F.col("key") / KEYS_PER_BUCKET)), "partials", epoch, "bucket")
+
+        stored = self._stored("partials", PARTIALS, epoch + 1)
+        new = stored.where(F.col("epoch") == epoch)
+        old = stored.where(F.col("epoch") < epoch).join(new.select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
+        keys = list(self.keys)
+        changes = paired_totals(old.unionByName(new), keys).unionByName(paired_totals(old, keys, -1))
+        if watermark is not None:
+            changes = changes.where(~F.coalesce(self._is_final(watermark), F.lit(False)))
+        totals = _summed(self.snapshot(epoch).drop("epoch").unionByName(changes), *keys)
+        self._write(totals.where("n_rows > 0"), "totals", epoch)
 
     def latest(self, value_name: str) -> DataFrame:
-        """The newest snapshot as (keys..., value); NULL value where the group
-        holds only NULL values."""
-        snap = self.latest_snapshot()
+        """The current totals; with a lateness allowance, those of final days only.
+        A group that holds only NULL values has a NULL total."""
+        totals = self.snapshot()
+        if self.lateness_ms is not None:
+            watermark = self.watermark()
+            totals = totals.where(F.lit(False) if watermark is None else self._is_final(watermark))
         value = F.when(F.col("n_values") > 0, F.col("total")).cast(MONEY_SUM).alias(value_name)
-        return snap.select(*self.keys, value)
+        return totals.select(*[F.col(k).cast(kind).alias(k) for k, kind in self.keys.items()], value)
 
 
-def gmv_union(spark: SparkSession, purchase_dir: str, item_dir: str, extra_dir: str, max_files: int | None):
-    """The three log streams tagged for the GMV join on purchase_id."""
+def gmv_rows(spark: SparkSession, purchase_dir: str, item_dir: str, extra_dir: str, max_files: int | None) -> DataFrame:
+    """The three log streams as one, keyed by purchase."""
     p = read_log_stream(spark, purchase_dir, PURCHASE_SCHEMA, max_files)
     i = read_log_stream(spark, item_dir, PRODUCT_ITEM_SCHEMA, max_files)
     e = read_log_stream(spark, extra_dir, PURCHASE_EXTRA_INFO_SCHEMA, max_files)
     return (
-        tagged(p.where(F.col("release_date").isNotNull()), LEFT, "purchase_id", g=F.col("transaction_date"))
-        .unionByName(tagged(i, ITEM, "purchase_id", value=F.col("purchase_value")))
-        .unionByName(tagged(e, RIGHT, "purchase_id", h=F.col("subsidiary")))
+        tagged(p.where(F.col("release_date").isNotNull()), LEFT, "purchase_id", part="transaction_date")
+        .unionByName(tagged(i, ITEM, "purchase_id", value="purchase_value"))
+        .unionByName(tagged(e, RIGHT, "purchase_id", part="subsidiary"))
     )
 
 
-def gmv_deltas(union: DataFrame, lateness_ms: int | None = None) -> DataFrame:
-    """Contribution deltas per (transaction_date, subsidiary).
-
-    With ``lateness_ms`` the stream carries a watermark that far behind the
-    newest event time seen in earlier micro-batches. A purchase's state is
-    evicted once the watermark passes its newest row plus the allowance, so
-    state stays bounded by the purchases active within the allowance. Rows
-    older than the previous micro-batch's watermark are dropped before they
-    reach the state; an on-time row of an evicted purchase starts it afresh,
-    so it no longer multiplies with the rows counted before the eviction.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    schema = _delta_schema("transaction_date", T.DateType(), "subsidiary", T.StringType())
-    if lateness_ms is None:
-        fn = make_state_fn(True, True, "date", "string")
-        timeout = GroupStateTimeout.NoTimeout
-    else:
-        union = union.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark(
-            "event_time", f"{lateness_ms} milliseconds"
-        )
-        fn = make_state_fn(True, True, "date", "string", timeout_ms=lateness_ms)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    return union.groupBy("key").applyInPandasWithState(fn, schema, STATE_SCHEMA, "append", timeout)
+def gmv_sink(spark: SparkSession, work_dir: str, lateness_ms: int | None = None) -> TotalsSink:
+    return TotalsSink(spark, work_dir, {"transaction_date": "date", "subsidiary": "string"}, lateness_ms)
 
 
 def start_streaming_gmv(
@@ -168,37 +149,18 @@ def start_streaming_gmv(
     item_dir: str,
     extra_dir: str,
     work_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     lateness_ms: int | None = None,
     available_now: bool = True,
 ):
-    """Start the streaming GMV query; totals land under ``work_dir/totals``."""
-    union = gmv_union(spark, purchase_dir, item_dir, extra_dir, max_files_per_trigger)
-    sink = SnapshotSink(spark, f"{work_dir}/totals", ["transaction_date", "subsidiary"], [T.DateType(), T.StringType()])
-    writer = (
-        gmv_deltas(union, lateness_ms)
-        .writeStream.foreachBatch(sink)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Start the streaming GMV query; its tables and checkpoint are in ``work_dir``."""
+    rows = gmv_rows(spark, purchase_dir, item_dir, extra_dir, max_files_per_trigger)
+    return start(rows, gmv_sink(spark, work_dir, lateness_ms), work_dir, available_now)
 
 
-def streaming_gmv_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Current daily GMV totals of a streaming GMV query."""
-    sink = SnapshotSink(spark, f"{work_dir}/totals", ["transaction_date", "subsidiary"], [T.DateType(), T.StringType()])
-    return sink.latest("daily_gmv")
-
-
-def revenue_union(spark: SparkSession, purchase_dir: str, item_dir: str, max_files: int | None, status: str):
-    """Purchase and item streams tagged for the revenue join on prod_item_id."""
-    p = read_log_stream(spark, purchase_dir, PURCHASE_SCHEMA, max_files)
-    i = read_log_stream(spark, item_dir, PRODUCT_ITEM_SCHEMA, max_files)
-    approved = p.where(F.col("prod_item_id").isNotNull() & status_is(status))
-    items = i.where(F.col("prod_item_id").isNotNull())
-    return tagged(approved, LEFT, "prod_item_id", g=F.col("producer_id")).unionByName(
-        tagged(items, ITEM, "prod_item_id", value=F.col("purchase_value"))
-    )
+def streaming_gmv_result(spark: SparkSession, work_dir: str, lateness_ms: int | None = None) -> DataFrame:
+    """Daily GMV of a streaming GMV query; with its ``lateness_ms``, of final days only."""
+    return gmv_sink(spark, work_dir, lateness_ms).latest("daily_gmv")
 
 
 def start_streaming_revenue(
@@ -206,25 +168,19 @@ def start_streaming_revenue(
     purchase_dir: str,
     item_dir: str,
     work_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     status: str = "APROVADA",
     available_now: bool = True,
 ):
-    """Start the streaming approved-revenue query; totals under ``work_dir/totals``."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    union = revenue_union(spark, purchase_dir, item_dir, max_files_per_trigger, status)
-    fn = make_state_fn(False, False, "long", None)
-    deltas = union.groupBy("key").applyInPandasWithState(
-        fn, _delta_schema("producer_id", T.LongType(), None), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Start the streaming approved-revenue query, keyed by item line."""
+    p = read_log_stream(spark, purchase_dir, PURCHASE_SCHEMA, max_files_per_trigger)
+    i = read_log_stream(spark, item_dir, PRODUCT_ITEM_SCHEMA, max_files_per_trigger)
+    rows = tagged(p.where(F.col("prod_item_id").isNotNull() & status_is(status)), LEFT, "prod_item_id", part="producer_id").unionByName(
+        tagged(i.where(F.col("prod_item_id").isNotNull()), ITEM, "prod_item_id", value="purchase_value")
     )
-    sink = SnapshotSink(spark, f"{work_dir}/totals", ["producer_id"], [T.LongType()])
-    writer = deltas.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work_dir}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start(rows, TotalsSink(spark, work_dir, {"producer_id": "long"}), work_dir, available_now)
 
 
 def streaming_revenue_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current approved revenue per producer of a streaming revenue query."""
-    sink = SnapshotSink(spark, f"{work_dir}/totals", ["producer_id"], [T.LongType()])
-    return sink.latest("faturamento_total")
+    return TotalsSink(spark, work_dir, {"producer_id": "long"}).latest("faturamento_total")

@@ -1,5 +1,5 @@
 """Log streams: each log folder read as a file stream with its declared schema,
-and the tagged union the incremental operators consume."""
+the common shape in which logs are combined, and how a stream is started."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from marketledger.sources.schemas import MONEY
 
-TAGGED_COLUMNS = ["side", "key", "g", "h", "value", "event_ms"]
-
 
 def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream of new files, oldest first."""
@@ -19,18 +17,19 @@ def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigge
     return reader.parquet(path)
 
 
-def event_ms(ts: str = "transaction_datetime"):
-    """Event time in milliseconds (zone-less timestamps read as UTC wall time)."""
-    return F.unix_millis(F.to_utc_timestamp(F.col(ts).cast("timestamp"), "UTC"))
-
-
-def tagged(df: DataFrame, side: str, key: str, g=None, h=None, value=None) -> DataFrame:
-    """Project a log stream onto the common tagged schema."""
+def tagged(df: DataFrame, side: str, key: str, part: str | None = None, value: str | None = None) -> DataFrame:
+    """A log's rows as ``(side, key, part, value, event_ms)``; ``part`` is the group as
+    text and zone-less timestamps are read as UTC."""
     return df.select(
         F.lit(side).alias("side"),
         F.col(key).alias("key"),
-        (g if g is not None else F.lit(None)).cast("string").alias("g"),
-        (h if h is not None else F.lit(None)).cast("string").alias("h"),
-        (value if value is not None else F.lit(None)).cast(MONEY).alias("value"),
-        event_ms().alias("event_ms"),
+        (F.col(part) if part else F.lit(None)).cast("string").alias("part"),
+        (F.col(value) if value else F.lit(None)).cast(MONEY).alias("value"),
+        F.unix_millis(F.to_utc_timestamp(F.col("transaction_datetime").cast("timestamp"), "UTC")).alias("event_ms"),
     )
+
+
+def start(rows: DataFrame, sink, work_dir: str, available_now: bool):
+    """Run ``sink`` on every micro-batch: on what is there now, or every ten seconds."""
+    writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

@@ -12,16 +12,12 @@ from marketledger.plans.history import refresh
 from marketledger.plans.versions import current_state, merge_latest
 from marketledger.sources.history import read_history
 from marketledger.sources.schemas import PURCHASE_SCHEMA
-from marketledger.streaming.gmv import SnapshotSink, gmv_deltas, gmv_union
-from marketledger.streaming.sources import read_log_stream
-
-
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+from marketledger.streaming.gmv import gmv_rows, gmv_sink
+from marketledger.streaming.sources import read_log_stream, start
 
 
 def start_streaming_latest_purchase(
-    spark: SparkSession, purchase_dir: str, work_dir: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, purchase_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Upsert every micro-batch of the purchase stream into the current-state
@@ -33,8 +29,7 @@ def start_streaming_latest_purchase(
     def upsert(batch: DataFrame, epoch: int) -> None:
         merge_latest(spark, batch, f"{work_dir}/current")
 
-    writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{work_dir}/checkpoint")
-    return _trigger(writer, available_now).start()
+    return start(stream, upsert, work_dir, available_now)
 
 
 def streaming_latest_purchase_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -43,7 +38,7 @@ def streaming_latest_purchase_result(spark: SparkSession, work_dir: str) -> Data
 
 
 def start_streaming_validation(
-    spark: SparkSession, purchase_dir: str, work_dir: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, purchase_dir: str, work_dir: str, max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
     """Validate the purchase stream: every row is appended to
@@ -60,7 +55,7 @@ def start_streaming_validation(
         .option("path", f"{work_dir}/split")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
     )
-    return _trigger(writer, available_now).start()
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def streaming_quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -69,20 +64,6 @@ def streaming_quarantine_result(spark: SparkSession, work_dir: str) -> DataFrame
     return read_outcome(spark, f"{work_dir}/split", QUARANTINE, schema)
 
 
-class RefreshingSink(SnapshotSink):
-    """GMV snapshot sink that also refreshes the stored history after every
-    micro-batch, so a day is written as soon as it arrives and frozen as soon
-    as its rows look complete."""
-
-    def __init__(self, spark: SparkSession, path: str, history_root: str):
-        super().__init__(spark, path, ["transaction_date", "subsidiary"], [T.DateType(), T.StringType()])
-        self.history_root = history_root
-
-    def __call__(self, deltas: DataFrame, epoch: int) -> None:
-        super().__call__(deltas, epoch)
-        refresh(self.spark, self.latest("daily_gmv"), self.history_root)
-
-
 def start_streaming_history_refresh(
     spark: SparkSession,
     purchase_dir: str,
@@ -90,16 +71,18 @@ def start_streaming_history_refresh(
     extra_dir: str,
     history_root: str,
     work_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Streaming GMV whose every micro-batch ends with a history refresh."""
-    union = gmv_union(spark, purchase_dir, item_dir, extra_dir, max_files_per_trigger)
-    sink = RefreshingSink(spark, f"{work_dir}/totals", history_root)
-    writer = gmv_deltas(union).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", f"{work_dir}/checkpoint"
-    )
-    return _trigger(writer, available_now).start()
+    """Streaming GMV that refreshes the stored history after every micro-batch, so a
+    day is written as soon as it arrives and frozen as soon as its rows look complete."""
+    sink = gmv_sink(spark, work_dir)
+
+    def add_and_refresh(rows: DataFrame, epoch: int) -> None:
+        sink(rows, epoch)
+        refresh(spark, sink.latest("daily_gmv"), history_root)
+
+    return start(gmv_rows(spark, purchase_dir, item_dir, extra_dir, max_files_per_trigger), add_and_refresh, work_dir, available_now)
 
 
 def streaming_history_result(spark: SparkSession, history_root: str) -> DataFrame:

@@ -5,9 +5,8 @@ without items, a NULL item value, an item of an unknown purchase, a switched
 subsidiary) are staged as several files per log, so the file streams see
 several micro-batches with rows of one purchase spread over them. Each stream
 runs to completion and must equal the batch job over all rows; a restart from
-the checkpoint must land on the same result; and the bounded-state GMV must
-equal the batch GMV under a wide allowance and, under a narrow one, drop
-exactly the late rows and evicted state worked out by hand.
+the checkpoint must land on the same result; and days that a lateness allowance
+made final must hold what was worked out by hand.
 """
 
 from __future__ import annotations
@@ -16,6 +15,9 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from marketledger.operators.quality import purchase_rules, quarantined
 from marketledger.plans import gmv, revenue, versions
 from marketledger.sources.schemas import PRODUCT_ITEM_SCHEMA, PURCHASE_EXTRA_INFO_SCHEMA, PURCHASE_SCHEMA
@@ -27,55 +29,55 @@ from conftest import rows_of
 D = dt.date
 TS = dt.datetime.fromisoformat
 
-# Purchase log in three deliveries. Purchase 55 changes status and release
-# date over versions; 70 has no item line; 71 is never released; the last
-# row of the second delivery is re-delivered in the third.
+# Made-up logs in three deliveries. Purchase 1 gets a later version with another
+# buyer and one with another status, 3 has no item line, 4 is never released, and
+# the last row of the second delivery comes again in the third.
 PURCHASES = [
     [
-        (TS("2023-01-20 22:00:00"), D(2023, 1, 20), 55, 15947, 5, D(2023, 1, 20), D(2023, 1, 20), 852852, "APROVADA"),
-        (TS("2023-01-26 00:01:00"), D(2023, 1, 26), 56, 369798, 6, D(2023, 1, 25), None, 963963, "PENDENTE"),
+        (TS("2024-04-02 09:30:00"), D(2024, 4, 2), 1, 31, 101, D(2024, 4, 2), D(2024, 4, 3), 7001, "APROVADA"),
+        (TS("2024-04-04 12:00:00"), D(2024, 4, 4), 2, 32, 102, D(2024, 4, 4), None, 7002, "PENDENTE"),
     ],
     [
-        (TS("2023-02-05 10:00:00"), D(2023, 2, 5), 55, 160001, 5, D(2023, 1, 20), D(2023, 1, 20), 852852, "APROVADA"),
-        (TS("2023-02-26 07:00:00"), D(2023, 2, 26), 69, 160001, 18, D(2023, 2, 26), D(2023, 2, 28), 96967, "APROVADA"),
-        (TS("2023-03-01 08:00:00"), D(2023, 3, 1), 70, 222, 19, D(2023, 3, 1), D(2023, 3, 2), 96967, "APROVADA"),
+        (TS("2024-04-09 15:45:00"), D(2024, 4, 9), 1, 33, 101, D(2024, 4, 2), D(2024, 4, 3), 7001, "APROVADA"),
+        (TS("2024-04-10 08:00:00"), D(2024, 4, 10), 5, 34, 105, D(2024, 4, 10), D(2024, 4, 11), 7003, "APROVADA"),
+        (TS("2024-04-11 18:20:00"), D(2024, 4, 11), 3, 35, 103, D(2024, 4, 11), D(2024, 4, 12), 7003, "APROVADA"),
     ],
     [
-        (TS("2023-03-01 08:00:00"), D(2023, 3, 1), 70, 222, 19, D(2023, 3, 1), D(2023, 3, 2), 96967, "APROVADA"),
-        (TS("2023-07-15 09:00:00"), D(2023, 7, 15), 55, 160001, 5, D(2023, 1, 20), D(2023, 3, 1), 852852, "REEMBOLSADA"),
-        (TS("2023-07-16 09:00:00"), D(2023, 7, 16), 71, 333, 20, D(2023, 7, 16), None, 852852, "CANCELADA"),
+        (TS("2024-04-11 18:20:00"), D(2024, 4, 11), 3, 35, 103, D(2024, 4, 11), D(2024, 4, 12), 7003, "APROVADA"),
+        (TS("2024-06-01 10:10:00"), D(2024, 6, 1), 1, 33, 101, D(2024, 4, 2), D(2024, 4, 20), 7001, "REEMBOLSADA"),
+        (TS("2024-06-03 11:00:00"), D(2024, 6, 3), 4, 36, 104, D(2024, 6, 3), None, 7001, "CANCELADA"),
     ],
 ]
 
-# Item log: the second value of purchase 55 arrives last; item 21 belongs to
-# a purchase the purchase log never holds; item 6 has no value.
+# The second value of purchase 1 arrives last, item 106 belongs to a purchase that
+# the purchase log never holds, and item 102 has no value.
 ITEMS = [
     [
-        (TS("2023-01-20 22:02:00"), D(2023, 1, 20), 55, 5, 696969, 10, Decimal("50.00")),
-        (TS("2023-02-26 03:00:00"), D(2023, 2, 26), 69, 18, 373737, 2, Decimal("2000.00")),
+        (TS("2024-04-02 09:31:00"), D(2024, 4, 2), 1, 101, 901, 3, Decimal("12.30")),
+        (TS("2024-04-10 08:01:00"), D(2024, 4, 10), 5, 105, 902, 1, Decimal("410.00")),
     ],
     [
-        (TS("2023-01-25 23:59:59"), D(2023, 1, 25), 56, 6, 808080, 120, None),
-        (TS("2023-07-16 09:00:00"), D(2023, 7, 16), 71, 20, 373737, 1, Decimal("5.00")),
-        (TS("2023-05-01 09:00:00"), D(2023, 5, 1), 999, 21, 373737, 1, Decimal("7.00")),
+        (TS("2024-04-04 12:01:00"), D(2024, 4, 4), 2, 102, 903, 8, None),
+        (TS("2024-06-03 11:01:00"), D(2024, 6, 3), 4, 104, 902, 1, Decimal("6.50")),
+        (TS("2024-05-05 05:05:00"), D(2024, 5, 5), 99, 106, 902, 1, Decimal("8.25")),
     ],
     [
-        (TS("2023-07-12 09:00:00"), D(2023, 7, 12), 55, 5, 696969, 10, Decimal("55.00")),
+        (TS("2024-05-28 16:00:00"), D(2024, 5, 28), 1, 101, 901, 3, Decimal("14.10")),
     ],
 ]
 
-# Subsidiary log: 69 switches subsidiary; 70 has a NULL subsidiary row.
+# Purchase 5 switches its subsidiary; 3 has a row without one.
 EXTRAS = [
     [
-        (TS("2023-01-23 00:05:00"), D(2023, 1, 23), 55, "nacional"),
+        (TS("2024-04-03 07:00:00"), D(2024, 4, 3), 1, "nacional"),
     ],
     [
-        (TS("2023-02-28 01:10:00"), D(2023, 2, 28), 69, "nacional"),
-        (TS("2023-03-01 09:00:00"), D(2023, 3, 1), 70, None),
+        (TS("2024-04-11 07:00:00"), D(2024, 4, 11), 5, "nacional"),
+        (TS("2024-04-12 07:00:00"), D(2024, 4, 12), 3, None),
     ],
     [
-        (TS("2023-03-12 07:00:00"), D(2023, 3, 12), 69, "internacional"),
-        (TS("2023-01-25 23:59:59"), D(2023, 1, 25), 56, "internacional"),
+        (TS("2024-04-25 07:00:00"), D(2024, 4, 25), 5, "internacional"),
+        (TS("2024-04-05 07:00:00"), D(2024, 4, 5), 2, "internacional"),
     ],
 ]
 
@@ -121,7 +123,7 @@ def same_rows(a, b):
 
 def test_streaming_gmv_equals_batch(spark, scratch):
     p, i, e = staged(spark, os.path.join(scratch, "logs"))
-    run(SG.start_streaming_gmv(spark, p, i, e, os.path.join(scratch, "work")))
+    run(SG.start_streaming_gmv(spark, p, i, e, os.path.join(scratch, "work"), max_files_per_trigger=1))
     got = SG.streaming_gmv_result(spark, os.path.join(scratch, "work"))
     same_rows(got, gmv.gmv_by_day_subsidiary(*batch_logs(spark)))
 
@@ -139,9 +141,37 @@ def test_streaming_gmv_restart_converges(spark, scratch):
     same_rows(SG.streaming_gmv_result(spark, work), expected)
 
 
+def test_stop_inside_a_micro_batch_neither_loses_nor_repeats_rows(spark, scratch, monkeypatch):
+    p, i, e = staged(spark, os.path.join(scratch, "logs"))
+    work, write = os.path.join(scratch, "work"), SG.TotalsSink._write
+
+    def failing(self, rows, name, epoch, *parts):
+        if name == "totals" and epoch == 1:
+            raise OSError("stopped for the test")
+        write(self, rows, name, epoch, *parts)
+
+    monkeypatch.setattr(SG.TotalsSink, "_write", failing)
+    with pytest.raises(StreamingQueryException):
+        SG.start_streaming_gmv(spark, p, i, e, work, max_files_per_trigger=1).awaitTermination()
+    monkeypatch.setattr(SG.TotalsSink, "_write", write)
+    run(SG.start_streaming_gmv(spark, p, i, e, work, max_files_per_trigger=1))
+    same_rows(SG.streaming_gmv_result(spark, work), gmv.gmv_by_day_subsidiary(*batch_logs(spark)))
+
+
+def test_history_follows_the_streams(spark, scratch):
+    p, i, e = staged(spark, os.path.join(scratch, "logs"))
+    root = os.path.join(scratch, "history")
+    run(ST.start_streaming_history_refresh(spark, p, i, e, root, os.path.join(scratch, "work"), max_files_per_trigger=1))
+    stored = {(r.transaction_date, r.subsidiary): r.daily_gmv for r in ST.streaming_history_result(spark, root).collect()}
+    # 2024-04-02 looked complete after the first delivery and was frozen before the
+    # second item value came; 2024-04-11 has no item and stays incomplete.
+    assert stored[D(2024, 4, 2), "nacional"] == Decimal("12.30")
+    assert stored[D(2024, 4, 11), None] is None
+
+
 def test_streaming_revenue_equals_batch(spark, scratch):
     p, i, _ = staged(spark, os.path.join(scratch, "logs"))
-    run(SG.start_streaming_revenue(spark, p, i, os.path.join(scratch, "work")))
+    run(SG.start_streaming_revenue(spark, p, i, os.path.join(scratch, "work"), max_files_per_trigger=1))
     got = SG.streaming_revenue_result(spark, os.path.join(scratch, "work"))
     bp, bi, _ = batch_logs(spark)
     same_rows(got, revenue.revenue(bp, bi, ["producer_id"]))
@@ -149,7 +179,7 @@ def test_streaming_revenue_equals_batch(spark, scratch):
 
 def test_streaming_latest_purchase_equals_batch(spark, scratch):
     p, _, _ = staged(spark, os.path.join(scratch, "logs"))
-    run(ST.start_streaming_latest_purchase(spark, p, os.path.join(scratch, "work")))
+    run(ST.start_streaming_latest_purchase(spark, p, os.path.join(scratch, "work"), max_files_per_trigger=1))
     got = ST.streaming_latest_purchase_result(spark, os.path.join(scratch, "work"))
     bp, _, _ = batch_logs(spark)
     same_rows(got.select(*PURCHASE_SCHEMA.names), versions.latest_purchase(bp).select(*PURCHASE_SCHEMA.names))
@@ -157,16 +187,17 @@ def test_streaming_latest_purchase_equals_batch(spark, scratch):
 
 def test_streaming_validation_equals_batch(spark, scratch):
     p, _, _ = staged(spark, os.path.join(scratch, "logs"))
-    run(ST.start_streaming_validation(spark, p, os.path.join(scratch, "work")))
+    run(ST.start_streaming_validation(spark, p, os.path.join(scratch, "work"), max_files_per_trigger=1))
     got = ST.streaming_quarantine_result(spark, os.path.join(scratch, "work"))
     bp, _, _ = batch_logs(spark)
     same_rows(got, quarantined(bp, purchase_rules()))
 
 
-def test_watermarked_gmv_with_wide_allowance_equals_batch(spark, scratch):
+def test_no_day_is_final_within_the_allowance(spark, scratch):
     p, i, e = staged(spark, os.path.join(scratch, "logs"))
-    work = os.path.join(scratch, "work")
-    run(SG.start_streaming_gmv(spark, p, i, e, work, lateness_ms=3650 * 86_400_000))
+    work, wide = os.path.join(scratch, "work"), 3650 * SG.DAY_MS
+    run(SG.start_streaming_gmv(spark, p, i, e, work, lateness_ms=wide))
+    assert SG.streaming_gmv_result(spark, work, wide).isEmpty()
     same_rows(SG.streaming_gmv_result(spark, work), gmv.gmv_by_day_subsidiary(*batch_logs(spark)))
 
 
@@ -194,32 +225,27 @@ LATE_EXTRAS = [
 ]
 
 
-def test_watermarked_gmv_drops_rows_later_than_allowance(spark, scratch):
+def test_final_days_never_change(spark, scratch):
     """Seven-day allowance, one file per log per micro-batch.
 
-    The watermark trails the newest event seen in earlier batches by seven
-    days: 2023-01-03 in batch 2, 2023-02-22 in batch 3. Purchase 1's state
-    (newest event 2023-01-10, so due at 2023-01-17) is evicted in batch 3,
-    where it gets no rows. Batch 4 drops rows older than the watermark of the
-    batch before (2023-02-22): purchase 1's January item is too late. Its
-    March version is on time but meets an empty state, so it forms a row with
-    no subsidiary and no value instead of re-counting January's item. The
-    subsidiary switch of purchase 2 is on time and counts under both.
+    The fourth delivery meets a watermark of 2023-02-23: the January item is too
+    late, the subsidiary switch of 2023-03-05 counts under both. The watermark is then
+    2023-03-03, which makes all earlier days final. 2023-03-10 is still open. A fifth
+    delivery brings rows that are on time but belong to purchases of final days.
     """
-    root = os.path.join(scratch, "logs")
-    p = stage(spark, os.path.join(root, "purchase"), PURCHASE_SCHEMA, LATE_PURCHASES)
-    i = stage(spark, os.path.join(root, "product_item"), PRODUCT_ITEM_SCHEMA, LATE_ITEMS)
-    e = stage(spark, os.path.join(root, "purchase_extra_info"), PURCHASE_EXTRA_INFO_SCHEMA, LATE_EXTRAS)
-    work = os.path.join(scratch, "work")
-    run(SG.start_streaming_gmv(spark, p, i, e, work, lateness_ms=7 * 86_400_000))
-    got = sorted(rows_of(SG.streaming_gmv_result(spark, work)), key=_order)
-    assert got == sorted(
-        [
-            (D(2023, 1, 10), "nacional", Decimal("10")),
-            (D(2023, 3, 1), "nacional", Decimal("20")),
-            (D(2023, 3, 1), "internacional", Decimal("20")),
-            (D(2023, 3, 2), "nacional", Decimal("30")),
-            (D(2023, 3, 10), None, None),
-        ],
-        key=_order,
-    )
+    root, work, week = os.path.join(scratch, "logs"), os.path.join(scratch, "work"), 7 * SG.DAY_MS
+    p, i, e = (os.path.join(root, name) for name in ("purchase", "product_item", "purchase_extra_info"))
+    stage(spark, p, PURCHASE_SCHEMA, LATE_PURCHASES)
+    stage(spark, i, PRODUCT_ITEM_SCHEMA, LATE_ITEMS)
+    stage(spark, e, PURCHASE_EXTRA_INFO_SCHEMA, LATE_EXTRAS)
+    expected = [
+        (D(2023, 1, 10), "nacional", Decimal("10")),
+        (D(2023, 3, 1), "internacional", Decimal("20")),
+        (D(2023, 3, 1), "nacional", Decimal("20")),
+        (D(2023, 3, 2), "nacional", Decimal("30")),
+    ]
+    for _ in range(2):
+        run(SG.start_streaming_gmv(spark, p, i, e, work, max_files_per_trigger=1, lateness_ms=week))
+        assert sorted(rows_of(SG.streaming_gmv_result(spark, work, week)), key=_order) == expected
+        stage(spark, i, PRODUCT_ITEM_SCHEMA, [[(TS("2023-03-11 10:00:00"), D(2023, 3, 11), 1, 15, 90, 1, Decimal("4.00"))]])
+        stage(spark, e, PURCHASE_EXTRA_INFO_SCHEMA, [[(TS("2023-03-04 10:00:00"), D(2023, 3, 4), 3, "internacional")]])
