@@ -177,11 +177,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = materialize(docs.mapInArrow(_seeds, f"doc_id {kind}, seeds array<bigint>, places array<int>"), "seeds")
     places = found.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("doc_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
-    first = (
+    first = materialize(  # a table of its own, so that the join can split a very frequent seed
         places.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id != last_id")
-        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
+        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")),
+        "first-places",
     )
     matches = places.join(first, "seed").where("doc_id != source_id")
     chains = materialize(
