@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -135,7 +136,7 @@ def test_segments_are_maximal():
 
 def test_likelihoods(spark):
     docs = table(spark, [*ODD, *(prose(i, 200) for i in range(30)), "zzxqj qqqzz"])
-    got = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 30")).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(docs, sharding.F.col("doc_id") < 30).collect()}
     words = {r.doc_id: [*(r.text or "").encode().lower().split(), None] for r in docs.collect()}
     counts = {}
     for i in range(30):
@@ -148,8 +149,54 @@ def test_likelihoods(spark):
         assert (got[i].n_tokens, got[i].n_known) == (len(ws), sum(w in counts for w in ws))
     assert got[32].score > -1.05 * 200 * np.log10(len(WORDS))  # close to the entropy of 200 random words
     assert got[len(ODD) + 30].score < -8
-    tree = language_model.ContextTree([(np.array([97, 98], np.uint64), np.array([3, 1]))] + [(np.empty(0, np.uint64), np.empty(0))] * language_model.DEPTH)
-    assert (10 ** tree.log10_probability(np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+
+
+def tree_log10(texts, training):
+    """Log10-probability of each text, with every node of the tree computed from scratch."""
+    depth = language_model.DEPTH
+    streams = [b" " * depth + b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
+    seen = [(s[i - depth : i], f"{s[i]:08b}") for s, learn in zip(streams, training) if learn for i in range(depth, len(s))]
+
+    def follow(rows, n, done, context=None, bit=None):
+        """The weighted log-probability of the rows' next bits, and the chance of ``bit``."""
+        ones = sum(b[done] == "1" for _, b in rows)
+        zeros = len(rows) - ones
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(len(rows) + 1) - math.log(math.pi)
+        chance = ((ones if bit == "1" else zeros) + 0.5) / (len(rows) + 1)
+        if n == depth:
+            return own, chance
+        parts = {}
+        for c, b in rows:
+            parts.setdefault(c[-n - 1], []).append((c, b))
+        longer = {byte: follow(part, n + 1, done, context, bit) for byte, part in parts.items()}
+        weighted = np.logaddexp(own, sum(w for w, _ in longer.values())) - math.log(2)
+        own_share = math.exp(own - math.log(2) - weighted)
+        return weighted, own_share * chance + (1 - own_share) * longer.get(context[-n - 1], (0, chance))[1]
+
+    scores = []
+    for s in streams:
+        total = 0.0
+        for i in range(depth, len(s)):
+            bits = f"{s[i]:08b}"
+            for done in range(8):
+                rows = [(c, b) for c, b in seen if b[:done] == bits[:done]]
+                total += math.log10(follow(rows, 0, done, s[i - depth : i], bits[done])[1] if rows else 0.5)
+        scores.append(total)
+    return scores
+
+
+@pytest.mark.parametrize("frequent", [0, 40, 10_000])
+def test_context_tree_equals_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    texts = [*ODD, "the cat sat on the mat", "The  cat sat", "a rat sat", "the bat", "the cat sat on the mat", "zzz \x00\x00\x00\x00\x00\x00 the"]
+    got = language_model.score_texts(table(spark, texts), sharding.F.col("doc_id") % 3 != 1).collect()
+    assert [r.score for r in sorted(got)] == pytest.approx(tree_log10(texts, [i % 3 != 1 for i in range(len(texts))]))
+
+
+def test_without_training_texts_every_bit_costs_one_bit(spark):
+    got = language_model.score_texts(table(spark, [None, "ab c"]), sharding.F.lit(None).cast("boolean")).collect()
+    assert [(r.n_known, r.train_tokens) for r in got] == [(0, 0)] * 2
+    assert [r.score for r in sorted(got)] == pytest.approx([-8 * math.log10(2), -40 * math.log10(2)])
 
 
 def test_benchmark_items_are_found_despite_substitutions(spark):
