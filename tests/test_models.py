@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketledger.plans import forecast, quality, risk
+from marketledger.plans.gmv import gmv_by_day_subsidiary
 from marketledger.sources.logs import SalesTables
 from marketledger.sources.schemas import HISTORY_SCHEMA, PRODUCT_ITEM_SCHEMA, PURCHASE_EXTRA_INFO_SCHEMA, PURCHASE_SCHEMA
 
@@ -139,20 +140,20 @@ def test_risk_features_ignore_what_happens_after_approval(spark):
 
 def test_forecast_reproduces_a_weekly_series(spark):
     """A series that depends only on the weekday forecasts itself exactly."""
+    bases = {"nacional": 100, "internacional": 10, "latam": 1}
     first = D(2023, 1, 2)
     rows = []
     for n in range(8 * 7):
         day = first + dt.timedelta(days=n)
-        for sub, base in (("nacional", 100), ("internacional", 10)):
+        for sub, base in bases.items():
             gmv = Decimal(base * (day.isoweekday() + 1))
             rows.append((day, sub, gmv, f"{day.isoformat()}_{sub}"))
     series = spark.createDataFrame(rows, HISTORY_SCHEMA)
     last = first + dt.timedelta(days=8 * 7 - 1)
     got = forecast.seasonal_forecast(series, horizon=14, weeks=4, last_day=last).collect()
-    assert len(got) == 28
+    assert len(got) == 14 * len(bases)
     for r in got:
-        base = 100 if r.subsidiary == "nacional" else 10
-        assert r.forecast_gmv == pytest.approx(base * (r.forecast_date.isoweekday() + 1))
+        assert r.forecast_gmv == pytest.approx(bases[r.subsidiary] * (r.forecast_date.isoweekday() + 1))
         assert last < r.forecast_date <= last + dt.timedelta(days=14)
         assert r.history_days == 4
 
@@ -165,7 +166,10 @@ def test_forecast_starts_after_last_complete_day(spark):
     assert days == [days[0] + dt.timedelta(days=n) for n in range(28)]
     last_order = t.purchase.agg(F.max("order_date")).collect()[0][0]
     assert days[0] <= last_order + dt.timedelta(days=1)
-    assert {r.subsidiary for r in out.select("subsidiary").distinct().collect()} <= {"nacional", "internacional"}
+    series = forecast.refreshed_series(gmv_by_day_subsidiary(t.purchase, t.product_item, t.purchase_extra_info), t.gmv_history)
+    recent = series.where(F.col("transaction_date").between(days[0] - dt.timedelta(days=56), days[0] - dt.timedelta(days=1)))
+    known = {r.subsidiary for r in recent.where("subsidiary IS NOT NULL AND daily_gmv IS NOT NULL").collect()}
+    assert {r.subsidiary for r in out.select("subsidiary").distinct().collect()} == known
 
 
 def test_backtest_error_is_finite(spark):
