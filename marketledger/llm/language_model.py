@@ -237,8 +237,9 @@ def _score_strings(counts: DataFrame) -> DataFrame:
 
 
 def _frequent(values: DataFrame) -> SlotTable:
-    rows = _most_frequent(values.where("times > 0"), FREQUENT).orderBy("times").select("key", "value").toArrow()
-    return SlotTable(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
+    rows = _most_frequent(values.where("times > 0"), FREQUENT).toArrow()
+    order = np.argsort(rows["times"].to_numpy(), kind="stable")
+    return SlotTable(rows["key"].to_numpy().view(np.uint64)[order], rows["value"].to_numpy()[order])
 
 
 def _score(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
