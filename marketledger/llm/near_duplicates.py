@@ -96,9 +96,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterato
 
 def _most_differing(samples, percent: int):
     """The most bits in which two odd sketches of so many samples together may
-    differ if the sets are similar enough, with a small margin."""
+    differ if the sets are similar enough, with a small margin.
+
+    Where the first shingle of a hash range is in one set only, the other set's sample
+    differs too if it has one there, which is as likely as a range is filled at most."""
     least = percent / 100 - SKETCH_MARGIN
-    differing = samples * ((1 - least) / (1 + least))
+    apart = (1 - least) * (1 + samples / (2 * SKETCH_BITS))
+    differing = samples * (apart / (2 * least + apart))
     return (1 - np.exp(differing * (-2 / SKETCH_BITS))) * (SKETCH_BITS / 2) + 1
 
 

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.fs
 import pytest
 
@@ -55,6 +56,21 @@ def test_near_duplicates_equal_brute_force(spark):
     ]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("size", [100, 1000, 5000, 40000])
+def test_sketches_keep_pairs_at_the_threshold(percent, size):
+    random_sets = np.random.default_rng(size)
+    for _ in range(50):
+        union = np.unique(random_sets.integers(0, 2**64, size, dtype=np.uint64))
+        apart = random_sets.permutation(size)[: size * (100 - percent) // 100]
+        blocks = []
+        for i, left_out in enumerate((apart[::2], apart[1::2])):
+            sketch, samples = near_duplicates._odd_sketch(np.delete(union, left_out))
+            blocks.append([[{"first": i, "component": i, "samples": samples, "sketch": sketch.tolist(), "bands": [7]}]])
+        batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([1]), *map(pa.array, blocks)], ["bucket", "largest", "outside", "all"])
+        assert [b.to_pylist() for b in near_duplicates._likely_pairs([batch], percent)] == [[{"a": 0, "b": 1}]]
+
+
 def test_packing_places_every_token_once(spark):
     docs = table(spark, [*ODD, *(prose(i, 50 * i) for i in range(40))]).withColumn("source", (sharding.F.col("doc_id") % 3).cast("string"))
     path = packing.tokenizer_file()
