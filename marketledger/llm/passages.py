@@ -2,20 +2,19 @@
 
 Runs of words at chosen places are seeds. Every seed is joined with its first
 occurrence in the corpus only, so a passage in thousands of documents gives each of
-them one set of matches. A document's matches with another one are chained in text
-order at the cost of the gaps between them, and each chain is aligned word by word
-to find where the passage begins and ends.
+them one set of matches. From each match the two texts are aligned word by word, both
+ways, to find where the passage begins and ends; matches that an earlier alignment
+went through are done.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.llm.text import document_words, lists, text_bytes, windows, word_hashes
@@ -23,8 +22,6 @@ from marketledger.session import materialize
 
 SEED_WORDS = 6
 SEED_WINDOW = 10  # of so many runs in a row at least one is a seed
-GAP_COST = 0.2  # for each word between two matches, on either side
-MARGIN = 48  # words that alignment sees beyond a chain
 RESYNC = 30  # words that alignment skips at most, both sides together
 MIN_WORDS = 50
 
@@ -46,65 +43,58 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[places], places
 
 
-def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
-    """Chains of matches ``(x[i], y[i])`` that rise on both sides, best first; each
-    match is in one chain.
-
-    A chain scores ``SEED_WORDS`` per match less its gaps. With the cost linear in
-    the gaps, the best predecessor of a match is a maximum over all that lie before
-    it on both sides, which a Fenwick tree over ``y`` gives in logarithmic time.
-    """
-    order = np.lexsort((-y, x))
-    levels = np.unique(y).tolist()
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(levels) + 1)
-    score, before = [0.0] * len(x), [-1] * len(x)
-    for i in order.tolist():
-        at = int(x[i] + y[i])
-        rank = bisect_left(levels, y[i])
-        best, node = (-np.inf, -1), rank
-        while node > 0:
-            best = max(best, tree[node])
-            node &= node - 1
-        gain = best[0] - GAP_COST * at
-        score[i] = SEED_WORDS + max(gain, 0.0)
-        before[i] = best[1] if gain > 0 else -1
-        entry, node = (score[i] + GAP_COST * at, i), rank + 1
-        while node < len(tree):
-            tree[node] = max(tree[node], entry)
-            node += node & -node
-    chains, used = [], [False] * len(x)
-    for i in sorted(range(len(x)), key=lambda i: -score[i]):
-        found = []
-        while i >= 0 and not used[i]:
-            used[i] = True
-            found.append(i)
-            i = before[i]
-        if found:
-            chains.append(found[::-1])
-    return chains
-
-
-def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Align two texts from their starts for as long as they agree: the words covered
-    of each and how many of them match. After a difference, the nearest place where
-    four words agree again continues the alignment."""
-    fours_a, fours_b = (windows(text.astype(np.uint64), 4) for text in (a, b))
-    i = j = matched = end_a = end_b = 0
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts have in common at their starts."""
+    done, size = 0, 64
     while True:
-        n = min(len(a) - i, len(b) - j)
-        differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
-        run = int(differ[0]) if len(differ) else n
-        if run:
-            i, j, matched = i + run, j + run, matched + run
-            end_a, end_b = i, j
-        again = np.argwhere(fours_a[i : i + RESYNC + 1, None] == fours_b[None, j : j + RESYNC + 1])
+        n = min(len(a) - done, len(b) - done, size)
+        differ = np.flatnonzero(a[done : done + n] != b[done : done + n])
+        if len(differ):
+            return done + int(differ[0])
+        done, size = done + n, 2 * size
+        if done == min(len(a), len(b)):
+            return done
+
+
+def extend(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Align two texts from their starts for as long as they agree: the runs of equal
+    words, as their places in both and their length. After a difference, the nearest
+    place where four words agree again continues the alignment."""
+    runs, i, j = [], 0, 0
+    while True:
+        n = _agreeing(a[i:], b[j:])
+        if n:
+            runs.append((i, j, n))
+            i, j = i + n, j + n
+        fours_a, fours_b = (windows(text.astype(np.uint64), 4) for text in (a[i : i + RESYNC + 4], b[j : j + RESYNC + 4]))
+        again = np.argwhere(fours_a[:, None] == fours_b[None, :])
         again = again[again.sum(axis=1) <= RESYNC]
         if len(again) == 0:
-            return end_a, end_b, matched
+            return runs
         skip_a, skip_b = again[np.lexsort((np.abs(again[:, 0] - again[:, 1]), again.sum(axis=1)))[0]].tolist()
         i, j = i + skip_a, j + skip_b
 
 
+def shared(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]], min_words: int) -> list[tuple[int, int, int, int, int]]:
+    """The passages around ``matches`` in which at least ``min_words`` words agree:
+    start and end in ``a``, start and end in ``b``, and the words that agree."""
+    found: list[tuple[int, int, int, int, int]] = []
+    passed: dict[int, list[tuple[int, int]]] = {}
+    for at, other in sorted(matches):
+        if any(first <= at < last for first, last in passed.get(other - at, ())):
+            continue
+        if any(p[0] <= at < p[1] and p[2] <= other < p[3] for p in found):
+            continue  # text that repeats itself inside a passage
+        ahead, back = extend(a[at:], b[other:]), extend(a[:at][::-1], b[:other][::-1])
+        for i, j, n in ahead:
+            passed.setdefault(other + j - at - i, []).append((at + i, at + i + n))
+        (after_a, after_b), (before_a, before_b) = ((runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]) if runs else (0, 0) for runs in (ahead, back))
+        agree = sum(n for _, _, n in ahead + back)
+        if agree >= min_words:
+            found.append((at - before_a, at + after_a, other - before_b, other + after_b, agree))
+    return found
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [seeds(words) for words in document_words(text_bytes(batch))]
@@ -112,41 +102,20 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), lists(hashes, pa.int64()), lists([p.astype(np.int32) for p in places], pa.int32())], ["doc_id", "seeds", "places"])
 
 
-def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chain: the first match and the last one on both sides."""
-    for batch in batches:
-        rows = []
-        for doc_id, matches in zip(batch.column("doc_id").to_pylist(), batch.column("matches")):
-            other, x, y = (matches.values.field(name).to_numpy(zero_copy_only=False) for name in ("source_id", "source_at", "at"))
-            order = np.argsort(other, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
-                for found in chain(x[part], y[part]):
-                    if len(found) < 2:
-                        continue  # a long passage has more than one seed
-                    a, b = part[found[0]], part[found[-1]]
-                    rows.append((doc_id, int(y[a]), int(y[b]), other[a].item(), int(x[a]), int(x[b])))
-        if rows:
-            kind = batch.schema.field("doc_id").type
-            kinds = [kind, pa.int32(), pa.int32(), kind, pa.int32(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["doc_id", "at", "last", "source_id", "source_at", "source_last"])
-
-
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [(w >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in document_words(text_bytes(batch))]
         yield pa.RecordBatch.from_arrays([batch.column(0), lists(words, pa.int32())], ["id", "words"])
 
 
-def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
+        ids = [batch.column(name).to_pylist() for name in ("doc_id", "source_id")]
         texts = [[x.values.to_numpy() for x in batch.column(name)] for name in ("words", "source_words")]
-        starts = [batch.column(name).to_pylist() for name in ("at", "source_at")]
-        for doc_id, source_id, a, b, at, source_at in zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist(), *texts, *starts):
-            i, j = min(at, MARGIN), min(source_at, MARGIN)
-            ahead_a, ahead_b, ahead = extend(a[i:], b[j:])
-            back_a, back_b, back = extend(a[:i][::-1], b[:j][::-1])
-            rows.append((doc_id, at - back_a, at + ahead_a, source_id, source_at - back_b, source_at + ahead_b, ahead + back))
+        for doc_id, source_id, a, b, matches in zip(*ids, *texts, batch.column("matches").to_pylist()):
+            for start, end, source_start, source_end, agree in shared(a, b, [(m["at"], m["source_at"]) for m in matches], min_words):
+                rows.append((doc_id, start, end, source_id, source_start, source_end, agree))
         if rows:
             kind = batch.schema.field("doc_id").type
             kinds = [kind, pa.int32(), pa.int32(), kind, pa.int32(), pa.int32(), pa.int32()]
@@ -156,13 +125,8 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _PASSAGE = ["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "matched_words"]
 
 
-def _excerpt(words: str, first: str, last: str) -> Column:
-    begin = F.greatest(F.col(first) - MARGIN, F.lit(0))
-    return F.slice(words, begin + 1, F.col(last) + SEED_WORDS + MARGIN - begin)
-
-
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of ``docs`` that an earlier document has too, one row per pair.
+    """Passages of ``docs`` that an earlier document has too, one row per passage and source.
 
     ``(doc_id, start_word, end_word, source_id, source_start, source_end,
     matched_words)``: words ``start_word`` up to, not including, ``end_word`` of the
@@ -185,22 +149,17 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "first-places",
     )
     matches = places.join(first, "seed").where("doc_id != source_id")
-    chains = materialize(
-        matches.groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "source_at", "at")).alias("matches"))
-        .mapInArrow(_chains, f"doc_id {kind}, at int, last int, source_id {kind}, source_at int, source_last int")
-        .where(F.col("last") - F.col("at") + SEED_WORDS + 2 * MARGIN >= min_words),
-        "chains",
+    pairs = materialize(
+        matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "source_at")).alias("matches")).where(F.size("matches") > 1),
+        "pairs",
     )
-    involved = materialize(chains.select(F.col("doc_id").alias("id")).union(chains.select("source_id")).distinct(), "involved")
+    involved = materialize(pairs.select(F.col("doc_id").alias("id")).union(pairs.select("source_id")).distinct(), "involved")
     texts = docs.join(involved, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_words, f"id {kind}, words array<int>")
     texts = materialize(texts, "words")
-    sources = chains.join(texts, F.col("source_id") == F.col("id")).select(*chains.columns, _excerpt("words", "source_at", "source_last").alias("source_words"))
-    both = sources.join(texts, F.col("doc_id") == F.col("id")).select(
-        "doc_id", "source_id", _excerpt("words", "at", "last").alias("words"), "source_words", "at", "source_at"
-    )
+    sources = pairs.join(texts, F.col("source_id") == F.col("id")).select(*pairs.columns, F.col("words").alias("source_words"))
+    both = sources.join(texts, F.col("doc_id") == F.col("id")).select("doc_id", "source_id", "words", "source_words", "matches")
     result = f"doc_id {kind}, start_word int, end_word int, source_id {kind}, source_start int, source_end int, matched_words int"
-    return both.mapInArrow(_aligned, result).where(F.col("matched_words") >= min_words).distinct()
+    return both.mapInArrow(partial(_aligned, min_words=min_words), result).distinct()
 
 
 def _without(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:

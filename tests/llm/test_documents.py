@@ -110,6 +110,13 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert not passages.repeated_passages(table(spark, [])).collect()
 
 
+def test_every_passage_of_two_documents_is_found(spark):
+    short, first, second = prose(91, 30), prose(92, 70), prose(93, 80)
+    texts = [f"{short} {prose(1, 40)} {first} {prose(2, 60)} {second}", f"{short} {prose(3, 45)} {first} {prose(4, 50)} {second}"]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert sorted((r.start_word, r.end_word, r.source_start, r.source_end) for r in found) == [(75, 145, 70, 140), (195, 275, 200, 280)]
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ä" * 80
     html = [long, None, "short", "short", long, prose(1, 4000), "\r\n\r\n" * 40]
