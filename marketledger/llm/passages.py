@@ -150,7 +150,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     matches = places.join(first, "seed").where("doc_id != source_id")
     pairs = materialize(
-        matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "source_at")).alias("matches")).where(F.size("matches") > 1),
+        matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "source_at")).alias("matches")),
         "pairs",
     )
     involved = materialize(pairs.select(F.col("doc_id").alias("id")).union(pairs.select("source_id")).distinct(), "involved")

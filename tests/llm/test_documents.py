@@ -117,6 +117,21 @@ def test_every_passage_of_two_documents_is_found(spark):
     assert sorted((r.start_word, r.end_word, r.source_start, r.source_end) for r in found) == [(75, 145, 70, 140), (195, 275, 200, 280)]
 
 
+@pytest.mark.parametrize("every", [8, 10])
+def test_often_edited_passages_are_found(spark, every):
+    texts = [prose(i, 80) for i in range(100, 140)]
+    copies = [f"{prose(i, 60)} {edited(t, every)} {prose(i + 50, 60)}" for i, t in enumerate(texts)]
+    found = {(r.doc_id, r.source_id): r.matched_words for r in passages.repeated_passages(table(spark, texts + copies)).collect()}
+    seeded = [i for i, t in enumerate(texts) if set(seeds_of(t)) & set(seeds_of(copies[i]))]
+    assert len(seeded) > 30 and set(found) == {(i + 40, i) for i in seeded}
+    assert min(found.values()) >= 80 - 80 // every - 4
+
+
+def seeds_of(text: str) -> list[int]:
+    words = next(passages.document_words([text.encode()]))
+    return passages.seeds(words)[0].tolist()
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ä" * 80
     html = [long, None, "short", "short", long, prose(1, 4000), "\r\n\r\n" * 40]
