@@ -1,6 +1,7 @@
 """Long passages that documents share, exactly or with small changes.
 
-Runs of words at chosen places are seeds. Every seed is joined with its first
+Runs of words at chosen places are seeds: short ones, which edited passages keep, and
+long ones, which tell a passage from others that hold parts of it. Every seed is joined with its first
 occurrence in the corpus only, so a passage in thousands of documents gives each of
 them one set of matches. From each match the two texts are aligned word by word, both
 ways, to find where the passage begins and ends; matches that an earlier alignment
@@ -26,9 +27,9 @@ RESYNC = 30  # words that alignment skips at most, both sides together
 MIN_WORDS = 50
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seeds(words: np.ndarray, run_words: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of the runs that are smallest in some window of runs."""
-    runs = windows(words, SEED_WORDS)
+    runs = windows(words, run_words)
     if len(runs) == 0:
         return runs, np.empty(0, dtype=np.int64)
     size = min(SEED_WINDOW, len(runs))
@@ -95,9 +96,9 @@ def shared(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]], min_wor
     return found
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeds(batches: Iterator[pa.RecordBatch], long_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [seeds(words) for words in document_words(text_bytes(batch))]
+        found = [[np.concatenate(both) for both in zip(seeds(words), seeds(words, long_words))] for words in document_words(text_bytes(batch))]
         hashes, places = [h.view(np.int64) for h, _ in found], [p for _, p in found]
         yield pa.RecordBatch.from_arrays([batch.column(0), lists(hashes, pa.int64()), lists([p.astype(np.int32) for p in places], pa.int32())], ["doc_id", "seeds", "places"])
 
@@ -139,7 +140,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(docs.mapInArrow(_seeds, f"doc_id {kind}, seeds array<bigint>, places array<int>"), "seeds")
+    long_words = max(SEED_WORDS, min_words - SEED_WINDOW + 1)  # every exact repeat of min_words has such a seed
+    found = materialize(docs.mapInArrow(partial(_seeds, long_words=long_words), f"doc_id {kind}, seeds array<bigint>, places array<int>"), "seeds")
     places = found.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("doc_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
     first = materialize(  # a table of its own, so that the join can split a very frequent seed
         places.groupBy("seed")

@@ -132,6 +132,14 @@ def seeds_of(text: str) -> list[int]:
     return passages.seeds(words)[0].tolist()
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    lines = [prose(i, 30) for i in range(200, 240)]
+    both = [f"{a} {b}" for a, b in zip(lines[::2], lines[1::2])]
+    texts = lines + [f"{prose(i, 40)} {t} {prose(i + 50, 40)}" for i, t in enumerate(both + both)]
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {(60 + i, 40 + i) for i in range(20)}
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ä" * 80
     html = [long, None, "short", "short", long, prose(1, 4000), "\r\n\r\n" * 40]
