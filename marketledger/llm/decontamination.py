@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketledger.llm.text import document_key
+
 #: Positions that each mask looks at.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 4, 5, 6))
 SPAN = 9
@@ -81,8 +83,9 @@ def _matches(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, all columns kept."""
-    leaks = contaminated(docs, benchmark, min_share).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    leaks = contaminated(keyed, benchmark, min_share).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, document_key() == F.col("_leak"), "left_anti")
 
 
 def benchmark_leaks(spark, sf_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketledger.llm.graph import components
-from marketledger.llm.text import document_words, lists, mix, shingle_set, text_bytes
+from marketledger.llm.text import document_key, document_words, lists, mix, shingle_set, text_bytes
 from marketledger.session import materialize
 
 BAND_ROWS = 5
@@ -132,6 +132,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     only in the latter case. An empty table gives an empty result; columns
     other than ``doc_id`` and ``text`` are ignored.
     """
+    return _grouped(docs, percent, shingle_words).drop("digest")
+
+
+def _grouped(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """:func:`near_duplicates` with the digest of each row's shingles."""
     docs = docs.select("doc_id", "text")
     bands = _bands(percent)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -173,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         .join(classes, "digest", "left")
         .join(found, "first", "left")
         .withColumn("component_id", F.coalesce("component", "first", "doc_id"))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "digest")
     )
 
 
@@ -240,8 +245,17 @@ def _members(block: pa.StructArray) -> list[np.ndarray]:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    dropped = near_duplicates(docs, percent, shingle_words).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(materialize(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    dropped = materialize(_grouped(docs, percent, shingle_words).where(~F.col("kept")).select("doc_id", "digest").distinct(), "dropped")
+    no_hash = F.lit(None).cast("string").alias("text_hash")
+    named = dropped.where("doc_id IS NOT NULL").select(F.struct("doc_id", no_hash).alias("_copy"))
+    nameless = (
+        docs.where("doc_id IS NULL")
+        .select(document_key().getField("text_hash").alias("text_hash"), "text")
+        .mapInArrow(partial(_describe, size=shingle_words, bands=1), "doc_id string, n_shingles bigint, digest binary, bands array<bigint>")
+        .join(dropped.where("doc_id IS NULL").select("digest"), "digest", "left_semi")
+        .select(F.struct(F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), F.col("doc_id").alias("text_hash")).alias("_copy"))
+    )
+    return docs.join(named.union(nameless), document_key() == F.col("_copy"), "left_anti")
 
 
 def linked_at_85_percent(spark, sf_dir: str) -> DataFrame:

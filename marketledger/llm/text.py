@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -112,6 +114,11 @@ def text_bytes(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
     return column.cast(pa.large_binary() if large else pa.binary()).to_pylist()
 
 
+def document_key() -> Column:
+    """What tells documents apart in a join: ``doc_id``, or the text where that is NULL."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("text_hash"))
+
+
 def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """An Arrow list column from one array per row."""
     offsets = np.zeros(len(values) + 1, dtype=np.int32)

@@ -140,6 +140,16 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert found == {(60 + i, 40 + i) for i in range(20)}
 
 
+def test_documents_without_id_are_dropped_too(spark):
+    item, other = prose(300, 40), prose(301, 60)
+    rows = [(1, other), (None, other), (None, f"{other[:50]} {item}"), (None, prose(302, 60)), (None, None), (2, item), (3, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    order = lambda found: sorted(map(tuple, found.collect()), key=str)
+    assert order(decontamination.drop_contaminated(docs, benchmark)) == sorted((rows[i] for i in (0, 1, 3, 4, 6)), key=str)
+    assert order(near_duplicates.drop_near_duplicates(docs)) == sorted((rows[i] for i in (0, 2, 3, 4, 5)), key=str)
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "ä" * 80
     html = [long, None, "short", "short", long, prose(1, 4000), "\r\n\r\n" * 40]
