@@ -1,5 +1,5 @@
-"""Golden results on small hand-built logs: the GMV sample with versioned
-purchases, the ranking edge cases, and the version-aware GMV."""
+"""Results worked out by hand on small logs: repeated and versioned rows in GMV, and
+the edge cases of the rankings."""
 
 from __future__ import annotations
 
@@ -17,55 +17,42 @@ def purchase_rows(spark, rows):
     return spark.createDataFrame(rows, PURCHASE_SCHEMA)
 
 
+# What GMV has to count right, one made-up purchase for each case. Days are of February
+# 2022: those on which a purchase row was recorded, and whether money was released; the
+# values of its item rows; and the subsidiaries in the order of their rows.
+CASES = {
+    "a re-delivered purchase row": ([5, 5], True, ["2.00", "3.00"], ["nacional"]),
+    "a subsidiary recorded twice": ([6], True, ["10.00"], ["nacional", "nacional"]),
+    "a switch of subsidiary": ([7, 9], True, ["4.00"], ["internacional", "nacional"]),
+    "a value taken back": ([8], True, ["50.00", "-50.00"], ["internacional"]),
+    "money not released": ([8], False, ["1000.00"], ["nacional"]),
+}
+
+
 def sample(spark):
-    """Made-up logs of four purchases: 7 comes in four versions and with three
-    items worth 40.00 together, 8 is never released, 9 has two subsidiaries."""
-
-    def version(day, purchase, release):
-        return (TS(f"{day} 08:30:00"), D.fromisoformat(day), purchase, 40 + purchase, 500 + purchase, D(2024, 3, 4), release, 61, None)
-
-    p = [
-        version("2024-03-04", 7, D(2024, 3, 9)),
-        version("2024-03-10", 8, None),
-        version("2024-03-18", 7, D(2024, 3, 9)),
-        version("2024-04-01", 9, D(2024, 4, 6)),
-        version("2024-05-02", 7, D(2024, 5, 5)),
-        version("2024-11-08", 3, D(2024, 11, 9)),
-        version("2024-11-09", 7, D(2024, 11, 12)),
-    ]
-    items = [
-        ("2024-03-04", 7, "12.50"),
-        ("2024-03-09", 8, "300.00"),
-        ("2024-04-01", 9, "640.00"),
-        ("2024-04-29", 7, "20.00"),
-        ("2024-11-08", 3, "25.00"),
-        ("2024-11-09", 7, "7.50"),
-    ]
-    i = [(TS(f"{day} 08:45:00"), D.fromisoformat(day), q, n, 70 + q, 1, Decimal(v)) for n, (day, q, v) in enumerate(items)]
-    subsidiaries = [
-        ("2024-03-06", 7, "nacional"),
-        ("2024-03-11", 8, "internacional"),
-        ("2024-04-03", 9, "nacional"),
-        ("2024-04-20", 9, "internacional"),
-        ("2024-11-08", 3, "nacional"),
-        ("2024-11-09", 7, "internacional"),
-    ]
-    e = [(TS(f"{day} 09:00:00"), D.fromisoformat(day), q, name) for day, q, name in subsidiaries]
-    return (
-        spark.createDataFrame(p, PURCHASE_SCHEMA),
-        spark.createDataFrame(i, PRODUCT_ITEM_SCHEMA),
-        spark.createDataFrame(e, PURCHASE_EXTRA_INFO_SCHEMA),
-    )
+    purchases, items, subsidiaries = [], [], []
+    for purchase, (days, released, values, names) in enumerate(CASES.values()):
+        for day in days:
+            release = D(2022, 2, 28) if released else None
+            purchases.append((dt.datetime(2022, 2, day), D(2022, 2, day), purchase, None, None, None, release, None, None))
+        for value in values:
+            items.append((dt.datetime(2022, 2, 6), None, purchase, len(items), None, None, Decimal(value)))
+        for day, name in enumerate(names, 7):
+            subsidiaries.append((dt.datetime(2022, 2, day), None, purchase, name))
+    schemas = (PURCHASE_SCHEMA, PRODUCT_ITEM_SCHEMA, PURCHASE_EXTRA_INFO_SCHEMA)
+    return [spark.createDataFrame(rows, schema) for rows, schema in zip((purchases, items, subsidiaries), schemas)]
 
 
 def test_gmv_multiplies_versions(spark):
-    p, i, e = sample(spark)
-    got = [tuple(r) for r in gmv.daily_gmv(p, i, e).collect()]
-    both = ("internacional", "nacional")
-    versions_of_7 = (D(2024, 3, 4), D(2024, 3, 18), D(2024, 5, 2), D(2024, 11, 9))
-    expected = [(day, name, Decimal("40.00")) for day in versions_of_7 for name in both]
-    expected += [(D(2024, 4, 1), name, Decimal("640.00")) for name in both] + [(D(2024, 11, 8), "nacional", Decimal("25.00"))]
-    assert got == sorted(expected)
+    assert [(r[0].day, r[1], r[2]) for r in gmv.daily_gmv(*sample(spark)).collect()] == [
+        (5, "nacional", Decimal("10.00")),
+        (6, "nacional", Decimal("20.00")),
+        (7, "internacional", Decimal("4.00")),
+        (7, "nacional", Decimal("4.00")),
+        (8, "internacional", Decimal("0.00")),
+        (9, "internacional", Decimal("4.00")),
+        (9, "nacional", Decimal("4.00")),
+    ]
 
 
 def test_gmv_pk_skips_null_parts(spark):
@@ -162,11 +149,11 @@ def test_sql_ranking_equals_dataframe_ranking(spark):
     assert a == b
 
 
-def test_version_aware_gmv_on_sample(spark):
-    p, i, e = sample(spark)
-    # In the sample every item line is its own key, so version-aware GMV keeps
-    # each line once; purchase 7's newest version is dated 2024-11-09.
-    latest = {(r[0], r[1]): r[2] for r in versions.version_aware_gmv(p, i, e).collect()}
-    assert latest[(D(2024, 11, 9), "internacional")] == Decimal("40.00")
-    assert latest[(D(2024, 4, 1), "internacional")] == Decimal("640.00")
-    assert latest[(D(2024, 11, 8), "nacional")] == Decimal("25.00")
+def test_version_aware_gmv_counts_the_newest_rows_once(spark):
+    got = {(r[0].day, r[1], r[2]) for r in versions.version_aware_gmv(*sample(spark)).collect()}
+    assert got == {
+        (5, "nacional", Decimal("5.00")),
+        (6, "nacional", Decimal("10.00")),
+        (8, "internacional", Decimal("0.00")),
+        (9, "nacional", Decimal("4.00")),
+    }
