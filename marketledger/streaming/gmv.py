@@ -25,8 +25,7 @@ from marketledger.streaming.sources import read_log_stream, start, tagged
 LEFT, ITEM, RIGHT = "purchase", "item", "subsidiary"
 KEYS_PER_BUCKET = 1_000_000
 SUMS = "total decimal(38,2), n_rows bigint, n_values bigint"
-PARTIALS = f"key bigint, side string, part string, {SUMS}, newest bigint, epoch bigint, bucket bigint"
-DAY_MS = 86_400_000
+PARTIALS = f"key bigint, side string, part string, {SUMS}, epoch bigint, bucket bigint"
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -61,15 +60,10 @@ def paired_totals(partials: DataFrame, keys: list[str], sign: int = 1) -> DataFr
 
 
 class TotalsSink:
-    """``foreachBatch`` target that keeps totals per group, one snapshot per epoch.
+    """``foreachBatch`` target that keeps totals per group, one snapshot per epoch."""
 
-    With ``lateness_ms`` the first group is a day. The watermark lies that far behind
-    the newest row of earlier batches. Rows older than it are dropped, and a day that
-    lies wholly before it is final: nothing changes its totals any more.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: dict[str, str], lateness_ms: int | None = None):
-        self.spark, self.folder, self.keys, self.lateness_ms = spark, folder, keys, lateness_ms
+    def __init__(self, spark: SparkSession, folder: str, keys: dict[str, str]):
+        self.spark, self.folder, self.keys = spark, folder, keys
         self.schema = ", ".join([*(f"{k} string" for k in keys), SUMS, "epoch bigint"])
 
     def _stored(self, name: str, schema: str, before: int) -> DataFrame:
@@ -87,22 +81,11 @@ class TotalsSink:
             return previous
         return stored.where(F.col("epoch") == stored.agg(F.max("epoch")).first()[0])
 
-    def watermark(self, before: int = 2**62) -> int | None:
-        """Milliseconds up to which everything is final; None while nothing is."""
-        newest = self._stored("partials", PARTIALS, before).agg(F.max("newest")).first()[0]
-        return None if newest is None or self.lateness_ms is None else newest - self.lateness_ms
-
-    def _is_final(self, watermark: int):
-        return F.col(next(iter(self.keys))).cast("date") < F.timestamp_millis(F.lit(watermark // DAY_MS * DAY_MS)).cast("date")
-
     def __call__(self, rows: DataFrame, epoch: int) -> None:
-        watermark = self.watermark(epoch)
-        if watermark is not None:
-            rows = rows.where(F.col("event_ms") >= watermark)
         counted = rows.select("*", F.col("value").alias("total"), F.lit(1).alias("n_rows"), F.col("value").isNotNull().cast("int").alias("n_values"))
         newest = counted.groupBy("key", "side", "part").agg(
             F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n_rows").alias("n_rows"),
-            F.sum("n_values").alias("n_values"), F.max("event_ms").alias("newest"),
+            F.sum("n_values").alias("n_values"),
         )
         self._write(newest.withColumn("bucket", F.floor(F.col("key") / KEYS_PER_BUCKET)), "partials", epoch, "bucket")
 
@@ -111,20 +94,13 @@ class TotalsSink:
         old = stored.where(F.col("epoch") < epoch).join(new.select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
         keys = list(self.keys)
         changes = paired_totals(old.unionByName(new), keys).unionByName(paired_totals(old, keys, -1))
-        if watermark is not None:
-            changes = changes.where(~F.coalesce(self._is_final(watermark), F.lit(False)))
         totals = _summed(self.snapshot(epoch).drop("epoch").unionByName(changes), *keys)
         self._write(totals.where("n_rows > 0"), "totals", epoch)
 
     def latest(self, value_name: str) -> DataFrame:
-        """The current totals; with a lateness allowance, those of final days only.
-        A group that holds only NULL values has a NULL total."""
-        totals = self.snapshot()
-        if self.lateness_ms is not None:
-            watermark = self.watermark()
-            totals = totals.where(F.lit(False) if watermark is None else self._is_final(watermark))
+        """The current totals. A group that holds only NULL values has a NULL total."""
         value = F.when(F.col("n_values") > 0, F.col("total")).cast(MONEY_SUM).alias(value_name)
-        return totals.select(*[F.col(k).cast(kind).alias(k) for k, kind in self.keys.items()], value)
+        return self.snapshot().select(*[F.col(k).cast(kind).alias(k) for k, kind in self.keys.items()], value)
 
 
 def gmv_rows(spark: SparkSession, purchase_dir: str, item_dir: str, extra_dir: str, max_files: int | None) -> DataFrame:
@@ -139,8 +115,8 @@ def gmv_rows(spark: SparkSession, purchase_dir: str, item_dir: str, extra_dir: s
     )
 
 
-def gmv_sink(spark: SparkSession, work_dir: str, lateness_ms: int | None = None) -> TotalsSink:
-    return TotalsSink(spark, work_dir, {"transaction_date": "date", "subsidiary": "string"}, lateness_ms)
+def gmv_sink(spark: SparkSession, work_dir: str) -> TotalsSink:
+    return TotalsSink(spark, work_dir, {"transaction_date": "date", "subsidiary": "string"})
 
 
 def start_streaming_gmv(
@@ -150,17 +126,16 @@ def start_streaming_gmv(
     extra_dir: str,
     work_dir: str,
     max_files_per_trigger: int | None = None,
-    lateness_ms: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming GMV query; its tables and checkpoint are in ``work_dir``."""
     rows = gmv_rows(spark, purchase_dir, item_dir, extra_dir, max_files_per_trigger)
-    return start(rows, gmv_sink(spark, work_dir, lateness_ms), work_dir, available_now)
+    return start(rows, gmv_sink(spark, work_dir), work_dir, available_now)
 
 
-def streaming_gmv_result(spark: SparkSession, work_dir: str, lateness_ms: int | None = None) -> DataFrame:
-    """Daily GMV of a streaming GMV query; with its ``lateness_ms``, of final days only."""
-    return gmv_sink(spark, work_dir, lateness_ms).latest("daily_gmv")
+def streaming_gmv_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Daily GMV of a streaming GMV query."""
+    return gmv_sink(spark, work_dir).latest("daily_gmv")
 
 
 def start_streaming_revenue(

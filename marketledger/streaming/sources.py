@@ -18,14 +18,12 @@ def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigge
 
 
 def tagged(df: DataFrame, side: str, key: str, part: str | None = None, value: str | None = None) -> DataFrame:
-    """A log's rows as ``(side, key, part, value, event_ms)``; ``part`` is the group as
-    text and zone-less timestamps are read as UTC."""
+    """A log's rows as ``(side, key, part, value)``; ``part`` is the group as text."""
     return df.select(
         F.lit(side).alias("side"),
         F.col(key).alias("key"),
         (F.col(part) if part else F.lit(None)).cast("string").alias("part"),
         (F.col(value) if value else F.lit(None)).cast(MONEY).alias("value"),
-        F.unix_millis(F.to_utc_timestamp(F.col("transaction_datetime").cast("timestamp"), "UTC")).alias("event_ms"),
     )
 
 

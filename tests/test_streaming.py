@@ -6,7 +6,7 @@ subsidiary) are staged as several files per log, so the file streams see
 several micro-batches with rows of one purchase spread over them. Each stream
 runs to completion and must equal the batch job over all rows; a restart from
 the checkpoint must land on the same result; and days that a lateness allowance
-made final must hold what was worked out by hand.
+made final must be right, with state that stays level.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from marketledger.plans import gmv, revenue, versions
 from marketledger.sources.schemas import PRODUCT_ITEM_SCHEMA, PURCHASE_EXTRA_INFO_SCHEMA, PURCHASE_SCHEMA
 from marketledger.streaming import gmv as SG
 from marketledger.streaming import tables as ST
+from marketledger.streaming import watermarked as SW
 
 from conftest import rows_of
 
@@ -193,59 +194,40 @@ def test_streaming_validation_equals_batch(spark, scratch):
     same_rows(got, quarantined(bp, purchase_rules()))
 
 
-def test_no_day_is_final_within_the_allowance(spark, scratch):
-    p, i, e = staged(spark, os.path.join(scratch, "logs"))
-    work, wide = os.path.join(scratch, "work"), 3650 * SG.DAY_MS
-    run(SG.start_streaming_gmv(spark, p, i, e, work, lateness_ms=wide))
-    assert SG.streaming_gmv_result(spark, work, wide).isEmpty()
-    same_rows(SG.streaming_gmv_result(spark, work), gmv.gmv_by_day_subsidiary(*batch_logs(spark)))
-
-
-# Four deliveries for the lateness test: purchase 1 goes quiet after
-# January, purchase 2 arrives in March, 3 fills the third delivery, and the
-# fourth delivery brings a late January item of 1, a new March version of 1
-# and a subsidiary switch of 2.
-LATE_PURCHASES = [
-    [(TS("2023-01-10 10:00:00"), D(2023, 1, 10), 1, 7, 11, D(2023, 1, 10), D(2023, 1, 10), 500, "APROVADA")],
-    [(TS("2023-03-01 10:00:00"), D(2023, 3, 1), 2, 8, 12, D(2023, 3, 1), D(2023, 3, 1), 500, "APROVADA")],
-    [(TS("2023-03-02 10:00:00"), D(2023, 3, 2), 3, 9, 13, D(2023, 3, 2), D(2023, 3, 2), 501, "APROVADA")],
-    [(TS("2023-03-10 10:00:00"), D(2023, 3, 10), 1, 7, 11, D(2023, 1, 10), D(2023, 1, 10), 500, "APROVADA")],
-]
-LATE_ITEMS = [
-    [(TS("2023-01-10 10:00:00"), D(2023, 1, 10), 1, 11, 90, 1, Decimal("10.00"))],
-    [(TS("2023-03-01 10:00:00"), D(2023, 3, 1), 2, 12, 90, 1, Decimal("20.00"))],
-    [(TS("2023-03-02 10:00:00"), D(2023, 3, 2), 3, 13, 91, 1, Decimal("30.00"))],
-    [(TS("2023-01-11 10:00:00"), D(2023, 1, 11), 1, 14, 92, 1, Decimal("5.00"))],
-]
-LATE_EXTRAS = [
-    [(TS("2023-01-10 10:00:00"), D(2023, 1, 10), 1, "nacional")],
-    [(TS("2023-03-01 10:00:00"), D(2023, 3, 1), 2, "nacional")],
-    [(TS("2023-03-02 10:00:00"), D(2023, 3, 2), 3, "nacional")],
-    [(TS("2023-03-05 10:00:00"), D(2023, 3, 5), 2, "internacional")],
-]
-
-
-def test_final_days_never_change(spark, scratch):
-    """Seven-day allowance, one file per log per micro-batch.
-
-    The fourth delivery meets a watermark of 2023-02-23: the January item is too
-    late, the subsidiary switch of 2023-03-05 counts under both. The watermark is then
-    2023-03-03, which makes all earlier days final. 2023-03-10 is still open. A fifth
-    delivery brings rows that are on time but belong to purchases of final days.
-    """
-    root, work, week = os.path.join(scratch, "logs"), os.path.join(scratch, "work"), 7 * SG.DAY_MS
-    p, i, e = (os.path.join(root, name) for name in ("purchase", "product_item", "purchase_extra_info"))
-    stage(spark, p, PURCHASE_SCHEMA, LATE_PURCHASES)
-    stage(spark, i, PRODUCT_ITEM_SCHEMA, LATE_ITEMS)
-    stage(spark, e, PURCHASE_EXTRA_INFO_SCHEMA, LATE_EXTRAS)
-    expected = [
-        (D(2023, 1, 10), "nacional", Decimal("10")),
-        (D(2023, 3, 1), "internacional", Decimal("20")),
-        (D(2023, 3, 1), "nacional", Decimal("20")),
-        (D(2023, 3, 2), "nacional", Decimal("30")),
-    ]
-    for _ in range(2):
-        run(SG.start_streaming_gmv(spark, p, i, e, work, max_files_per_trigger=1, lateness_ms=week))
-        assert sorted(rows_of(SG.streaming_gmv_result(spark, work, week)), key=_order) == expected
-        stage(spark, i, PRODUCT_ITEM_SCHEMA, [[(TS("2023-03-11 10:00:00"), D(2023, 3, 11), 1, 15, 90, 1, Decimal("4.00"))]])
-        stage(spark, e, PURCHASE_EXTRA_INFO_SCHEMA, [[(TS("2023-03-04 10:00:00"), D(2023, 3, 4), 3, "internacional")]])
+def monthly_delivery(month: int):
+    """Made-up rows of one month: a purchase a day, every third without an item, with a
+    subsidiary row a day later."""
+    first = dt.datetime(2023, 1, 1) + dt.timedelta(days=30 * month)
+    times = [(30 * month + day, first + dt.timedelta(days=day, hours=9)) for day in range(30)]
+    purchases = [(t, t.date(), n, 1, n, t.date(), t.date(), 500, "APROVADA") for n, t in times]
+    items = [(t, t.date(), n, n, 90, 1, Decimal(n)) for n, t in times if n % 3]
+    extras = [(t + dt.timedelta(days=1), t.date(), n, ("nacional", "internacional")[n % 2]) for n, t in times]
+    return purchases, items, extras
+
+
+def test_final_days_with_bounded_state(spark, scratch):
+    """Eight months, one in each micro-batch, with a few late rows in the last one."""
+    deliveries = [list(part) for part in zip(*(monthly_delivery(month) for month in range(8)))]
+    purchases, items, extras = deliveries
+    # On time for purchase 205, too late for purchase 10.
+    items[7] = [*items[7], (TS("2023-07-28 20:00:00"), None, 205, 900, 90, 1, Decimal("0.50")), (TS("2023-01-12 20:00:00"), None, 10, 901, 90, 1, Decimal("0.25"))]
+    names = ("purchase", "product_item", "purchase_extra_info")
+    schemas = (PURCHASE_SCHEMA, PRODUCT_ITEM_SCHEMA, PURCHASE_EXTRA_INFO_SCHEMA)
+    folders = [stage(spark, os.path.join(scratch, name), schema, rows) for name, schema, rows in zip(names, schemas, deliveries)]
+    work = os.path.join(scratch, "work")
+    query = SW.start_watermarked_gmv(spark, *folders, work, max_files_per_trigger=1)
+    run(query)
+
+    held = [sum(state.numRowsTotal for state in p.stateOperators) for p in query.recentProgress if p.numInputRows]
+    assert len(held) == 8 and max(held[2:]) <= 1.1 * min(held[2:])
+
+    got = {r.transaction_date: (r.subsidiary, r.daily_gmv) for r in SW.watermarked_gmv_result(spark, work).collect()}
+    assert got[D(2023, 1, 11)] == ("nacional", Decimal("10"))
+    expected = {t.date(): (("nacional", "internacional")[n % 2], Decimal(n) if n % 3 else None) for month in range(8) for t, _, n, *_ in monthly_delivery(month)[0]}
+    expected[TS("2023-07-25 09:00:00").date()] = ("internacional", Decimal("205.50"))
+    last = max(got)
+    assert last == D(2023, 8, 6)  # three allowances before the newest row
+    assert got == {day: row for day, row in expected.items() if day <= last}
+
+    run(SW.start_watermarked_gmv(spark, *folders, work, max_files_per_trigger=1))
+    assert SW.watermarked_gmv_result(spark, work).count() == len(got)
