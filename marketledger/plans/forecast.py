@@ -15,16 +15,19 @@ subsidiaries and the horizon, not on the logs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketledger.functions.columns import is_incomplete
+from marketledger.functions.columns import before, is_incomplete
+from marketledger.operators.versions import VERSION_TIME
 from marketledger.plans.gmv import gmv_by_day_subsidiary
 from marketledger.plans.history import day_summary, days_to_write
 from marketledger.session import materialize
 from marketledger.sources.history import with_pk
 from marketledger.sources.logs import SalesTables
+from marketledger.sources.schemas import MONEY_SUM
 
 DAY = "transaction_date"
 
@@ -93,6 +96,44 @@ def backtest_error(series: DataFrame, cutoff: dt.date, horizon: int = 28, weeks:
     )
 
 
+def forecast_accuracy(
+    purchase: DataFrame, product_item: DataFrame, extra: DataFrame, stored: DataFrame, first: dt.date, folds: int = 4, horizon: int = 28, weeks: int = 8
+) -> DataFrame:
+    """Actual, forecast and naive GMV for ``folds`` times ``horizon`` days from ``first`` on.
+
+    Each fold is forecast from the history and logs as they were before its first day. The
+    naive forecast repeats the week before the fold. A subsidiary without rows counts as 0.
+    """
+    logs = (purchase, product_item, extra)
+    forecasts = []
+    for fold in range(folds):
+        start = first + dt.timedelta(days=horizon * fold)
+        recent = (F.col(DAY) < F.lit(start)) & (F.col(DAY) >= F.lit(start - dt.timedelta(weeks=weeks)))
+        bought, items, booked = (log.where(before(VERSION_TIME, dt.datetime.combine(start, dt.time()))) for log in logs)
+        known = materialize(gmv_by_day_subsidiary(bought.where(recent), items, booked), "known-gmv")
+        series = refreshed_series(known, stored.where(recent))
+        forecast = seasonal_forecast(series, horizon, weeks, last_day=start - dt.timedelta(days=1))
+        last_week = known.where(F.col(DAY) >= F.lit(start - dt.timedelta(weeks=1)))
+        repeated = F.explode(F.sequence(F.date_add(DAY, 7), F.lit(start + dt.timedelta(days=horizon - 1)), F.expr("INTERVAL 7 DAYS")))
+        naive = last_week.select("subsidiary", repeated.alias(DAY), F.col("daily_gmv").alias("naive_gmv"))
+        forecasts.append(naive.join(forecast.withColumnRenamed("forecast_date", DAY), ["subsidiary", DAY], "full_outer"))
+    predicted = reduce(DataFrame.unionByName, forecasts)
+
+    last = first + dt.timedelta(days=horizon * folds - 1)
+    actual = gmv_by_day_subsidiary(purchase.where(F.col(DAY).between(F.lit(first), F.lit(last))), product_item, extra)
+    days = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    rows = extra.where(F.col("subsidiary").isNotNull()).select("subsidiary").distinct().select(days.alias(DAY), "subsidiary")
+    rows = rows.join(actual, [DAY, "subsidiary"], "left").join(predicted, [DAY, "subsidiary"], "left")
+    money = [F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM).alias(name) for c, name in (("daily_gmv", "actual_gmv"), ("naive_gmv", "naive_gmv"))]
+    return rows.select(DAY, "subsidiary", *money, F.coalesce("forecast_gmv", F.lit(0.0)).alias("forecast_gmv"))
+
+
+def forecast_accuracy_job(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2023, 9, 11)) -> DataFrame:
+    """Backtest of the daily GMV forecast over the last 16 weeks of 2023."""
+    t = SalesTables(spark, tables_dir)
+    return forecast_accuracy(t.purchase, t.product_item, t.purchase_extra_info, t.gmv_history, first)
+
+
 def daily_gmv_forecast_job(spark: SparkSession, tables_dir: str, horizon: int = 28) -> DataFrame:
     """Four-week daily GMV forecast per subsidiary."""
     t = SalesTables(spark, tables_dir)

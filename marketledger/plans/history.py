@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from marketledger.functions.columns import before, is_incomplete, to_date, to_instant
 from marketledger.plans.gmv import GMV_ROWS_SQL, gmv_by_day_subsidiary, gmv_rows_sql, rows_of_day
+from marketledger.session import materialize
 from marketledger.sources.history import read_history, with_pk, write_days
 from marketledger.sources.logs import SalesTables
 from marketledger.sources.schemas import HISTORY_COLUMNS, MONEY_SUM
@@ -251,8 +252,6 @@ def replay(spark: SparkSession, tables: SalesTables, root: str, first, last) ->
     changes. The loop runs over calendar days (a parameter range), not over
     data.
     """
-    from marketledger.session import materialize
-
     deltas = materialize(
         replay_deltas(tables.purchase, tables.product_item, tables.purchase_extra_info, first, last),
         "replay-deltas",
@@ -406,6 +405,14 @@ def replayed_rows(deltas: DataFrame, stored: DataFrame) -> DataFrame:
     return with_pk(rows)
 
 
+def replayed_history(tables: SalesTables, stored: DataFrame, first, last) -> DataFrame:
+    """What :func:`replay` leaves in a history that held ``stored``, without writing any
+    history: the rows of replayed days, and the stored rows of all others."""
+    deltas = materialize(replay_deltas(tables.purchase, tables.product_item, tables.purchase_extra_info, first, last), "replay-deltas")
+    rows = materialize(replayed_rows(deltas, stored), "replayed-rows")
+    return stored.join(rows.select(DAY).distinct(), DAY, "left_anti").unionByName(rows)
+
+
 def replay_in_one_pass(spark: SparkSession, tables: SalesTables, root: str, first, last) -> DataFrame:
     """The same history as :func:`replay`, written with a single write: the
     step-by-step refreshes are resolved per day in closed form
@@ -510,6 +517,12 @@ def top_subsidiaries_per_day_job(spark: SparkSession, tables_dir: str, n: int =
     return top_n_per_group(stored, [DAY], order, n).select(DAY, "subsidiary", "daily_gmv")
 
 
+def gmv_daily_replay_sql_job(spark: SparkSession, tables_dir: str, first="2023-07-01", last="2023-07-31") -> DataFrame:
+    """The history after a month of daily refreshes, stated directly per day."""
+    tables = SalesTables(spark, tables_dir)
+    return replayed_history(tables, tables.gmv_history, first, last)
+
+
 def gmv_history_initial_load_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Backfill a new history (under the shared checkpoint folder unless
     ``root`` is given) with GMV from the logs; returns it read back."""

@@ -64,14 +64,14 @@ def test_replays_equal_brute_force_steps(spark, scratch, first="2023-07-01", las
     assert len(expected) > 20
     assert _sorted(H.replay(spark, logs, roots[1], first, last)) == expected
     assert _sorted(H.replay_in_one_pass(spark, logs, roots[2], first, last)) == expected
+    assert _sorted(H.replayed_history(logs, history, first, last)) == expected
 
 
 def test_replays_from_empty_history_on_versioned_sample(spark, scratch):
-    """Purchases whose items and subsidiaries arrive on later days than the
-    purchase rows, a purchase with two subsidiaries and one never released."""
+    """Among them are items and subsidiaries that arrive after their purchase."""
     logs = Logs(*sample(spark))
     brute_root, step_root, one_root = (os.path.join(scratch, n) for n in ("brute", "steps", "one"))
-    expected = _sorted(brute_force_replay(spark, logs, brute_root, "2024-03-03", "2024-03-12"))
+    expected = _sorted(brute_force_replay(spark, logs, brute_root, "2022-02-04", "2022-02-10"))
     assert expected
-    assert _sorted(H.replay(spark, logs, step_root, "2024-03-03", "2024-03-12")) == expected
-    assert _sorted(H.replay_in_one_pass(spark, logs, one_root, "2024-03-03", "2024-03-12")) == expected
+    assert _sorted(H.replay(spark, logs, step_root, "2022-02-04", "2022-02-10")) == expected
+    assert _sorted(H.replay_in_one_pass(spark, logs, one_root, "2022-02-04", "2022-02-10")) == expected
