@@ -1,7 +1,9 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-Every word of the lexicon scores the log-odds of toxic against harmless text, with
-a Dirichlet prior on both word distributions; all other words cost a little. A
+Every word of the lexicon scores the log-odds of being in a toxic against a harmless
+document, with a Dirichlet prior on both. A document counts once for each of its words,
+since one that repeats a harmless word hundreds of times says little about that word.
+All other words cost a little. A
 passage is a maximal segment of such scores, and one scan finds all of them.
 Extreme-value statistics say how surprising a passage's score is in a harmless
 text of the same length, and the surprises of a text's passages add up to its
@@ -10,6 +12,7 @@ evidence.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,44 +24,50 @@ from pyspark.sql import functions as F
 
 from marketledger.llm.labels import in_fold, labelled_sample
 from marketledger.llm.text import text_bytes
+from marketledger.session import materialize
 
 TOXIC = 0.7
 SAMPLE = 10_000  # labelled documents of each class that training reads at most
 PRIOR = 0.5  # pseudo-count of every word in both classes
-CERTAINTY = 2.5  # standard deviations by which a word's log-odds must exceed 0
+STEM = 6  # bytes of a word that count, so that its longer forms are one word
+CERTAINTY = 3.0  # standard deviations by which a word's log-odds must exceed 0
+ENOUGH = 3.0  # evidence beyond this makes a text no more toxic
+COPY_WORDS = 8  # training documents with the same so many smallest word hashes are copies
 WORD_COST = 0.25  # what a word outside the lexicon takes from a passage's score
 _SPLIT = bytes(32 if b < 128 and not chr(b).isalnum() else b for b in range(256))
 
 
 def tokens(text: bytes | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or b"").lower().translate(_SPLIT).split()
+    """The beginnings of the lower-case words, without ASCII punctuation."""
+    return [word[:STEM] for word in (text or b"").lower().translate(_SPLIT).split()]
 
 
 def segments(places: np.ndarray, scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, last, score)`` of a text in which the
     words at ``places`` score ``scores`` and every other word ``-WORD_COST``.
 
-    Candidate segments wait on a list with the running score before and after
-    each. A new one joins the nearest candidate that starts lower, if it also ends
-    higher, so the scan is linear in the number of scoring words.
+    Candidate segments wait on a list with the running score before and after each. A
+    new one joins the nearest candidate that starts lower, if that one also ends lower.
+    Each candidate knows its own nearest one that starts lower, so the search jumps from
+    one to the next, and the scan is linear in the number of scoring words.
     """
-    found: list[list[float]] = []  # first, last, score before, score after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, score before and after, nearest lower
     total, previous = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total -= WORD_COST * (place - previous - 1)
-        entry = [place, place, total, total + score]
-        total, previous = total + score, place
+        first, before, after = place, total, total + score
+        total, previous = after, place
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= entry[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= entry[3]:
-                found.append(entry)
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= after:
                 break
-            entry = [found[j][0], entry[1], found[j][2], entry[3]]
-            del found[j:]
-    return [(int(first), int(last), after - before) for first, last, before, after in found]
+            first, _, before, _, next_lower = found[lower]
+            del found[lower:]
+            lower = next_lower
+        found.append((first, place, before, after, lower))
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 @dataclass(frozen=True)
@@ -71,22 +80,25 @@ class Lexicon:
     intercept: float = -5.0
 
     def passages(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """Significant passages ``(first word, last word, surprise)``: the surprise is
-        minus the log of how many such segments a harmless text of this length has."""
+        """Scoring passages ``(first word, last word, surprise)``: the surprise is minus the
+        log of how many such segments a harmless text of this length has."""
         scores = [(i, self.words[w]) for i, w in enumerate(words) if w in self.words]
         if not scores:
             return []
         places, values = zip(*scores)
-        surprise = ((a, b, self.decay * s - np.log(len(words))) for a, b, s in segments(np.array(places), np.array(values)))
-        return [(a, b, float(s)) for a, b, s in surprise if s > 0]
-
-    def evidence(self, words: list[bytes]) -> float:
-        return float(np.log1p(sum(surprise for _, _, surprise in self.passages(words))))
+        return [(a, b, float(self.decay * s - np.log(len(words)))) for a, b, s in segments(np.array(places), np.array(values))]
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -30, 30)))
 
 
+def evidence(passages: list[tuple[int, int, float]]) -> float:
+    """What all passages of a text say together, 0 to ``ENOUGH``: each counts by how rare
+    it is in harmless texts."""
+    rareness = np.exp(np.clip([surprise for *_, surprise in passages], None, ENOUGH))
+    return float(min(np.log1p(rareness.sum()), ENOUGH))
+
+
 def _decay(scores: np.ndarray, chances: np.ndarray) -> float:
     """The positive root of ``sum(chance * exp(root * score)) = 1``, the rate at which
     high segment scores get rare in harmless text."""
@@ -102,18 +114,19 @@ def _decay(scores: np.ndarray, chances: np.ndarray) -> float:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seen: dict[bytes, list[int]] = {}
+        seen: dict[bytes, list[int]] = {}  # harmless and toxic documents, places in harmless ones
         for text, label in zip(text_bytes(batch), batch.column("label").to_pylist()):
-            for word in tokens(text):
-                seen.setdefault(word, [0, 0])[label] += 1
+            for word, times in Counter(tokens(text)).items():
+                counts = seen.setdefault(word, [0, 0, 0])
+                counts[label] += 1
+                counts[2] += 0 if label else times
         if seen:
-            harmless, toxic = zip(*seen.values())
-            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(harmless), pa.array(toxic)], ["word", "harmless", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), *map(pa.array, zip(*seen.values()))], ["word", "harmless", "toxic", "places"])
 
 
 def _evidence(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [lexicon.evidence(tokens(text)) for text in text_bytes(batch)]
+        found = [evidence(lexicon.passages(tokens(text))) for text in text_bytes(batch)]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column("label")], ["evidence", "label"])
 
 
@@ -123,23 +136,23 @@ def train(docs: DataFrame, labels: DataFrame, holdout: tuple[int, int]) -> Lexic
     The lexicon holds the words whose log-odds are surely positive, so its size is
     bounded by the sample. Without such words every text scores near 0.
     """
-    sample = labelled_sample(docs, labels, "toxic", SAMPLE, holdout).select("text", F.col("label").cast("int"))
+    sample = _without_copies(labelled_sample(docs, labels, "toxic", SAMPLE, holdout))
     counts = (
-        sample.mapInArrow(_word_counts, "word binary, harmless bigint, toxic bigint")
+        sample.mapInArrow(_word_counts, "word binary, harmless bigint, toxic bigint, places bigint")
         .groupBy("word")
-        .agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
+        .agg(*[F.sum(c).alias(c) for c in ("harmless", "toxic", "places")])
     )
-    size = counts.agg(F.sum("harmless"), F.sum("toxic"), F.count(F.lit(1))).first()
-    harmless, toxic = ((size[i] or 0) + PRIOR * size[2] for i in (0, 1))
-    if not size[0] or not size[1]:
+    harmless, toxic = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    if not harmless or not toxic:
         return Lexicon({})
+    size = counts.agg(F.sum("places") + PRIOR * F.count(F.lit(1))).first()[0]
 
-    def log_odds(name: str, total: float):
-        return F.log((F.col(name) + PRIOR) / (total - F.col(name) - PRIOR))
+    def log_odds(name: str, documents: int):
+        return F.log((F.col(name) + PRIOR) / (documents - F.col(name) + PRIOR))
 
     score = log_odds("toxic", toxic) - log_odds("harmless", harmless)
     spread = F.sqrt(1 / (F.col("toxic") + PRIOR) + 1 / (F.col("harmless") + PRIOR))
-    sure = counts.select("word", (score - CERTAINTY * spread).alias("score"), ((F.col("harmless") + PRIOR) / harmless).alias("chance"))
+    sure = counts.select("word", (score - CERTAINTY * spread).alias("score"), ((F.col("places") + PRIOR) / size).alias("chance"))
     rows = sure.where("score > 0").toArrow()
     scores, chances = rows["score"].to_numpy(), rows["chance"].to_numpy()
     if len(scores) == 0:
@@ -149,6 +162,15 @@ def train(docs: DataFrame, labels: DataFrame, holdout: tuple[int, int]) -> Lexic
     return _calibrated(lexicon, sample, labels.where(~in_fold(*holdout)).agg(F.avg("toxic")).first()[0])
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """``(text, label)`` with one document of each group of copies, whose words would
+    otherwise look like those of a whole class."""
+    words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    key = F.slice(F.array_sort(F.transform(words, lambda word: F.xxhash64(word))), 1, COPY_WORDS)
+    first = F.min_by(F.struct("text", F.col("label").cast("int").alias("label")), "doc_id").alias("first")
+    return materialize(sample.groupBy(key.alias("key")).agg(first).select("first.*"), "labelled-texts")
+
+
 def _calibrated(lexicon: Lexicon, sample: DataFrame, toxic_share: float) -> Lexicon:
     """Logistic regression of the label on the evidence, at the labels' own shares."""
     rows = sample.mapInArrow(partial(_evidence, lexicon=lexicon), "evidence double, label int").toArrow()
@@ -164,9 +186,9 @@ def _calibrated(lexicon: Lexicon, sample: DataFrame, toxic_share: float) -> Lexi
 
 def _score(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = [tokens(text) for text in text_bytes(batch)]
-        passages = [[{"first_word": a, "last_word": b, "surprise": s} for a, b, s in lexicon.passages(w)] for w in words]
-        scores = lexicon.score(np.array([lexicon.evidence(w) for w in words]))
+        found = [lexicon.passages(tokens(text)) for text in text_bytes(batch)]
+        scores = lexicon.score(np.array([evidence(passages) for passages in found]))
+        passages = [[{"first_word": a, "last_word": b, "surprise": s} for a, b, s in text if s > 0] for text in found]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(passages, _PASSAGES)], ["doc_id", "score", "passages"])
 
 
@@ -175,7 +197,8 @@ _PASSAGES = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``(doc_id, score, passages)`` for every row of ``docs``: at least ``TOXIC`` means
-    toxic, and ``passages`` lists every significant one by its word numbers.
+    toxic, and ``passages`` lists by their word numbers those of which a harmless text as
+    long has fewer than one.
 
     Words are cut at white space and ASCII punctuation. NULL and empty texts have no
     passage and score as harmless; other columns are ignored.

@@ -190,6 +190,32 @@ def test_segments_are_maximal():
     assert toxicity.segments(np.array([3, 5, 400]), np.array([2.0, 3.0, 1.0])) == [(3, 5, 4.75), (400, 400, 1.0)]
 
 
+def test_segments_equal_brute_force():
+    """The best segment of a text, then the best ones before and after it, and so on."""
+
+    def best_first(values, start=0):
+        sums = np.concatenate([[0], np.cumsum(values)])
+        spans = [(round(sums[j] - sums[i], 6), i - j, -i) for i in range(len(values)) for j in range(i + 1, len(sums))]
+        score, length, first = max(spans, default=(0, 0, 0))
+        if score <= 0:
+            return []
+        i, j = -first, -first - length
+        return [*best_first(values[:i], start), (start + i, start + j - 1, score), *best_first(values[j:], start + j)]
+
+    draw = np.random.default_rng(7)
+    for _ in range(60):
+        values = np.full(int(draw.integers(1, 30)), -toxicity.WORD_COST)
+        places = np.flatnonzero(draw.random(len(values)) < 0.3)
+        values[places] = draw.uniform(0.05, 1, len(places))  # no ties
+        found = sorted((first, last, round(score, 6)) for first, last, score in toxicity.segments(places, values[places]))
+        assert found == best_first(values)
+
+
+def test_segment_search_is_linear():
+    scattered = np.arange(200_000) * 9
+    assert len(toxicity.segments(scattered, np.full(len(scattered), 2.0))) == len(scattered)
+
+
 def test_likelihoods(spark):
     docs = table(spark, [*ODD, *(prose(i, 200) for i in range(30)), "zzxqj qqqzz"])
     got = {r.doc_id: r for r in language_model.score_texts(docs, sharding.F.col("doc_id") < 30).collect()}
