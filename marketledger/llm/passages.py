@@ -1,11 +1,15 @@
 """Long passages that documents share, exactly or with small changes.
 
 Runs of words at chosen places are seeds: short ones, which edited passages keep, and
-long ones, which tell a passage from others that hold parts of it. Every seed is joined with its first
-occurrence in the corpus only, so a passage in thousands of documents gives each of
-them one set of matches. From each match the two texts are aligned word by word, both
-ways, to find where the passage begins and ends; matches that an earlier alignment
-went through are done.
+long ones, which tell a passage from others that hold parts of it. Every seed is joined
+with its first occurrence in the corpus only, so a passage in thousands of documents
+gives each of them one set of matches.
+
+The matches of two documents are chained: a chain runs forward in both texts, gains by
+every match and pays for the words between them. A Fenwick tree over the places in one
+text finds the best chain that a match can continue. Only the words around the chains are
+then fetched and aligned, from the first match on and again after every difference that
+is too long, to find where passages begin and end.
 """
 
 from __future__ import annotations
@@ -22,28 +26,86 @@ from marketledger.llm.text import document_words, lists, text_bytes, windows, wo
 from marketledger.session import materialize
 
 SEED_WORDS = 6
-SEED_WINDOW = 10  # of so many runs in a row at least one is a seed
+SEED_SHARE = 8  # one in so many short runs is a seed, wherever it stands
+LONG_WINDOW = 20  # of so many long runs in a row at least one is a seed
+GAP_COST = 0.05  # what a word between two matches takes from a chain, on either side
+MARGIN = 128  # words fetched before and after a chain
 RESYNC = 30  # words that alignment skips at most, both sides together
 MIN_WORDS = 50
 
 
-def seeds(words: np.ndarray, run_words: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the runs that are smallest in some window of runs."""
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the short runs that are seeds by their hash alone."""
+    runs = windows(words, SEED_WORDS)
+    places = np.flatnonzero(runs % np.uint64(SEED_SHARE) == 0)
+    return runs[places], places
+
+
+def long_seeds(words: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the long runs that are smallest in some window of runs."""
     runs = windows(words, run_words)
     if len(runs) == 0:
         return runs, np.empty(0, dtype=np.int64)
-    size = min(SEED_WINDOW, len(runs))
-    lows = runs[: len(runs) - size + 1]
-    for i in range(1, size):
-        lows = np.minimum(lows, runs[i : len(runs) - size + 1 + i])
-    highest = np.zeros(len(runs), dtype=np.uint64)
-    for i in range(size):
-        part = highest[i : i + len(lows)]
-        np.maximum(part, lows, out=part)
-    places = np.flatnonzero(highest == runs)
+    lows = np.lib.stride_tricks.sliding_window_view(runs, min(LONG_WINDOW, len(runs)))
+    places = np.unique(lows.argmin(axis=1) + np.arange(len(lows)))
     return runs[places], places
 
 
+def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Deal ``matches``, the places of equal words in two texts, into chains that run
+    forward in both. Every match is in one chain."""
+    matches = sorted(set(matches))
+    ranks = {place: rank for rank, place in enumerate(sorted({other for _, other in matches}), 1)}
+    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ranks) + 1)  # best chain ends up to a place
+    scores, before, waiting = [], [], []
+    for i, (at, other) in enumerate(matches):
+        if waiting and matches[waiting[0]][0] < at:  # matches at one place do not continue each other
+            for j in waiting:
+                end = (scores[j] + GAP_COST * sum(matches[j]), j)
+                rank = ranks[matches[j][1]]
+                while rank < len(tree):
+                    tree[rank] = max(tree[rank], end)
+                    rank += rank & -rank
+            waiting = []
+        best, rank = (-np.inf, -1), ranks[other] - 1
+        while rank:
+            best = max(best, tree[rank])
+            rank -= rank & -rank
+        gain = best[0] - GAP_COST * (at + other)
+        scores.append(SEED_WORDS + max(0.0, gain))
+        before.append(best[1] if gain > 0 else -1)
+        waiting.append(i)
+    found, used = [], [False] * len(matches)
+    for i in sorted(range(len(matches)), key=lambda i: -scores[i]):
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(matches[i])
+            i = before[i]
+        if chain:
+            found.append(chain[::-1])
+    return found
+
+
+def regions(found: list[list[tuple[int, int]]]) -> list[list[tuple[int, int]]]:
+    """Join chains that overlap in both texts, as those of a text that repeats itself do,
+    so that each stretch of text is aligned once."""
+    done, near = [], []  # each: end in the text, first and last place in the other one, matches
+    for chain in sorted(found):
+        last, low, high = chain[-1][0], chain[0][1], chain[-1][1]
+        done += [region for region in near if region[0] + MARGIN < chain[0][0]]
+        apart = []
+        for region in near:
+            if region[0] + MARGIN < chain[0][0]:
+                continue
+            if region[1] <= high + MARGIN and low <= region[2] + MARGIN:
+                last, low, high, chain = max(last, region[0]), min(low, region[1]), max(high, region[2]), region[3] + chain
+            else:
+                apart.append(region)
+        near = [*apart, (last, low, high, chain)]
+    return [matches for *_, matches in done + near]
+
+
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     """How many words two texts have in common at their starts."""
     done, size = 0, 64
@@ -98,9 +160,14 @@ def shared(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]], min_wor
 
 def _seeds(batches: Iterator[pa.RecordBatch], long_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [[np.concatenate(both) for both in zip(seeds(words), seeds(words, long_words))] for words in document_words(text_bytes(batch))]
-        hashes, places = [h.view(np.int64) for h, _ in found], [p for _, p in found]
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists(hashes, pa.int64()), lists([p.astype(np.int32) for p in places], pa.int32())], ["doc_id", "seeds", "places"])
+        hashes, places = [], []
+        for words in document_words(text_bytes(batch)):
+            found, at = (np.concatenate(both) for both in zip(seeds(words), long_seeds(words, long_words)))
+            again = np.ones(len(found), dtype=bool)
+            again[np.unique(found, return_index=True)[1]] = False
+            hashes.append(found.view(np.int64))
+            places.append(np.where(again, -1 - at, at).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists(hashes, pa.int64()), lists(places, pa.int32())], ["doc_id", "seeds", "places"])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,14 +176,34 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), lists(words, pa.int32())], ["id", "words"])
 
 
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        taken, rows = [], []
+        for i, matches in enumerate(batch.column("matches")):
+            places = matches.values.to_numpy()
+            for region in regions(chains(list(zip((places >> 32).tolist(), (places & 0xFFFFFFFF).tolist())))):
+                taken.append(i)
+                own, others = zip(*region)
+                start, source_start = max(0, min(own) - MARGIN), max(0, min(others) - MARGIN)
+                rows.append((start, max(own) + MARGIN - start, source_start, max(others) + MARGIN - source_start, [(a - start) << 32 | (b - source_start) for a, b in region]))
+        if not rows:
+            continue
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), [*[pa.int32()] * 4, pa.list_(pa.int64())])]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(taken)), batch.column(1).take(pa.array(taken)), *columns], _CHAIN)
+
+
+_CHAIN = ["doc_id", "source_id", "start", "length", "source_start", "source_length", "matches"]
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        ids = [batch.column(name).to_pylist() for name in ("doc_id", "source_id")]
-        texts = [[x.values.to_numpy() for x in batch.column(name)] for name in ("words", "source_words")]
-        for doc_id, source_id, a, b, matches in zip(*ids, *texts, batch.column("matches").to_pylist()):
-            for start, end, source_start, source_end, agree in shared(a, b, [(m["at"], m["source_at"]) for m in matches], min_words):
-                rows.append((doc_id, start, end, source_id, source_start, source_end, agree))
+        ids = [batch.column(name).to_pylist() for name in ("doc_id", "source_id", "start", "source_start")]
+        texts = [[x.values.to_numpy() for x in batch.column(name)] for name in ("words", "source_words", "matches")]
+        for doc_id, source_id, start, source_start, a, b, places in zip(*ids, *texts):
+            matches = list(zip((places >> 32).tolist(), (places & 0xFFFFFFFF).tolist()))
+            for first, last, source_first, source_last, agree in shared(a, b, matches, min_words):
+                rows.append((doc_id, start + first, start + last, source_id, source_start + source_first, source_start + source_last, agree))
         if rows:
             kind = batch.schema.field("doc_id").type
             kinds = [kind, pa.int32(), pa.int32(), kind, pa.int32(), pa.int32(), pa.int32()]
@@ -140,28 +227,32 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    long_words = max(SEED_WORDS, min_words - SEED_WINDOW + 1)  # every exact repeat of min_words has such a seed
-    found = materialize(docs.mapInArrow(partial(_seeds, long_words=long_words), f"doc_id {kind}, seeds array<bigint>, places array<int>"), "seeds")
+    long_words = max(SEED_WORDS, min_words - LONG_WINDOW + 1)  # every exact repeat of min_words has such a seed
+    found = docs.mapInArrow(partial(_seeds, long_words=long_words), f"doc_id {kind}, seeds array<bigint>, places array<int>")
     places = found.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("doc_id", F.col("s.seeds").alias("seed"), F.col("s.places").alias("at"))
-    first = materialize(  # a table of its own, so that the join can split a very frequent seed
+    # Only the first place of a seed in a document is not negative. Plain numbers keep the
+    # aggregate in hash tables, and a table of its own lets the join split a frequent seed.
+    first = materialize(
         places.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("first.doc_id != last_id")
-        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")),
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"), F.min_by("at", F.when(F.col("at") >= 0, F.col("doc_id"))).alias("source_at"))
+        .where("source_id != last_id")
+        .select("seed", "source_id", "source_at"),
         "first-places",
     )
     matches = places.join(first, "seed").where("doc_id != source_id")
-    pairs = materialize(
-        matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "source_at")).alias("matches")),
-        "pairs",
-    )
-    involved = materialize(pairs.select(F.col("doc_id").alias("id")).union(pairs.select("source_id")).distinct(), "involved")
-    texts = docs.join(involved, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_words, f"id {kind}, words array<int>")
-    texts = materialize(texts, "words")
-    sources = pairs.join(texts, F.col("source_id") == F.col("id")).select(*pairs.columns, F.col("words").alias("source_words"))
-    both = sources.join(texts, F.col("doc_id") == F.col("id")).select("doc_id", "source_id", "words", "source_words", "matches")
+    at = F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at")).cast("long")
+    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.shiftleft(at, 32) + F.col("source_at")).alias("matches"))
+    chain = f"doc_id {kind}, source_id {kind}, start int, length int, source_start int, source_length int, matches array<bigint>"
+    chained = materialize(pairs.mapInArrow(_chained, chain).withColumn("chain", F.monotonically_increasing_id()), "chains")
+
+    # Each chain asks both documents for the words around it.
+    own = chained.select(F.col("doc_id").alias("id"), "chain", F.lit(False).alias("of_source"), "start", "length")
+    asked = own.union(chained.select("source_id", "chain", F.lit(True), "source_start", "source_length"))
+    texts = docs.join(asked.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_words, f"id {kind}, words array<int>")
+    parts = asked.join(texts, "id").select("chain", "of_source", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
+    both = parts.groupBy("chain").agg(*[F.max(F.when(F.col("of_source") == side, F.col("words"))).alias(name) for side, name in ((False, "words"), (True, "source_words"))])
     result = f"doc_id {kind}, start_word int, end_word int, source_id {kind}, source_start int, source_end int, matched_words int"
-    return both.mapInArrow(partial(_aligned, min_words=min_words), result).distinct()
+    return chained.join(both, "chain").mapInArrow(partial(_aligned, min_words=min_words), result).distinct()
 
 
 def _without(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
