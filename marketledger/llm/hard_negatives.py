@@ -110,7 +110,7 @@ def best_rows(queries: DataFrame, rows: DataFrame, n_queries: int, n_rows: int,
     ``rows`` has ``vec_id, vector, label``. Each block of queries meets each block of rows
     in a task of its own, which forwards at most ``k`` rows for a query.
     """
-    row_blocks = max(1, -(-n_rows // min(MOST_ROWS, max(1024, n_rows // 64))))
+    row_blocks = max(1, -(-n_rows // min(MOST_ROWS, max(8192, n_rows // 64))))
     query_blocks = max(1, -(-n_queries // MOST_ANCHORS))
 
     def dealt(table: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:

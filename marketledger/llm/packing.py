@@ -10,6 +10,7 @@ sort by round. Sequences are cut from it without gaps; only the last one is padd
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -44,8 +45,20 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.markers = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
+    def _tell_markers_apart(self, text: bytes, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> None:
+        """Hash words with a marker of the tokenizer by their exact spelling: only that
+        spelling is a token of its own."""
+        for marker in self.markers:
+            at = text.find(marker)
+            while at >= 0:
+                word = int(np.searchsorted(firsts, at, side="right")) - 1
+                exact = text[firsts[word] : ends[word]]
+                hashes[word] = int.from_bytes(hashlib.blake2b(exact, digest_size=8).digest(), "little")
+                at = text.find(marker, int(ends[word]))
+
     def clear(self) -> None:
         self.keys = np.zeros(1 << CACHE_BITS, dtype=np.uint64)
         self.starts, self.sizes = (np.zeros(1 << CACHE_BITS, dtype=np.int32) for _ in range(2))
@@ -56,6 +69,7 @@ class WordIds:
         if self.used > CACHED_IDS // 2:
             self.clear()
         hashes, firsts, ends = word_hashes(text)
+        self._tell_markers_apart(text, hashes, firsts, ends)
         slots = hashes >> np.uint64(64 - CACHE_BITS)
         starts, sizes = self.starts[slots], self.sizes[slots]
         missing = np.flatnonzero(self.keys[slots] != hashes)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketledger.session import fresh_location, materialize
 
+TASK_BYTES = 8 << 20  # records that a task unpacks
 REVISIT_BYTES = 100  # smaller payloads are stored again rather than referred to
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
@@ -217,8 +218,11 @@ _RECORD = pa.schema(
 def read_bundles(index: DataFrame, folder: str) -> DataFrame:
     """The records that ``index`` names, a frame at a time: ``page_id``, ``url``,
     ``record_type``, ``payload_bytes``, ``payload_digest``, ``refers_to`` and, for
-    responses, ``payload``. A filtered index reads only the frames it needs."""
+    responses, ``payload``. A filtered index reads only the frames it needs, and frames are
+    dealt to tasks by the bytes to unpack, not by the size of the index."""
     frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("records"))
+    unpacked = index.agg(F.sum("length")).first()[0] or 0
+    frames = frames.repartition(1 + unpacked // TASK_BYTES, "bundle", "frame")
     schema = "page_id string, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, payload binary"
     return frames.mapInArrow(partial(_read, folder=folder), schema)
 

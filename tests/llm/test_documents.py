@@ -186,6 +186,32 @@ def test_classifiers_separate_held_out_documents(spark, label):
     assert np.mean(held_out) > 0.98 and all(0 <= s <= 1 for s in scores.values()) and scores[1000] == scores[1001]
 
 
+@pytest.mark.parametrize("known", [[], [(1, 1)], [(1, None)]])
+def test_classifiers_without_both_classes(spark, known):
+    docs = table(spark, ODD)
+    for module, name in ((quality, "quality"), (toxicity, "toxic")):
+        labels = spark.createDataFrame(known, f"doc_id long, {name} int")
+        model = module.train(docs, labels, (4, 2))
+        scored = module.score_quality(docs, model) if name == "quality" else module.score_toxicity(docs, model)
+        assert scored.count() == len(ODD)
+
+
+def test_markers_of_the_tokenizer_are_tokens_only_as_spelt():
+    cache = packing.WordIds(packing.tokenizer_file())
+    for text in ("a <|ENDOFTEXT|> b", "a <|endoftext|> b", "x<|endoftext|>Y <|EndOfText|>", "<|endoftext|><|startoftext|> end"):
+        ids = cache.encode(text.encode())[0]
+        assert ids.tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 20_000)
+    pages = spark.createDataFrame([(i, None, prose(i, 300) * 50) for i in range(100)], "page_id long, url string, html string")
+    folder = "file://" + fresh_location(spark, "warc").removeprefix("file:").removeprefix("//")
+    records = warc.read_bundles(warc.write_bundles(pages, folder), folder)
+    tasks = records.select(sharding.F.spark_partition_id().alias("task"), "page_id").collect()
+    assert len({r.task for r in tasks}) > 3 and {int(r.page_id) for r in tasks} == set(range(100))
+
+
 def test_segments_are_maximal():
     assert toxicity.segments(np.array([3, 5, 400]), np.array([2.0, 3.0, 1.0])) == [(3, 5, 4.75), (400, 400, 1.0)]
 
