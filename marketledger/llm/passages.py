@@ -279,6 +279,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     words to begin with stay.
     """
     spans = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
+    spans = materialize(spans, "repeats")  # read twice below, and small enough to send to the texts if they are few
     marked = docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
     whole = marked.where("_spans IS NULL").drop("_spans")
     cut = marked.where("_spans IS NOT NULL").mapInArrow(partial(_without, columns=docs.columns), docs.schema)
