@@ -12,8 +12,8 @@ Large groups of copies are never expanded into pairs:
 * in a band bucket every representative is compared with the bucket's most
   central one, not with each other;
 * representatives that this leaves outside their bucket's largest component are
-  compared with the others of the bucket by sketch, inside the join, and only
-  pairs that may be links come out of it.
+  compared with blocks of the bucket's members, by sketch and then by shingles,
+  and only links that join two components come out of it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ BAND_ROWS = 5
 MISSED_LINKS = 1e-6  # chance that a link at the threshold shares no bucket
 SKETCH_BITS = 1024
 SKETCH_MARGIN = 0.08  # over four standard deviations of the estimate
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 1024
+BLOCK_SHINGLES = 1 << 18
 
 
 def _bands(percent: int) -> int:
@@ -94,7 +95,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, bands: int) -> Iterato
         yield pa.RecordBatch.from_arrays(columns, ["id", "shingles", "sketch", "samples", "bands"])
 
 
-def _most_differing(samples, percent: int):
+def _most_differing(samples, percent: int, exp=np.exp):
     """The most bits in which two odd sketches of so many samples together may
     differ if the sets are similar enough, with a small margin.
 
@@ -103,16 +104,21 @@ def _most_differing(samples, percent: int):
     least = percent / 100 - SKETCH_MARGIN
     apart = (1 - least) * (1 + samples / (2 * SKETCH_BITS))
     differing = samples * (apart / (2 * least + apart))
-    return (1 - np.exp(differing * (-2 / SKETCH_BITS))) * (SKETCH_BITS / 2) + 1
+    return (1 - exp(differing * (-2 / SKETCH_BITS))) * (SKETCH_BITS / 2) + 1
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """The pairs ``(a, b)`` that are similar enough by their sketches and by their full
+    shingle sets."""
+    bits = F.zip_with("x.sketch", "y.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    near = differing <= _most_differing(F.col("x.samples") + F.col("y.samples"), percent, F.exp)
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - F.col("common")
     return (
         pairs.join(sets.alias("x"), F.col("a") == F.col("x.id"))
         .join(sets.alias("y"), F.col("b") == F.col("y.id"))
+        .where(near)
         .select("a", "b", "x.shingles", "y.shingles", common.alias("common"))
         .where(100 * F.col("common") >= percent * union)
         .select("a", "b")
@@ -168,7 +174,7 @@ def _grouped(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         buckets.join(centre, "bucket").select(F.col("first").alias("a"), "b").where(F.col("a") != F.col("b")).distinct()
     )
     links = materialize(_links(stars, sets, percent), "star-links")
-    missing = materialize(_links(_outside(buckets, components(links), sets, percent), sets, percent), "other-links")
+    missing = materialize(_outside_links(buckets, components(links), sets, percent), "other-links")
     if not missing.isEmpty():
         links = links.union(missing)
 
@@ -182,12 +188,12 @@ def _grouped(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     )
 
 
-def _outside(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs between a bucket's largest component and its other members,
-    and among those others, each pair in one of its buckets only.
+def _outside_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between a bucket's largest component and its other members, and among those
+    others: enough of them to join all components that have a link.
 
     A bucket's members are dealt into blocks of bounded size, and a task compares
-    one block's outsiders with another block by sketch."""
+    one block's outsiders with another block."""
     id_type = buckets.schema["first"].dataType.simpleString()
     labelled = buckets.join(labels, F.col("first") == F.col("node"), "left").select(
         "bucket", "first", F.coalesce("component", "first").alias("component")
@@ -196,50 +202,66 @@ def _outside(buckets: DataFrame, labels: DataFrame, sets: DataFrame, percent: in
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.sum("count").alias("members"),
-            F.count(F.lit(1)).alias("parts"),
-        )
+        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1")
     )
-    light = sets.select("id", "sketch", "samples", "bands")
-    members = labelled.join(largest, "bucket").join(light, F.col("first") == F.col("id"))
-    member = F.struct("first", "component", "samples", "sketch", "bands")
+    members = materialize(labelled.join(largest, "bucket").drop("parts"), "members")
+    sizes = sets.select("id", F.size("shingles").alias("size"))
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("size") / BLOCK_SHINGLES)
+    dealt = members.join(sizes, F.col("first") == F.col("id")).groupBy("bucket").agg(F.ceil(needed).alias("blocks"))
     blocks = (
-        members.withColumn("block", F.pmod(F.xxhash64("first"), F.ceil(F.col("members") / BLOCK_MEMBERS)))
-        .groupBy("bucket", "largest", "block")
-        .agg(F.collect_list(member).alias("all"), F.collect_list(F.when(F.col("component") != F.col("largest"), member)).alias("outside"))
+        members.join(dealt, "bucket")
+        .join(sets, F.col("first") == F.col("id"))
+        .groupBy("bucket", "largest", F.pmod(F.xxhash64("first"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("first", "component", "samples", "sketch", "bands", "shingles")).alias("all"))
     )
     blocks = materialize(blocks, "blocks")
+    outside = F.filter("all", lambda member: member["component"] != F.col("largest"))
     return (
-        blocks.where(F.size("outside") > 0)
-        .select("bucket", "largest", "outside")
+        blocks.select("bucket", "largest", outside.alias("outside"))
+        .where(F.size("outside") > 0)
         .join(blocks.select("bucket", "all"), "bucket")
-        .mapInArrow(partial(_likely_pairs, percent=percent), f"a {id_type}, b {id_type}")
+        .mapInArrow(partial(_joining_links, percent=percent), f"a {id_type}, b {id_type}")
     )
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks of a bucket whose odd sketches allow the similarity."""
+def _joining_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links from the outsiders of one block to another block of the bucket, without those
+    between members that earlier links have joined."""
     for batch in batches:
         for i in range(batch.num_rows):
             bucket, largest = batch.column("bucket")[i].as_py(), batch.column("largest")[i].as_py()
-            (a, a_part, a_samples, a_sketch, a_bands), (b, b_part, b_samples, b_sketch, b_bands) = (
-                _members(batch.column(side)[i].values) for side in ("outside", "all")
-            )
+            outside, block = batch.column("outside")[i].values, batch.column("all")[i].values
+            a, a_part, a_samples, a_sketch, a_bands = _members(outside)
+            b, b_part, b_samples, b_sketch, b_bands = _members(block)
+            central = b_part == largest
             for j in range(len(a)):
                 near = np.bitwise_count((b_sketch ^ a_sketch[j]).view(np.uint64)).sum(axis=1) <= _most_differing(a_samples[j] + b_samples, percent)
-                near &= (b_part != a_part[j]) & ((b_part == largest) | (b > a[j]))
-                hits = np.flatnonzero(near)
+                hits = np.flatnonzero(near & (b_part != a_part[j]) & (central | (b > a[j])))
                 shared = b_bands[hits] == a_bands[j]
                 hits = hits[b_bands[hits, shared.argmax(axis=1)] == bucket]  # each pair in its first bucket only
-                if len(hits):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(a[j], len(hits))), pa.array(b[hits])], ["a", "b"])
+                linked = hits[_similar(outside.field("shingles")[j].values, block.field("shingles").take(pa.array(hits)), percent)]
+                parts, first = np.unique(b_part[linked], return_index=True)
+                if len(parts):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(a[j], len(parts))), pa.array(b[linked[first]])], ["a", "b"])
+                    joined = a_part[j]
+                    a_part[np.isin(a_part, parts)] = joined
+                    b_part[np.isin(b_part, parts)] = joined
+
+
+def _similar(shingles: pa.Array, others: pa.ListArray, percent: int) -> np.ndarray:
+    """Which of the non-empty sets ``others`` are similar enough to ``shingles``."""
+    if len(others) == 0:
+        return np.empty(0, dtype=bool)
+    own, flat = (np.asarray(s).view(np.uint64) for s in (shingles, others.flatten()))
+    sizes = np.asarray(others.value_lengths())
+    found = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+    common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(own) + sizes - common)
 
 
 def _members(block: pa.StructArray) -> list[np.ndarray]:
-    plain = [block.field(name).to_numpy(zero_copy_only=False) for name in ("first", "component", "samples")]
+    plain = [np.array(block.field(name).to_numpy(zero_copy_only=False)) for name in ("first", "component", "samples")]
     return plain + [block.field(name).flatten().to_numpy().reshape(len(block), -1) for name in ("sketch", "bands")]
 
 

@@ -65,10 +65,38 @@ def test_sketches_keep_pairs_at_the_threshold(percent, size):
         apart = random_sets.permutation(size)[: size * (100 - percent) // 100]
         blocks = []
         for i, left_out in enumerate((apart[::2], apart[1::2])):
-            sketch, samples = near_duplicates._odd_sketch(np.delete(union, left_out))
-            blocks.append([[{"first": i, "component": i, "samples": samples, "sketch": sketch.tolist(), "bands": [7]}]])
+            own = np.delete(union, left_out)
+            sketch, samples = near_duplicates._odd_sketch(own)
+            member = {"first": i, "component": i, "samples": samples, "sketch": sketch.tolist(), "bands": [7], "shingles": own.view(np.int64).tolist()}
+            blocks.append([[member]])
         batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([1]), *map(pa.array, blocks)], ["bucket", "largest", "outside", "all"])
-        assert [b.to_pylist() for b in near_duplicates._likely_pairs([batch], percent)] == [[{"a": 0, "b": 1}]]
+        assert [b.to_pylist() for b in near_duplicates._joining_links([batch], percent)] == [[{"a": 0, "b": 1}]]
+
+
+@pytest.mark.parametrize("block", [4, 1024])
+def test_a_group_of_copies_is_joined_by_few_links(block, monkeypatch, spark):
+    """Chains of texts that drift apart word by word: the components of a brute-force
+    comparison, whatever the size of the blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 9000, 200)
+    texts, sets = [], []
+    for i in range(120):
+        if i % 30 == 0:
+            words = base.copy()
+            words[i // 30 :: 20] = i
+        words[rng.integers(200)] = 9000 + i
+        texts.append(" ".join(map(str, words)))
+        sets.append(shingles(texts[-1], 3))
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    got = near_duplicates.near_duplicates(table(spark, texts), percent=85, shingle_words=3).collect()
+    assert [r.component_id for r in sorted(got)] == group
 
 
 def test_packing_places_every_token_once(spark):
