@@ -212,17 +212,15 @@ def _outside_links(buckets: DataFrame, labels: DataFrame, sets: DataFrame, perce
     blocks = (
         members.join(dealt, "bucket")
         .join(sets, F.col("first") == F.col("id"))
-        .groupBy("bucket", "largest", F.pmod(F.xxhash64("first"), "blocks").alias("block"))
+        .groupBy("bucket", "largest", "blocks", F.pmod(F.xxhash64("first"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("first", "component", "samples", "sketch", "bands", "shingles")).alias("all"))
     )
     blocks = materialize(blocks, "blocks")
-    outside = F.filter("all", lambda member: member["component"] != F.col("largest"))
-    return (
-        blocks.select("bucket", "largest", outside.alias("outside"))
-        .where(F.size("outside") > 0)
-        .join(blocks.select("bucket", "all"), "bucket")
-        .mapInArrow(partial(_joining_links, percent=percent), f"a {id_type}, b {id_type}")
-    )
+    outside = F.filter("all", lambda member: member["component"] != F.col("largest")).alias("outside")
+    alone = blocks.where("blocks = 1").select("bucket", "largest", outside, "all")
+    several = blocks.where("blocks > 1")
+    paired = several.select("bucket", "largest", outside).where(F.size("outside") > 0).join(several.select("bucket", "all"), "bucket")
+    return alone.union(paired).mapInArrow(partial(_joining_links, percent=percent), f"a {id_type}, b {id_type}")
 
 
 def _joining_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
