@@ -10,9 +10,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from marketledger.plans import baskets, forecast, sales_fact
+from marketledger.plans import baskets, forecast, reconciliation, refund_timing, sales_cube, sales_fact
 from marketledger.sources.logs import SalesTables
-from marketledger.sources.schemas import PRODUCT_ITEM_SCHEMA
+from marketledger.sources.schemas import PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA
 
 from conftest import data_dir, rows_of
 
@@ -83,3 +83,34 @@ def test_forecast_sees_nothing_of_its_fold(spark):
     item = t.product_item.withColumn("purchase_value", F.when(later, F.lit(Decimal("1000000.00"))).otherwise(F.col("purchase_value")))
     history = t.gmv_history.where(F.col("transaction_date") < F.lit(first))
     assert forecasts(item, history) == forecasts(t.product_item, t.gmv_history)
+
+
+def test_differences_lead_from_gmv_to_revenue(spark):
+    rows = reconciliation.gmv_revenue_reconciliation_job(spark, data_dir("odd")).collect()
+    assert rows and any(r.other_month for r in rows)
+    for r in rows:
+        assert r.gmv + r.gmv_versions + r.not_approved + r.other_lines + r.other_month + r.revenue_versions == r.revenue
+
+
+def test_every_level_of_the_cube_adds_up(spark):
+    cells = sales_cube.sales_cube_job(spark, data_dir("odd")).collect()
+    total = next(r for r in cells if not (r.by_month or r.by_producer or r.by_subsidiary))
+    levels = {(r.by_month, r.by_producer, r.by_subsidiary) for r in cells}
+    assert len(levels) == 8
+    for level in levels:
+        own = [r for r in cells if (r.by_month, r.by_producer, r.by_subsidiary) == level]
+        assert sum(r.purchases for r in own) == total.purchases
+        assert sum(r.sales_value or 0 for r in own) == total.sales_value
+        assert max(r.buyers for r in own) <= total.buyers <= sum(r.buyers for r in own)
+
+
+def test_refunds_are_weighed_by_the_purchases_still_watched(spark):
+    """Made-up purchases: one taken back after a day, one after three, one bought later."""
+    start = dt.datetime(2023, 1, 1)
+    steps = [(1, 0, "APROVADA"), (1, 1, "CHARGEBACK"), (2, 0, "APROVADA"), (2, 3, "REEMBOLSADA"), (3, 2, "APROVADA"), (4, 3, "REEMBOLSADA"), (2, 3, "REEMBOLSADA")]
+    log = []
+    for purchase, day, status in steps:
+        values = {"transaction_datetime": start + dt.timedelta(days=day), "purchase_id": purchase, "purchase_status": status}
+        log.append(tuple(values.get(name) for name in PURCHASE_SCHEMA.names))
+    got = refund_timing.refund_timing(spark.createDataFrame(log, PURCHASE_SCHEMA)).collect()
+    assert [(r.age_days, r.at_risk, r.taken_back, round(r.share_taken_back, 9)) for r in sorted(got)] == [(1, 3, 1, round(1 / 3, 9)), (3, 1, 1, 1.0)]
