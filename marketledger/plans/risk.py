@@ -24,11 +24,10 @@ collects data on the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import APPROVED, REVERSED_STATUSES, status_is
@@ -151,6 +150,20 @@ def with_producer_rate(features: DataFrame, known: DataFrame, rows_in_known: boo
     )
 
 
+def reversal_probability(model: PipelineModel) -> Column:
+    """The fitted model as arithmetic over the feature columns.
+
+    The scores are returned as an open plan. One that calls the model's own functions
+    would carry the model with its training summary to every task, which can't always
+    be serialised."""
+    _, scaler, regression = model.stages
+    margin = F.lit(float(regression.intercept))
+    for name, weight, spread in zip(FEATURES, regression.coefficients, scaler.std):
+        if spread > 0:
+            margin = margin + F.col(name) * F.lit(float(weight / spread))
+    return 1 / (1 + F.exp(-margin))
+
+
 def train_and_score(features: DataFrame):
     """Fit on known outcomes; return (model, scored newly approved purchases)."""
     known = features.where(F.col("label").isNotNull())
@@ -168,11 +181,7 @@ def train_and_score(features: DataFrame):
     )
     model = pipeline.fit(train)
     fresh = enriched.where(F.col("newly_approved"))
-    scored = model.transform(fresh).select(
-        "purchase_id",
-        "producer_id",
-        vector_to_array("probability").getItem(1).alias("refund_probability"),
-    )
+    scored = fresh.select("purchase_id", "producer_id", reversal_probability(model).alias("refund_probability"))
     return model, scored
 
 

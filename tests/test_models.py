@@ -115,6 +115,16 @@ def planted_logs(spark):
     )
 
 
+def test_risk_scores_are_plain_arithmetic(spark):
+    features = risk.purchase_features(*planted_logs(spark))
+    model, scored = risk.train_and_score(features)
+    assert "UDF" not in scored._jdf.queryExecution().toString()
+    known = features.where(F.col("label").isNotNull())
+    rows = risk.with_producer_rate(features, known).where("newly_approved")
+    expected = {r.purchase_id: r.probability[1] for r in model.transform(rows).collect()}
+    assert {r.purchase_id: r.refund_probability for r in scored.collect()} == pytest.approx(expected)
+
+
 def test_risk_model_learns_a_planted_effect(spark):
     p, i, e = planted_logs(spark)
     features = risk.purchase_features(p, i, e)
