@@ -199,6 +199,9 @@ GMV_VERSION_INFLATION_SQL = (
 # ---- merge-maintained current state -----------------------------------------------
 
 
+WRITERS_PER_BUCKET = 8  # by ranges of ids, known without looking at the rows first
+
+
 def current_state(spark: SparkSession, root: str, schema=PURCHASE_SCHEMA) -> DataFrame:
     """The current-state table at ``root``: every bucket in its newest complete
     version. A missing location is an empty table."""
@@ -227,13 +230,15 @@ def merge_latest(
     file: a merge that stops before that changes nothing. Applying the same
     batch again picks the same rows. Several tasks write a large bucket.
     """
-    candidates = latest_per_key(batch, key).withColumn("bucket", F.floor(F.col(key) / keys_per_bucket))
-    touched = candidates.select("bucket").distinct()
+    bucket = F.floor(F.col(key) / keys_per_bucket).alias("bucket")
+    candidates = latest_per_key(batch, key).select("*", bucket)
+    touched = batch.where(F.col(key).isNotNull()).select(bucket).distinct()
     stored = _newest_buckets(spark, root, batch.schema).join(touched, "bucket", "left_semi")
     merged = latest_per_key(stored.unionByName(candidates), key)
     version = uuid.uuid4().hex
     number = (_versions(spark, root).agg(F.max("number")).first()[0] or 0) + 1
-    merged.withColumn("version", F.lit(version)).repartitionByRange(key).write.mode("append").partitionBy("version", "bucket").parquet(f"{root}/rows")
+    part = F.floor(F.col(key) * WRITERS_PER_BUCKET / keys_per_bucket)
+    merged.withColumn("version", F.lit(version)).repartition(part).write.mode("append").partitionBy("version", "bucket").parquet(f"{root}/rows")
     listed = touched.select("bucket", F.lit(version).alias("version"), F.lit(number).cast("long").alias("number"))
     listed.coalesce(1).write.mode("append").parquet(f"{root}/versions")
 
