@@ -29,8 +29,9 @@ PIECE_TOKENS = 512
 END_ID = 2
 ROWS_PER_BLOCK = 8192
 ROUNDS_PER_BLOCK = 64
-CACHE_BITS = 21
-CACHED_IDS = 1 << 24
+CACHE_BITS = 18
+CACHED_IDS = 1 << 21
+ROWS_PER_CALL = 100
 
 
 class WordIds:
@@ -106,10 +107,9 @@ def encode(texts: list[bytes | None], path: str) -> list[np.ndarray]:
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = text_bytes(batch)
-        for i in range(0, len(texts), 500):
-            ids = encode(texts[i : i + 500], path)
-            part = batch.slice(i, 500)
+        for i in range(0, len(batch), ROWS_PER_CALL):
+            part = batch.slice(i, ROWS_PER_CALL)
+            ids = encode(text_bytes(part), path)
             columns = [pa.array([len(x) for x in ids], pa.int64()), pa.array([_packed(x) for x in ids], pa.binary())]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), part.column(2), *columns], ["doc_id", "source", "row", "n", "ids"])
 

@@ -19,7 +19,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17  # bytes hashed together; eight times as much is held for them
 
 
 @lru_cache(maxsize=2)
