@@ -14,6 +14,7 @@ import pyarrow.fs
 import pytest
 
 from marketledger.llm import decontamination, fingerprints, language_model, near_duplicates, packing, passages, quality, sharding, toxicity, warc
+from marketledger.llm.text import document_words
 from marketledger.session import fresh_location
 
 # Made-up words: every test text is drawn from them.
@@ -364,3 +365,25 @@ def test_fingerprints(spark):
         assert 0 <= r.near_next <= 1 and (r.fingerprint == "") == (not texts[i].split(None))
     n = len(ODD)
     assert got[n].fingerprint == got[n + 2].fingerprint and 0.2 < got[n].near_edited < 0.6 and got[n].near_next == 0
+
+
+def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
+    """Each made-up text has its own size, so a document left out changes the mean."""
+    rows = [(i, prose(i, 20 + i), i % 3 > 0) for i in range(200)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(5)
+    labels = spark.createDataFrame([(r[0], int(r[2])) for r in rows], "doc_id long, quality int")
+    seen = []
+    fit = quality.fit_ranking
+    monkeypatch.setattr(quality, "fit_ranking", lambda rows: seen.append(rows.count()) or fit(rows))
+    ranking = quality.train(docs, labels, (4, 2))
+    kept = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 4 != 2]
+    assert seen == [len(kept)]
+    assert ranking.mean[0] == pytest.approx(np.mean([np.log1p(20 + r[0]) for r in kept]))
+
+
+def test_contamination_search_keeps_rows_small():
+    """A made-up text that repeats one benchmark item throughout gives one row for it."""
+    item = next(iter(document_words([prose(1, 60).encode()])))
+    index = decontamination.SeedIndex([item, next(iter(document_words([prose(2, 40).encode()])))])
+    assert list(index.find(np.tile(item, 2000), 0.5)) == [(0, 60, 60, 0)]
+    assert list(index.find(item[:20], 0.5)) == []
