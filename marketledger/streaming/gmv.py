@@ -3,18 +3,18 @@
 Both totals pair the rows of two or three logs by one key. Per key only small sums
 matter: how many rows each group has and what the items add up to. Every micro-batch
 is reduced to such partial sums and stored as ``partials/epoch=<batch id>``. The
-totals of the batch's keys are computed without and with the new partial sums, and
-the difference is added to the newest snapshot of the totals, which is stored as
-``totals/epoch=<batch id>``. Late rows are simply more rows of their key.
+partial sums of the batch's keys are paired once, as they are with and without the new
+ones, and the difference is added to the newest snapshot of the totals, which is stored
+as ``totals/epoch=<batch id>``. Late rows are simply more rows of their key.
 
 A batch that is run again after a stop reads only earlier epochs and overwrites its
-own, so it neither loses nor repeats rows. All work is aggregations and joins; a key
-with very many new rows is combined before the shuffle.
+own, so it neither loses nor repeats rows. A key with very many new rows is combined
+before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketledger.functions.columns import status_is
@@ -33,30 +33,47 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
-def paired_totals(partials: DataFrame, keys: list[str], sign: int = 1) -> DataFrame:
-    """Sums over all pairings of a key's rows, by the groups named in ``keys``.
+def changed_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """What the rows marked ``is_new`` add to the sums over all pairings of a key's rows,
+    by the groups named in ``keys``.
 
     With one group a purchase without items counts for nothing; with two, a purchase
     without items or without subsidiary counts once with NULL for what is missing.
+
+    A key has one row per batch, side and part, so its rows are few and are paired in
+    one place. Each pairing counts as it is now less as it was before.
     """
-    side = {name: partials.where(F.col("side") == name) for name in (LEFT, ITEM, RIGHT)}
-    items = _summed(side[ITEM], "key").withColumnsRenamed({"n_rows": "lines", "n_values": "values", "total": "value"})
-    pairs = _summed(side[LEFT], "key", "part").select("key", F.col("part").alias(keys[0]), F.col("n_rows").alias("copies"))
-    pairs = pairs.join(items, "key", "left" if len(keys) > 1 else "inner")
-    copies = F.lit(sign) * F.col("copies")
+    of_key, older = Window.partitionBy("key"), ~F.col("is_new")
+
+    def items(when: Column) -> Column:
+        def added(name: str) -> Column:
+            return F.coalesce(F.sum(F.when((F.col("side") == ITEM) & when, F.col(name))).over(of_key), F.lit(0))
+
+        return F.struct(added("total").cast("decimal(38,2)").alias("value"), added("n_rows").alias("lines"), added("n_values").alias("values"))
+
+    was = F.when(older, F.col("n_rows")).otherwise(0).alias("before")
+    booked = F.collect_list(F.when(F.col("side") == RIGHT, F.struct("part", F.col("n_rows").alias("now"), was))).over(of_key)
+    # A row without a key is never paired, but a purchase still counts.
+    rows = partials.where(F.col("key").isNotNull() | (F.col("side") == LEFT)).select(
+        "side", "part", F.col("n_rows").alias("now"), was, F.max("is_new").over(of_key).alias("changed"),
+        items(F.lit(True)).alias("items_now"), items(older).alias("items_before"), *([booked.alias("booked")] if len(keys) > 1 else []),
+    ).where((F.col("side") == LEFT) & F.col("changed"))
+    rows = rows.withColumnRenamed("part", keys[0])
     if len(keys) > 1:
-        right = _summed(side[RIGHT], "key", "part").select("key", F.col("part").alias(keys[1]), F.col("n_rows").alias("times"))
-        pairs = pairs.join(right, "key", "left")
-        copies = copies * F.coalesce("times", F.lit(1))
-    return _summed(
-        pairs.select(
-            *keys,
-            (copies.cast("decimal(18,0)") * F.coalesce("value", F.lit(0))).cast("decimal(38,2)").alias("total"),
-            (copies * F.coalesce("lines", F.lit(1))).alias("n_rows"),
-            (copies * F.coalesce("values", F.lit(0))).alias("n_values"),
-        ),
-        *keys,
-    )
+        missing = F.struct(F.lit(None).cast("string").alias("part"), (F.size("booked") == 0).cast("long").alias("now"), F.lit(1).cast("long").alias("before"))
+        unbooked = ~F.exists("booked", lambda b: b.before > 0)
+        rows = rows.withColumn("booking", F.explode(F.when(unbooked, F.concat("booked", F.array(missing))).otherwise(F.col("booked"))))
+        rows = rows.withColumn(keys[1], F.col("booking.part"))
+
+    def paired(at: str) -> dict[str, Column]:
+        copies, lines = F.col(at), F.col(f"items_{at}.lines")
+        if len(keys) > 1:
+            copies, lines = copies * F.col(f"booking.{at}"), F.greatest(lines, F.lit(1))
+        value = (copies.cast("decimal(18,0)") * F.col(f"items_{at}.value")).cast("decimal(38,2)")
+        return {"total": value, "n_rows": copies * lines, "n_values": copies * F.col(f"items_{at}.values")}
+
+    now, before = paired("now"), paired("before")
+    return _summed(rows.select(*keys, *[(now[c] - before[c]).alias(c) for c in now]), *keys)
 
 
 class TotalsSink:
@@ -87,14 +104,14 @@ class TotalsSink:
             F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n_rows").alias("n_rows"),
             F.sum("n_values").alias("n_values"),
         )
-        self._write(newest.withColumn("bucket", F.floor(F.col("key") / KEYS_PER_BUCKET)), "partials", epoch, "bucket")
-
-        stored = self._stored("partials", PARTIALS, epoch + 1)
-        new = stored.where(F.col("epoch") == epoch)
-        old = stored.where(F.col("epoch") < epoch).join(new.select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
-        keys = list(self.keys)
-        changes = paired_totals(old.unionByName(new), keys).unionByName(paired_totals(old, keys, -1))
-        totals = _summed(self.snapshot(epoch).drop("epoch").unionByName(changes), *keys)
+        # Rows of a bucket are brought together, so a large batch does not leave a file of each task in each bucket.
+        bucketed = newest.withColumn("bucket", F.coalesce(F.floor(F.col("key") / KEYS_PER_BUCKET), F.lit(-1))).hint("rebalance", "bucket")
+        self._write(bucketed, "partials", epoch, "bucket")
+
+        stored = self._stored("partials", PARTIALS, epoch + 1).withColumn("is_new", F.col("epoch") == epoch)
+        touched = stored.where("is_new").select("bucket").distinct()
+        changes = changed_totals(stored.join(F.broadcast(touched), "bucket", "left_semi"), list(self.keys))
+        totals = _summed(self.snapshot(epoch).drop("epoch").unionByName(changes), *self.keys)
         self._write(totals.where("n_rows > 0"), "totals", epoch)
 
     def latest(self, value_name: str) -> DataFrame:

@@ -231,3 +231,18 @@ def test_final_days_with_bounded_state(spark, scratch):
 
     run(SW.start_watermarked_gmv(spark, *folders, work, max_files_per_trigger=1))
     assert SW.watermarked_gmv_result(spark, work).count() == len(got)
+
+
+def test_a_large_batch_leaves_one_file_in_each_range_of_keys(spark, scratch, monkeypatch):
+    """Made-up rows of 40 keys in 4 ranges, summed in 8 tasks; a purchase without a key still counts."""
+    monkeypatch.setattr(SG, "KEYS_PER_BUCKET", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [row for n in range(40) for row in ((SG.LEFT, n, "2024-01-01", None), (SG.ITEM, n, None, Decimal(n)))]
+        rows += [(SG.LEFT, None, "2024-01-02", None), (SG.ITEM, None, None, Decimal(5))]
+        sink = SG.gmv_sink(spark, scratch)
+        sink(spark.createDataFrame(rows, "side string, key bigint, part string, value decimal(28,2)"), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(f"{scratch}/partials").where("key IS NOT NULL").inputFiles()) == 5
+    assert sorted(rows_of(sink.latest("daily_gmv"))) == [(D(2024, 1, 1), None, Decimal(780)), (D(2024, 1, 2), None, None)]
