@@ -103,3 +103,9 @@ def test_bridge_explains_the_whole_difference(spark):
         change[r[:2]] = change.get(r[:2], 0) - r.gmv_change
     assert not any(change.values())
     assert {r.cause for r in found} == {"added", "removed", "revalued", "moved_in", "moved_out"}
+
+
+def test_purchase_and_subsidiary_rows_are_shuffled_once(spark):
+    t = SalesTables(spark, data_dir("odd"))
+    plan = timeline._changes(t.purchase, t.product_item, t.purchase_extra_info)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(purchase_id") == 1
