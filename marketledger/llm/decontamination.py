@@ -3,97 +3,42 @@
 A mask looks at some words of a window and ignores the others, so a passage in
 which an ignored word was replaced still gets the same hash. Documents and
 benchmark items that share a hash are laid over each other at that place and
-compared word by word. That happens where the documents are read, one document
-at a time, and only what was found leaves the task.
+compared word by word. All of it is SQL expressions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from marketledger.llm.text import document_key, document_words, mix, text_bytes
+from marketledger.llm.text import document_key
 
 #: Positions that each mask looks at.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 4, 5, 6))
 SPAN = 9
 BLOCK_WORDS = 1_000_000
-COMPARED = 1 << 20  # places or words that are looked at together
-FOUND = ("item", "item_words", "shared_words", "start_word")
 
 
 def _words(text: str) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " ")), " +")
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """The hash of every mask over every whole window: one row for each mask."""
-    n = max(len(words) - SPAN + 1, 0)
-    seeds = np.empty((len(MASKS), n), dtype=np.uint64)
-    for i, mask in enumerate(MASKS):
-        seeds[i] = i
-        for k in mask:
-            seeds[i] = mix(seeds[i] + words[k : k + n])
-    return seeds
-
-
-class SeedIndex:
-    """Benchmark items by the seeds of their windows."""
-
-    def __init__(self, items: list[np.ndarray]):
-        self.items = items
-        seeds = [_seeds(item) for item in items]
-        places = [(np.full(s.size, i), np.tile(np.arange(s.shape[1]), len(MASKS))) for i, s in enumerate(seeds)]
-        flat = np.concatenate([s.ravel() for s in seeds])
-        order = np.argsort(flat, kind="stable")
-        self.item, self.at = (np.concatenate(part)[order].astype(np.int32) for part in zip(*places))
-        self.seeds, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
-
-    def find(self, words: np.ndarray, min_share: float) -> Iterator[tuple[int, int, int, int]]:
-        """``FOUND`` for the items that ``words`` hold, each at its best place. An item
-        comes again if a text shares very many seeds with the benchmark."""
-        seeds = _seeds(words)
-        slots = np.minimum(np.searchsorted(self.seeds, seeds), len(self.seeds) - 1)
-        mask, at = np.nonzero(self.seeds[slots] == seeds)
-        hits = slots[mask, at]
-        groups = np.cumsum(self.count[hits]) // COMPARED
-        for group in np.unique(groups):
-            these = groups == group
-            counts, first = self.count[hits[these]], self.first[hits[these]]
-            places = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            items, starts = self.item[places], np.repeat(at[these], counts) - self.at[places]
-            for item in np.unique(items):
-                yield from self._compare(words, int(item), np.unique(starts[items == item]), min_share)
-
-    def _compare(self, words: np.ndarray, number: int, starts: np.ndarray, min_share: float) -> Iterator[tuple[int, int, int, int]]:
-        item = self.items[number]
-        size = len(item)
-        shared = np.empty(len(starts), dtype=np.int64)
-        step = max(1, COMPARED // size)
-        for i in range(0, len(starts), step):
-            at = starts[i : i + step, None] + np.arange(size)
-            inside = (at >= 0) & (at < len(words))
-            shared[i : i + step] = ((words[np.clip(at, 0, len(words) - 1)] == item) & inside).sum(axis=1)
-        best = int(np.argmax(shared))
-        if shared[best] >= min_share * size:
-            yield number, size, int(shared[best]), int(starts[best])
-
-
-def _search(batches: Iterator[pa.RecordBatch], index: SeedIndex, min_share: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, len(batch), 500):
-            part = batch.slice(i, 500)
-            found = [(row, *match) for row, words in enumerate(document_words(text_bytes(part))) for match in index.find(words, min_share)]
-            if found:
-                rows, *columns = zip(*found)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *[pa.array(c, pa.int32()) for c in columns]], ["doc_id", *FOUND])
+def _seeds(words: str, at: Column) -> Column:
+    """The hash of every mask over the window that starts at position ``at``."""
+    return F.array(*[F.xxhash64(F.lit(i), *[F.get(words, at + k) for k in mask]) for i, mask in enumerate(MASKS)])
+
+
+def _windows(table: DataFrame, words: str, at: str) -> DataFrame:
+    """One row per mask and position at which a whole window fits."""
+    rows = table.select("*", F.posexplode(words).alias(at, "_word")).where(F.col(at) <= F.size(words) - SPAN)
+    return rows.select("*", F.posexplode(_seeds(words, F.col(at))).alias("mask", "seed")).drop("_word")
+
+
+def _seed_before(words: str, at: str) -> Column:
+    """The hash of the same mask one word earlier; NULL at the first word."""
+    return F.when(F.col(at) > 0, F.get(_seeds(words, F.col(at) - 1), F.col("mask")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -107,34 +52,44 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     reported under NULL.
 
     The documents are read once for each million words of the benchmark. Only such
-    a block of the benchmark is ever sent to the tasks, so its size is bounded, and the
+    a block of the benchmark is ever broadcast, so its size is bounded, and the
     documents are compared where they are read: only matches are shuffled.
     """
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", F.lower("text").alias("text"), F.size(_words("text")).alias("n")).where(F.col("n") >= SPAN)
-    n_words = items.agg(F.sum("n")).first()[0] or 0
+    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", _words("text").alias("item")).where(F.size("item") >= SPAN)
+    n_words = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = max(1, math.ceil(n_words / BLOCK_WORDS))
-    found = [_matches(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i), min_share) for i in range(blocks)]
+    found = [_matches(docs, items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == i), min_share) for i in range(blocks)]
     result = found[0]
     for more in found[1:]:
         result = result.union(more)
     return result
 
 
+def _places(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where ``items`` may be in the documents, with the words that are ``there``.
+
+    Of windows that match one after another only the first counts, as all lay the item
+    at the same place. A place takes along the words that the item would cover, not the
+    whole text, so a text that repeats an item throughout stays small in memory.
+    """
+    place = F.struct("number", "item_at", F.size("item").alias("n"), _seed_before("item", "item_at").alias("before"))
+    seeds = _windows(items, "item", "item_at").groupBy("seed").agg(F.collect_set(place).alias("places"))
+    words = docs.select("doc_id", _words("text").alias("words"))
+    found = _windows(words, "words", "at").join(F.broadcast(seeds), "seed").select("doc_id", "words", "at", "mask", F.explode("places").alias("place"))
+    found = found.where(F.coalesce(F.col("place.before") != _seed_before("words", "at"), F.lit(True)))
+    start = F.col("at") - F.col("place.item_at")
+    there = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("place.n") + F.least(start, F.lit(0)))
+    return found.select("doc_id", "place.number", start.alias("start_word"), there.alias("there"))
+
+
 def _matches(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
-    """The documents that hold one of ``items``, a bounded block of the benchmark."""
-    block = items.select("item_id", "text").distinct().toArrow().combine_chunks()
-    ids = docs.sparkSession.createDataFrame(
-        [(i, item) for i, item in enumerate(block["item_id"].to_pylist())], StructType([StructField("item", IntegerType()), items.schema["item_id"]])
-    )
-    schema = StructType([docs.schema["doc_id"], *[StructField(name, IntegerType()) for name in FOUND]])
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    if len(block):
-        index = SeedIndex(list(document_words(text.encode() for text in block["text"].to_pylist())))
-        matches = texts.mapInArrow(partial(_search, index=index, min_share=min_share), schema)
-    else:
-        matches = docs.sparkSession.createDataFrame([], schema)
+    items = items.distinct().withColumn("number", F.xxhash64("item_id", "item"))
+    placed = _places(docs, items).join(F.broadcast(items), "number")
+    missing = F.least(F.col("start_word"), F.lit(0))
+    in_place = F.filter("item", lambda word, i: word == F.get("there", i + missing))
     return (
-        matches.join(F.broadcast(ids), "item")
+        placed.select("doc_id", "item_id", F.size("item").alias("item_words"), F.size(in_place).alias("shared_words"), "start_word")
+        .where(F.col("shared_words") >= min_share * F.col("item_words"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("shared_words", "item_words", -F.col("start_word"))).alias("best"))
         .select("doc_id", "item_id", "best.item_words", "best.shared_words", (-F.col("best.col3")).alias("start_word"))

@@ -381,9 +381,21 @@ def test_quality_learns_from_every_labelled_document(spark, monkeypatch):
     assert ranking.mean[0] == pytest.approx(np.mean([np.log1p(20 + r[0]) for r in kept]))
 
 
-def test_contamination_search_keeps_rows_small():
+def test_contamination_search_keeps_rows_small(spark):
     """A made-up text that repeats one benchmark item throughout gives one row for it."""
-    item = next(iter(document_words([prose(1, 60).encode()])))
-    index = decontamination.SeedIndex([item, next(iter(document_words([prose(2, 40).encode()])))])
-    assert list(index.find(np.tile(item, 2000), 0.5)) == [(0, 60, 60, 0)]
-    assert list(index.find(item[:20], 0.5)) == []
+    item = prose(1, 60)
+    items = spark.createDataFrame([(0, item), (1, prose(2, 40))], "item_id int, text string")
+    docs = table(spark, [" ".join([item] * 2000), " ".join(item.split()[:20])])
+    assert [tuple(r) for r in decontamination.contaminated(docs, items).collect()] == [(0, 0, 60, 60, 0)]
+    numbered = items.select("item_id", decontamination._words("text").alias("item"), sharding.F.col("item_id").alias("number"))
+    places = decontamination._places(docs, numbered)
+    assert places.count() <= 2001 * len(decontamination.MASKS) and places.agg({"start_word": "max"}).first()[0] == 1999 * 60
+
+
+def test_benchmark_items_are_found_at_the_edges_without_python_workers(spark):
+    words = [f"word{n}" for n in range(20)]
+    benchmark = spark.createDataFrame([("item", " ".join(words))], "item_id string, text string")
+    texts = [(1, " ".join(words[6:] + ["more"] * 30)), (2, " ".join(["more"] * 30 + words[:14])), (3, " ".join(words[:9]))]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "item", 20, 14, -6), (2, "item", 20, 14, 30)]
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
