@@ -29,9 +29,10 @@ PIECE_TOKENS = 512
 END_ID = 2
 ROWS_PER_BLOCK = 8192
 ROUNDS_PER_BLOCK = 64
-CACHE_BITS = 18
-CACHED_IDS = 1 << 21
+CACHE_BITS = 20
+CACHED_IDS = 1 << 22
 ROWS_PER_CALL = 100
+WORDS_PER_TEXT = 256
 
 
 class WordIds:
@@ -65,6 +66,28 @@ class WordIds:
         self.starts, self.sizes = (np.zeros(1 << CACHE_BITS, dtype=np.int32) for _ in range(2))
         self.ids, self.used = np.zeros(CACHED_IDS, dtype="<u4"), 0
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words``, one word after another, and the number of ids of each.
+
+        Many words are encoded as one text with a marker between them, which takes less
+        time than a text for each. Words that hold the marker are encoded on their own.
+        """
+        marker = self.markers[-1].decode() if self.markers else None
+        size = WORDS_PER_TEXT if marker else 1
+        groups = [words[i : i + size] for i in range(0, len(words), size)]
+        flat, sizes = [], []
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([(marker or "").join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype="<u4")
+            between = ids == self.tokenizer.token_to_id(marker) if marker else np.zeros(len(ids), dtype=bool)
+            if between.sum() == len(group) - 1:
+                flat.append(ids[~between])
+                sizes.append(np.diff(np.flatnonzero(between), prepend=-1, append=len(ids)) - 1)
+            else:
+                alone = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                flat.append(np.fromiter(chain.from_iterable(alone), dtype="<u4"))
+                sizes.append(np.array([len(ids) for ids in alone]))
+        return np.concatenate(flat), np.concatenate(sizes)
+
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of ``text``, and for each word its first byte and number of ids."""
         if self.used > CACHED_IDS // 2:
@@ -78,13 +101,12 @@ class WordIds:
             _, one, at = np.unique(hashes[missing], return_index=True, return_inverse=True)
             new = missing[one]
             words = [text[i:j].decode() for i, j in zip(firsts[new].tolist(), ends[new].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            n = np.array([len(ids) for ids in found])
+            found, n = self._encode_words(words)
             begin = self.used + np.cumsum(n) - n
-            total = int(n.sum())
+            total = len(found)
             if self.used + total > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(total, dtype="<u4")])
-            self.ids[self.used : self.used + total] = np.fromiter(chain.from_iterable(found), dtype="<u4", count=total)
+            self.ids[self.used : self.used + total] = found
             self.used += total
             self.keys[slots[new]], self.starts[slots[new]], self.sizes[slots[new]] = hashes[new], begin, n
             starts[missing], sizes[missing] = begin[at], n[at]

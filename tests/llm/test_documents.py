@@ -232,6 +232,28 @@ def test_markers_of_the_tokenizer_are_tokens_only_as_spelt():
         assert ids.tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_unseen_words_are_encoded_together():
+    """Made-up words, some with a marker of the tokenizer inside."""
+    cache = packing.WordIds(packing.tokenizer_file())
+    tokenizer, texts = cache.tokenizer, []
+
+    class Counted:
+        token_to_id = tokenizer.token_to_id
+
+        def encode_batch_fast(self, batch, **options):
+            texts.extend(batch)
+            return tokenizer.encode_batch_fast(batch, **options)
+
+    cache.tokenizer = Counted()
+    plain = " ".join(f"wörd{i}x, {i}" for i in range(2000))
+    for text in (plain, plain.replace("1x", "<|endoftext|>y"), "one", "<|endoftext|>"):
+        ids, _, sizes = cache.encode(text.encode())
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert sizes.tolist() == [len(tokenizer.encode(word, add_special_tokens=False).ids) for word in text.split()]
+        if text is plain:
+            assert len(texts) < 100
+
+
 def test_archives_are_read_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(warc, "TASK_BYTES", 20_000)
     pages = spark.createDataFrame([(i, None, prose(i, 300) * 50) for i in range(100)], "page_id long, url string, html string")
