@@ -54,14 +54,25 @@ def start_watermarked_gmv(
     lateness_days: int = 7,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Start the query. Its final days go to ``work_dir/days``, its state to
-    ``work_dir/checkpoint``; started again there, it goes on where it stopped."""
+    ``work_dir/checkpoint``; started again there, it goes on where it stopped.
+
+    Each of the ``state_partitions`` keeps nine stores and every micro-batch writes files
+    for all of them, so there is one partition per core unless told otherwise. The number
+    of the first start holds for later ones."""
     folders = ((purchase_dir, PURCHASE_SCHEMA), (item_dir, PRODUCT_ITEM_SCHEMA), (extra_dir, PURCHASE_EXTRA_INFO_SCHEMA))
     logs = [read_log_stream(spark, folder, schema, max_files_per_trigger) for folder, schema in folders]
     writer = final_days(*logs, lateness_days).writeStream.format("parquet").outputMode("append")
     writer = writer.option("path", f"{work_dir}/days").option("checkpointLocation", f"{work_dir}/checkpoint")
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def watermarked_gmv_result(spark: SparkSession, work_dir: str) -> DataFrame:

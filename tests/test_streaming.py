@@ -233,6 +233,16 @@ def test_final_days_with_bounded_state(spark, scratch):
     assert SW.watermarked_gmv_result(spark, work).count() == len(got)
 
 
+def test_state_has_one_partition_per_core(spark, scratch):
+    folders, partitions = staged(spark, os.path.join(scratch, "logs"), n=1), spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    assert cores != int(partitions)
+    query = SW.start_watermarked_gmv(spark, *folders, os.path.join(scratch, "work"))
+    run(query)
+    assert {state.numShufflePartitions for p in query.recentProgress for state in p.stateOperators} == {cores}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_a_large_batch_leaves_one_file_in_each_range_of_keys(spark, scratch, monkeypatch):
     """Made-up rows of 40 keys in 4 ranges, summed in 8 tasks; a purchase without a key still counts."""
     monkeypatch.setattr(SG, "KEYS_PER_BUCKET", 10)
