gmv_change_feed: move and sort the changes of a purchase once

Symptom: the feed spilled while it put the changes of purchases in order. Each task sorted the same wide rows several times, and Spark computed them twice, once only to sample bounds for a table-wide sort.
Evidence: over tenfold sf0.1 (0.10 GB) with memory and split sizes cut to a tenth, to stand for 1 GB, an event log of all steps before the batches are written shows 259 MB of spill, 212 MB of it in the two runs of that one aggregation.
Fix: changes are dealt out by purchase once, and the aggregation, running values and period ends all use that order. Only purchases that hold more rows than an even partition are cut into slices of time; one scan of ids and instants finds them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2566 -> 2148 s, shuffle 6.47 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.37 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 1040 -> 605 MB; at 6 GB of input CPU 7952 -> 5540 s, shuffle 39.03 -> 22.75 GB, spill 0.68 -> 0.00 GB, read 16.74 -> 13.47 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 2614 -> 2074 s, shuffle 6.44 -> 3.75 GB, spill 0.07 -> 0.00 GB, read 2.88 -> 2.36 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 1040 -> 605 MB.

@@ -1,14 +1,15 @@
 """Running values within a key, for keys of any size.
 
-A window per key moves all rows of a key into one task. Here the rows are sorted by
-key and time over the whole table, so a busy key spans several slices of it, and the
-values reached at the end of each slice are carried into the next ones. What is carried
-is one row per slice.
+A window per key moves all rows of a key into one task. That is fine for all but the few
+keys that hold a large share of the rows. Those are cut into slices of time, and the
+values reached in the earlier slices are carried into the next ones. What is carried is
+one row per large key and slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,51 +18,86 @@ from marketledger.session import materialize
 
 SLICE = "_slice"
 CARRIED = "_carried"
+# The frequency sketch errs by a few rows in as many as it has places, so it needs several per key sought.
+SKETCH_PLACES = 20
+# Rank error of the slices' bounds: one in so many rows.
+BOUND_ACCURACY = 10_000
 
 
-def running_within_key(df: DataFrame, key: str, time: str, latest: Sequence[str], sums: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Slices:
+    """The keys that are cut into slices of time, and the instants at which they are cut."""
+
+    large: tuple = ()
+    cuts: tuple = ()
+
+    def deal_out(self, df: DataFrame, key: str, time: str) -> DataFrame:
+        """``df`` with all rows of a key in one partition, or for large keys those of a slice.
+
+        Only if there are large keys comes the column ``_slice``, NULL for all others."""
+        if not self.large:
+            return df.repartition(key)
+        cuts = F.array(*[F.lit(str(cut)) for cut in self.cuts]).cast(f"array<{dict(df.dtypes)[time]}>")
+        passed = F.size(F.filter(cuts, lambda cut: cut <= F.col(time)))
+        return df.withColumn(SLICE, F.when(F.col(key).isin(*self.large), passed)).repartition(key, SLICE)
+
+
+def slice_of(df: DataFrame, key: str) -> list[str]:
+    """The columns whose rows :meth:`Slices.deal_out` keeps together in ``df``."""
+    return [c for c in (key, SLICE) if c in df.columns]
+
+
+def time_slices(rows: DataFrame, key: str, time: str) -> Slices:
+    """Slices that keep any ``key`` of ``rows`` from being much larger than an even shuffle partition."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(parts), F.lit(max(10_000, SKETCH_PLACES * parts)))
+    bounds = F.percentile_approx(time, [n / parts for n in range(1, parts)] or [0.5], BOUND_ACCURACY)
+    found = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).agg(F.count(F.lit(1)).alias("rows"), frequent.alias("frequent"), bounds.alias("bounds")).first()
+    large = tuple(k["item"] for k in found.frequent or () if k["count"] * parts > found.rows)
+    return Slices(large, tuple(sorted(set(found.bounds)))) if large else Slices()
+
+
+def running_within_key(df: DataFrame, key: str, time: str, latest: Sequence[str], sums: Sequence[str], slices: Slices | None = None) -> DataFrame:
     """Turn the columns ``latest`` into their newest non-NULL value so far and ``sums``
     into running sums, both per ``key`` in the order of ``time``.
 
-    ``df`` has one row per key and time. Two columns come with the result: ``_slice``, and
-    ``_carried`` with the same values at the end of the slice before where the key began
-    there, else NULL.
+    ``df`` has one row per key and time; with ``slices`` it is dealt out by them already.
+    The column ``_carried`` comes with the result: the same values at the end of the slice
+    before where the key began there, else NULL.
     """
-    rows = materialize(df.orderBy(key, time).withColumn(SLICE, F.spark_partition_id()), "sorted-by-key")
-    keys = rows.groupBy(SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct(time, c)))[c].alias(c) for c in latest]
-    ends = (
-        rows.join(F.broadcast(keys), SLICE)
-        .where(F.col(key) == F.col("_last"))
-        .groupBy(SLICE, "_first", "_last")
-        .agg(*newest, *[F.sum(c).alias(c) for c in sums])
-    )
+    if slices is None:
+        df = time_slices(df, key, time).deal_out(df, key, time)
+    sliced = SLICE in df.columns
+    rows = materialize(df, "large-keys") if sliced else df  # without slices it is used once
 
     def so_far(window) -> list:
         return [F.last(c, ignorenulls=True).over(window).alias(c) for c in latest] + [F.sum(c).over(window).alias(c) for c in sums]
 
-    # One row per slice, so these two windows are small whatever the table holds.
-    reached = ends.select(SLICE, "_first", F.struct("_last", *so_far(Window.partitionBy("_last").orderBy(SLICE))).alias("_end"))
-    before = F.lag("_end").over(Window.orderBy(SLICE))
-    carried = reached.withColumn("_end", before).select(SLICE, F.col("_end._last").alias("_from"), F.col("_end").alias(CARRIED))
-
-    inside = Window.partitionBy(SLICE, key).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(*slice_of(rows, key)).orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     others = [c for c in rows.columns if c not in (*latest, *sums)]
-    goes_on = F.when(F.col("_from") == F.col(key), F.col(CARRIED)).alias(CARRIED)
-    out = rows.select(*others, *so_far(inside)).join(F.broadcast(carried), SLICE).select(*others, *latest, *sums, goes_on)
+    out = rows.select(*others, *so_far(inside))
+    if not sliced:
+        return out.withColumn(CARRIED, F.lit(None).cast(out.select(F.struct(*latest, *sums)).schema[0].dataType))
+
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct(time, c)))[c].alias(c) for c in latest]
+    ends = rows.where(F.col(SLICE).isNotNull()).groupBy(key, SLICE).agg(*newest, *[F.sum(c).alias(c) for c in sums])
+    # One row per slice, so no key is large here.
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(key, SLICE, F.when(F.count(F.lit(1)).over(earlier) > 0, F.struct(*so_far(earlier))).alias(CARRIED))
     added = [F.coalesce(F.col(c), F.col(f"{CARRIED}.{c}")).alias(c) for c in latest]
     added += [(F.col(c) + F.coalesce(F.col(f"{CARRIED}.{c}"), F.lit(0))).alias(c) for c in sums]
-    return out.select(*others, *added, CARRIED)
+    return out.join(carried, [key, SLICE], "left").select(*others, *added, CARRIED)
 
 
 def next_within_key(df: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Add ``name``: the next ``time`` of the same ``key``, NULL for its last row.
 
-    ``df`` is a stored table whose column ``_slice`` tells the slices of
-    :func:`running_within_key`; the column is dropped.
+    ``df`` has the slices of :func:`running_within_key`; their column is dropped.
     """
-    first = F.min(F.struct(F.col(key).alias("key"), F.col(time).alias("time")))
-    later = df.groupBy(SLICE).agg(first.alias("_next")).select(SLICE, F.lead("_next").over(Window.orderBy(SLICE)).alias("_next"))
-    inside = F.lead(time).over(Window.partitionBy(SLICE, key).orderBy(time))
-    beyond = F.when(F.col("_next.key") == F.col(key), F.col("_next.time"))
-    return df.withColumn(name, inside).join(F.broadcast(later), SLICE).withColumn(name, F.coalesce(name, beyond)).drop(SLICE, "_next")
+    inside = F.lead(time).over(Window.partitionBy(*slice_of(df, key)).orderBy(time))
+    if SLICE not in df.columns:
+        return df.withColumn(name, inside)
+    rows = materialize(df, "large-keys")
+    starts = rows.where(F.col(SLICE).isNotNull()).groupBy(key, SLICE).agg(F.min(time).alias("_next"))
+    later = starts.withColumn("_next", F.lead("_next").over(Window.partitionBy(key).orderBy(SLICE)))
+    return rows.withColumn(name, inside).join(later, [key, SLICE], "left").select(*[c for c in df.columns if c != SLICE], F.coalesce(name, "_next").alias(name))

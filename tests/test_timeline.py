@@ -7,8 +7,9 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketledger.operators.running import CARRIED, SLICE, next_within_key, running_within_key
+from marketledger.operators.running import CARRIED, SLICE, Slices, next_within_key, running_within_key
 from marketledger.plans import timeline, versions
 from marketledger.session import materialize
 from marketledger.sources.logs import SalesTables
@@ -109,3 +110,28 @@ def test_purchase_and_subsidiary_rows_are_shuffled_once(spark):
     t = SalesTables(spark, data_dir("odd"))
     plan = timeline._changes(t.purchase, t.product_item, t.purchase_extra_info)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(purchase_id") == 1
+
+
+def test_rows_of_a_purchase_are_moved_and_sorted_once(spark):
+    t = SalesTables(spark, data_dir("odd"))
+    periods = timeline.purchase_timeline(t.purchase, t.product_item, t.purchase_extra_info, Slices())
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(purchase_id") == 1
+    assert plan.count("Sort [purchase_id") == 1
+
+
+def test_slices_of_a_large_purchase_change_nothing(spark):
+    """One purchase takes a fifth of all rows, others have no id or no instant."""
+    t = SalesTables(spark, data_dir("odd"))
+
+    def uneven(log):
+        part = F.pmod(F.xxhash64(*log.columns), F.lit(50))
+        log = log.withColumn("transaction_datetime", F.when(part != 49, F.col("transaction_datetime")))
+        return log.withColumn("purchase_id", F.when(part < 10, 7).when(part != 48, F.col("purchase_id"))).cache()
+
+    logs = [uneven(log) for log in (t.purchase, t.product_item, t.purchase_extra_info)]
+    slices = timeline.purchase_slices(*logs)
+    assert slices.large == (7,) and len(slices.cuts) > 2
+    whole, cut = (rows_of(timeline.purchase_timeline(*logs, s)) for s in (Slices(), slices))
+    assert len([r for r in cut if r[0] == 7]) > 100
+    assert sorted(cut, key=str) == sorted(whole, key=str)
