purchase_timeline: read each log once to build the periods

Symptom: the query read far more rows than its logs hold. Item rows were sorted over the whole table, stored and read twice to find each line's earlier version, and the changes of purchases were stored and read three times, their starts twice.
Evidence: over tenfold sf0.1 (0.10 GB, 6.1 million log rows) Spark's event log counts 46,679,036 rows read and 812 MB shuffled.
Fix: item rows are dealt out by line once, which serves both finding one version per instant and the version before it. The table-wide sort stays for lines that hold more rows than an even partition. Large lines and purchases are found in one scan of ids and instants. The changes of purchases already stay in one place since the commit before this one, and its share is in these figures.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1724 -> 992 s, shuffle 8.32 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 2.84 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 7770 -> 4417 s, shuffle 50.22 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 37.70 -> 17.51 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 1656 -> 960 s, shuffle 8.33 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 2.83 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -47,14 +47,16 @@ def slice_of(df: DataFrame, key: str) -> list[str]:
     return [c for c in (key, SLICE) if c in df.columns]
 
 
-def time_slices(rows: DataFrame, key: str, time: str) -> Slices:
-    """Slices that keep any ``key`` of ``rows`` from being much larger than an even shuffle partition."""
+def time_slices(rows: DataFrame, keys: Sequence[str], time: str) -> dict[str, Slices]:
+    """For each of ``keys``, slices that keep any value of it from being much larger than
+    an even shuffle partition. All come from one pass over ``rows``."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(parts), F.lit(max(10_000, SKETCH_PLACES * parts)))
+    size = F.lit(parts), F.lit(max(10_000, SKETCH_PLACES * parts))
+    frequent = [F.struct(F.count(key).alias("rows"), F.call_function("approx_top_k", F.col(key), *size).alias("top")).alias(key) for key in keys]
     bounds = F.percentile_approx(time, [n / parts for n in range(1, parts)] or [0.5], BOUND_ACCURACY)
-    found = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).agg(F.count(F.lit(1)).alias("rows"), frequent.alias("frequent"), bounds.alias("bounds")).first()
-    large = tuple(k["item"] for k in found.frequent or () if k["count"] * parts > found.rows)
-    return Slices(large, tuple(sorted(set(found.bounds)))) if large else Slices()
+    found = rows.where(F.col(time).isNotNull()).agg(*frequent, bounds.alias("_bounds")).first()
+    large = {key: tuple(k["item"] for k in found[key].top or () if k["item"] is not None and k["count"] * parts > found[key].rows) for key in keys}
+    return {key: Slices(large[key], tuple(sorted(set(found["_bounds"])))) if large[key] else Slices() for key in keys}
 
 
 def running_within_key(df: DataFrame, key: str, time: str, latest: Sequence[str], sums: Sequence[str], slices: Slices | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def running_within_key(df: DataFrame, key: str, time: str, latest: Sequence[str]
     before where the key began there, else NULL.
     """
     if slices is None:
-        df = time_slices(df, key, time).deal_out(df, key, time)
+        df = time_slices(df, [key], time)[key].deal_out(df, key, time)
     sliced = SLICE in df.columns
     rows = materialize(df, "large-keys") if sliced else df  # without slices it is used once
 

@@ -53,28 +53,33 @@ def first_and_latest(
 
 
 def previous_within_key(
-    df: DataFrame, key: str, order: Sequence[str], value: str, previous_col: str, first_col: str
+    df: DataFrame, key: str, order: Sequence[str], value: str, previous_col: str, first_col: str, large_keys: bool = True
 ) -> DataFrame:
     """Add the ``value`` of the previous row of the same ``key`` in ``order``
     (``previous_col``) and whether the row is its key's first (``first_col``).
 
-    A window partitioned by ``key`` would move all rows of a key into one
-    task. Instead the rows are sorted globally by (key, order), which range
-    partitions them so a key with many rows spans several tasks, and the
-    sorted table is written with its partition id. Inside a partition the
-    previous row is a window over (partition, key). The first row of a key in
-    a partition takes the last row of the previous non-empty partition when
-    that row has the same key; those last rows form a table of one row per
-    partition, so it is bounded by the partition count whatever the data.
+    A window partitioned by ``key`` moves all rows of a key into one task, so
+    it is taken only without ``large_keys``. Else the rows are sorted globally
+    by (key, order), which range partitions them so a key with many rows spans
+    several tasks, and the sorted table is written with its partition id.
+    Inside a partition the previous row is a window over (partition, key). The
+    first row of a key in a partition takes the last row of the previous
+    non-empty partition when that row has the same key; those last rows form a
+    table of one row per partition, so it is bounded by the partition count
+    whatever the data.
 
     ``order`` must be the columns that order rows within a key, ascending,
     NULLs first; rows equal in all of them may come in either order.
     """
     from marketledger.session import materialize
 
-    ordered = [F.col(key), *[F.col(c).asc_nulls_first() for c in order]]
+    by_order = [F.col(c).asc_nulls_first() for c in order]
+    if not large_keys:
+        w = Window.partitionBy(key).orderBy(*by_order)
+        return df.withColumns({previous_col: F.lag(value).over(w), first_col: F.row_number().over(w) == 1})
+    ordered = [F.col(key), *by_order]
     sorted_df = materialize(df.orderBy(*ordered).withColumn("_part", F.spark_partition_id()), "sorted-by-key")
-    w = Window.partitionBy("_part", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy("_part", key).orderBy(*by_order)
     # Struct comparison is field by field with NULLs first, matching the sort.
     last_row = F.struct(F.col(key).alias("k"), *[F.col(c) for c in order], F.col(value).alias("_value"))
     boundaries = sorted_df.groupBy("_part").agg(F.max(last_row).alias("_last"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketledger.operators.versions import VERSION_TIME
-from marketledger.plans.timeline import DAY, purchase_slices, purchase_timeline
+from marketledger.plans.timeline import DAY, purchase_timeline, timeline_slices
 from marketledger.session import materialize, read_stored
 from marketledger.sources.schemas import MONEY_SUM
 
@@ -39,7 +39,7 @@ def gmv_changes(purchase: DataFrame, product_item: DataFrame, extra: DataFrame)
     is ``insert``, ``delete`` or ``update``; a NULL value differs from any other.
     """
     newest = newest_by_batch(purchase, "purchase_id"), newest_by_batch(product_item, "prod_item_id"), newest_by_batch(extra, "purchase_id")
-    periods = purchase_timeline(*newest, slices=purchase_slices(purchase, product_item, extra))
+    periods = purchase_timeline(*newest, slices=timeline_slices(purchase, product_item, extra))
     ends = F.explode(F.array(*[F.struct(F.col(at).cast("date").alias(BATCH), F.lit(sign).alias("sign")) for at, sign in (("valid_from", 1), ("valid_to", -1))]))
     signed = periods.where(F.col("release_date").isNotNull()).select(DAY, "subsidiary", "purchase_value", ends.alias("end"))
     sign, value = F.col("end.sign"), F.col("purchase_value")

@@ -16,6 +16,8 @@ from marketledger.sources.logs import SalesTables
 
 from conftest import data_dir, rows_of
 
+EVEN = {"purchase_id": Slices(), "prod_item_id": Slices()}
+
 
 @pytest.fixture
 def many_slices(spark):
@@ -114,24 +116,38 @@ def test_purchase_and_subsidiary_rows_are_shuffled_once(spark):
 
 def test_rows_of_a_purchase_are_moved_and_sorted_once(spark):
     t = SalesTables(spark, data_dir("odd"))
-    periods = timeline.purchase_timeline(t.purchase, t.product_item, t.purchase_extra_info, Slices())
+    periods = timeline.purchase_timeline(t.purchase, t.product_item, t.purchase_extra_info, EVEN)
     plan = periods._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(purchase_id") == 1
     assert plan.count("Sort [purchase_id") == 1
 
 
-def test_slices_of_a_large_purchase_change_nothing(spark):
-    """One purchase takes a fifth of all rows, others have no id or no instant."""
+def test_each_log_is_read_once_for_the_periods(spark):
+    t = SalesTables(spark, data_dir("odd"))
+    periods = timeline.purchase_timeline(t.purchase, t.product_item, t.purchase_extra_info, EVEN)
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3
+    assert plan.count("Exchange") == 2
+
+
+def test_slices_of_large_keys_change_nothing(spark):
+    """One purchase and one item line take a fifth of all rows, others have no id or no instant."""
     t = SalesTables(spark, data_dir("odd"))
 
     def uneven(log):
         part = F.pmod(F.xxhash64(*log.columns), F.lit(50))
         log = log.withColumn("transaction_datetime", F.when(part != 49, F.col("transaction_datetime")))
-        return log.withColumn("purchase_id", F.when(part < 10, 7).when(part != 48, F.col("purchase_id"))).cache()
+        keys = [c for c in ("purchase_id", "prod_item_id") if c in log.columns]
+        return log.withColumns({c: F.when(part < 10, 7).when(part != 48, F.col(c)) for c in keys}).cache()
 
     logs = [uneven(log) for log in (t.purchase, t.product_item, t.purchase_extra_info)]
-    slices = timeline.purchase_slices(*logs)
-    assert slices.large == (7,) and len(slices.cuts) > 2
-    whole, cut = (rows_of(timeline.purchase_timeline(*logs, s)) for s in (Slices(), slices))
+    slices = timeline.timeline_slices(*logs)
+    assert all(s.large == (7,) and len(s.cuts) > 2 for s in slices.values())
+    whole, cut = (rows_of(timeline.purchase_timeline(*logs, s)) for s in (EVEN, slices))
     assert len([r for r in cut if r[0] == 7]) > 100
     assert sorted(cut, key=str) == sorted(whole, key=str)
+
+
+def test_empty_logs_have_no_periods(spark):
+    logs = [spark.createDataFrame([], schema) for schema in versions_schemas()]
+    assert timeline.purchase_timeline(*logs).collect() == []
