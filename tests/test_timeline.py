@@ -151,3 +151,9 @@ def test_slices_of_large_keys_change_nothing(spark):
 def test_empty_logs_have_no_periods(spark):
     logs = [spark.createDataFrame([], schema) for schema in versions_schemas()]
     assert timeline.purchase_timeline(*logs).collect() == []
+
+
+def test_maturity_reads_no_log_again_after_the_periods(spark):
+    """Besides the three logs only the small table of months is read, for the months and for the newest instant."""
+    plan = timeline.gmv_maturity_by_month_job(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 5
